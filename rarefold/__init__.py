@@ -1,10 +1,3 @@
 """Rare-event risk analytics on Spark: payment fraud, credit default and booster landings."""
 
-import sys
-
-from pyspark import cloudpickle
-
 __version__ = "0.1.0"
-
-# Task-side helpers travel with their tasks, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,12 +1,31 @@
-"""Handing vectors from Spark to NumPy."""
+"""Handing vectors from Spark to NumPy, a batch at a time."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from rarefold.functions.columns import column
+from rarefold.runtime.shipping import ship_package
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists as a matrix with one row each."""
     return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)
+
+
+def map_vectors(
+    vectors: str | Column, compute: Callable[[np.ndarray], np.ndarray | pa.Array], result_type: str
+) -> Column:
+    """Apply a function from a matrix of vectors to one value per row."""
+
+    def apply(batch: pa.Array) -> pa.Array:
+        return pa.array(compute(to_matrix(batch)))
+
+    ship_package(SparkSession.active())
+    return F.arrow_udf(apply, result_type)(column(vectors))

@@ -1,5 +1,5 @@
 """Classifiers and their tuning.
 
-Single models come from MLlib. Grid searches would need thousands of MLlib fits, each many passes
-over the data, so they instead fit all candidates and folds in the same few passes.
+Forests and single logistic models come from MLlib. Long boosting runs and grid searches would take
+MLlib thousands of passes over the data, so here their trees, candidates and folds share passes.
 """

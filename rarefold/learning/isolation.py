@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 from rarefold.functions.columns import column
 from rarefold.functions.numbers import floor_div
-from rarefold.functions.vectors import to_matrix
+from rarefold.functions.vectors import map_vectors, to_matrix
+from rarefold.learning.complete_trees import CompleteTrees
 from rarefold.operators.splits import sample_exactly
+from rarefold.runtime.shipping import ship_package
 
-_TREE_SCHEMA = "tree BIGINT, feature ARRAY<BIGINT>, cut ARRAY<DOUBLE>, depth ARRAY<DOUBLE>"
+_TREE_SCHEMA = "tree BIGINT, feature ARRAY<BIGINT>, cut ARRAY<DOUBLE>, value ARRAY<DOUBLE>"
 
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Complete binary trees, one per matrix row; the children of node i are 2i and 2i + 1."""
+    """Trees whose leaves hold the number of cuts that it takes to isolate a row there."""
 
-    feature: np.ndarray
-    cut: np.ndarray
-    depth: np.ndarray
+    trees: CompleteTrees
     sample_rows: int
 
     @classmethod
@@ -47,6 +47,7 @@ class IsolationForest:
         # Trees take consecutive runs of the shuffled pool, which starts over if it is too small.
         places = F.sequence(F.col("draw_no") - 1, F.lit(trees * size - 1), F.lit(pooled))
         dealt = pool.withColumn("place", F.explode(places))
+        ship_package(df.sparkSession)
         grown = (
             dealt.select(floor_div(F.col("place"), size).alias("tree"), "vector")
             .groupBy("tree")
@@ -54,51 +55,33 @@ class IsolationForest:
             .toArrow()
             .sort_by("tree")
         )
-        return cls(*(to_matrix(grown[name]) for name in ("feature", "cut", "depth")), size)
+        return cls(CompleteTrees(*(to_matrix(grown[part]) for part in CompleteTrees._fields)), size)
 
     def score(self, vector: str) -> Column:
         """The anomaly score from 0 to 1; about 0.5 is ordinary and higher is easier to isolate."""
-
-        @F.arrow_udf("double")
-        def anomaly_score(vectors: pa.Array) -> pa.Array:
-            depths = self._depths(to_matrix(vectors))
-            return pa.array(2.0 ** (-depths.mean(axis=1) / max(_usual_depth(self.sample_rows), 1)))
-
-        return anomaly_score(column(vector))
-
-    def _depths(self, points: np.ndarray) -> np.ndarray:
-        tree = np.arange(len(self.cut))
-        node = np.ones((len(points), len(tree)), dtype=np.intp)
-        for _ in range(_height(self.sample_rows)):
-            value = np.take_along_axis(points, self.feature[tree, node], axis=1)
-            node = 2 * node + (value > self.cut[tree, node])
-        return self.depth[tree, node]
+        mean_depth = map_vectors(vector, self.trees.total, "double") / len(self.trees.value)
+        return F.pow(2.0, -mean_depth / max(_usual_depth(self.sample_rows), 1.0))
 
 
 def _grow(sample: pa.Table, seed: int) -> pa.Table:
     tree = sample["tree"][0].as_py()
     random = np.random.default_rng([seed, tree])
-    height = _height(len(sample))
-    nodes = 2 ** (height + 1)
-    # A node that is not cut sends every row left, down to the slot that holds its depth.
-    feature, cut, depth = np.zeros(nodes, np.int64), np.full(nodes, np.inf), np.zeros(nodes)
+    height = (len(sample) - 1).bit_length()
+    feature, cut, value = (matrix[0] for matrix in CompleteTrees.unsplit(1, height))
     waiting = [(1, 0, to_matrix(sample["vector"]))]
     while waiting:
         node, level, points = waiting.pop()
         varying = np.flatnonzero(np.ptp(points, axis=0)) if len(points) else []
         if level == height or not len(varying):
-            depth[node << (height - level)] = level + _usual_depth(len(points))
+            leftmost_leaf = (node << (height - level)) - 2**height
+            value[leftmost_leaf] = level + _usual_depth(len(points))
             continue
         feature[node] = random.choice(varying)
         values = points[:, feature[node]]
         cut[node] = random.uniform(values.min(), values.max())
         right = values > cut[node]
         waiting += [(2 * node, level + 1, points[~right]), (2 * node + 1, level + 1, points[right])]
-    return pa.table({"tree": [tree], "feature": [feature], "cut": [cut], "depth": [depth]})
-
-
-def _height(rows: int) -> int:
-    return (rows - 1).bit_length()
+    return pa.table({"tree": [tree], "feature": [feature], "cut": [cut], "value": [value]})
 
 
 def _usual_depth(rows: int) -> float:

@@ -8,13 +8,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarefold.learning.pipelines import (
-    boosted_trees,
-    fit_pipelines,
-    random_forest,
-    score_cases,
-    with_score,
-)
+from rarefold.learning.boosting import BoostedTrees
+from rarefold.learning.pipelines import fit_pipelines, random_forest, score_cases, with_score
 from rarefold.operators import gains, thresholds
 from rarefold.operators.rates import rate_by
 from rarefold.operators.splits import holdout
@@ -44,7 +39,7 @@ def train_models(
     """Fit pipelines from raw borrowers to a score, learning all statistics from training rows."""
     estimators = {
         "forest": random_forest(trees=100, seed=SEED),
-        "boosted": boosted_trees(trees=400, depth=4, rate=0.05, sampling=0.9, seed=SEED),
+        "boosted": BoostedTrees(trees=400, depth=4, rate=0.05, sampling=0.9, seed=SEED),
     }
     train = split.where(~F.col("is_test"))
     cleaner = BorrowerCleaner.learn(train)

@@ -1,4 +1,4 @@
-"""Folder look-ups through Hadoop's file system API, so that any storage scheme works."""
+"""Files and folders through Hadoop's file system API, so that any storage scheme works."""
 
 from __future__ import annotations
 
@@ -39,3 +39,13 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(hadoop_path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; it must not exist yet."""
+    file_system, hadoop_path = resolve(spark, path)
+    stream = file_system.create(hadoop_path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from rarefold.runtime import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`, which MLlib then uses as well.
@@ -45,4 +48,14 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     path = folders.child(scratch_folder(spark, purpose), "rows")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _own_tables[table] = path
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Free the space of a result of `materialize` that nothing reads any more."""
+    table.unpersist()
+    if path := _own_tables.pop(table, None):
+        file_system, hadoop_path = folders.resolve(table.sparkSession, path)
+        file_system.delete(hadoop_path, True)

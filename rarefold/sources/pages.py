@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rarefold.runtime.shipping import ship_package
+
 PAGE_SCHEMA = """
     title STRING,
     tables ARRAY<STRUCT<
@@ -54,6 +56,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             kept = batch.drop_columns("html")
             yield pa.record_batch(kept.columns + added.columns, names=schema.names)
 
+    ship_package(pages.sparkSession)
     return pages.mapInArrow(parse, schema)
 
 
