@@ -1,30 +1,23 @@
 """Exact ranks and running sums over groups of any size.
 
-A window over a whole group runs in one task. Here the sort order is cut into ranges at sampled
-boundaries, each range is ranked on its own, and a small table of range totals tells each range
-where it starts. The boundaries are constants in the plan: they decide how even the work is, but
-never the answer, and a retried task sees the same ones.
+A window over a whole group runs in one task. Here the sort order is cut into ranges, each range
+of a group is ranked on its own, and a small table of range totals tells each where it starts.
 
 Rows are taken in ascending order of `order_by`, nulls first. Negate a number to rank it downward.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from rarefold.functions.columns import column, columns, indicator
+from rarefold.functions.columns import column, columns
 from rarefold.operators.joins import join_groups
-from rarefold.runtime.session import shuffle_partitions
+from rarefold.operators.ranges import with_range_no
 from rarefold.runtime.sizing import settle
 
-USUAL_MAX_RANGES = 16_384
-SAMPLES_PER_RANGE = 16
-
 _RANGE = "_range"
 _ROWS = "_rows"
 
@@ -44,7 +37,7 @@ def running_totals(
     an integer that never falls along the order. `up_to` turns a group's size into the last rank
     that is wanted; ranges beyond it are then not shuffled.
     """
-    rows = _in_ranges(df, order_by, by, range_no)
+    rows = _in_ranges(df, order_by, range_no)
     starts = settle(_range_starts(rows, by, sums))
     if up_to:
         leading = starts.where(_before(_ROWS) < up_to(F.col("n")))
@@ -73,7 +66,7 @@ def totals_at_ranks(
     row per group and target: `by`, `order_by`, the target's fields, `n` and the sums. Rows may tie
     in `order_by`; they are merged before the shuffle, and the running sums include all of them.
     """
-    rows = _in_ranges(df.select(*columns([*by, *order_by, *sums])), order_by, by, range_no)
+    rows = _in_ranges(df.select(*columns([*by, *order_by, *sums])), order_by, range_no)
     place = F.col("rank") - _before(_ROWS)
     wanted = settle(
         _range_starts(rows, by, sums)
@@ -104,38 +97,10 @@ def renumber(df: DataFrame, order_by: Sequence[str], into: str) -> DataFrame:
     )
 
 
-def _in_ranges(
-    df: DataFrame, order_by: Sequence[str], by: Sequence[str], range_no: Column | None
-) -> DataFrame:
-    """Tag each row with its range. Groups lead the key, so a large group gets many ranges."""
-    if range_no is not None:
-        return df.withColumn(_RANGE, range_no)
-    parts = (part.alias(f"k{n}") for n, part in enumerate(columns([*by, *order_by])))
-    keyed = df.withColumn("_key", F.struct(*parts))
-    binary_search = F.aggregate(
-        _search_levels(keyed.select("_key")),
-        F.lit(0),
-        lambda node, level: node * 2 + indicator(F.col("_key") > F.get(level, node)),
-    )
-    return keyed.withColumn(_RANGE, binary_search).drop("_key")
-
-
-def _search_levels(keys: DataFrame) -> Column:
-    """Sampled range boundaries as a constant search tree: an array of 1, 2, 4, ... keys a level."""
-    count = max(keys.count(), 1)
-    ranges = max(min(math.isqrt(count), USUAL_MAX_RANGES), shuffle_partitions(keys.sparkSession))
-    depth = (ranges - 1).bit_length()
-    sample = keys.sample(min(1.0, SAMPLES_PER_RANGE * 2**depth / count), seed=0)
-    in_order = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
-    evenly_spaced = F.transform(
-        F.sequence(F.lit(1), F.lit(2**depth - 1)),
-        lambda n: F.to_json(F.get("keys", (n / 2**depth * F.size("keys")).cast("int"))),
-    )
-    boundaries = [key or "null" for key in in_order.select(evenly_spaced).first()[0]]
-    strides = (2**level for level in reversed(range(depth)))
-    levels = (f"[{','.join(boundaries[stride - 1 :: 2 * stride])}]" for stride in strides)
-    key_type = keys.schema["_key"].dataType
-    return F.from_json(F.lit(f"[{','.join(levels)}]"), ArrayType(ArrayType(key_type)))
+def _in_ranges(df: DataFrame, order_by: Sequence[str], range_no: Column | None) -> DataFrame:
+    if range_no is None:
+        return with_range_no(df, order_by, _RANGE)
+    return df.withColumn(_RANGE, range_no)
 
 
 def _range_starts(rows: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Access to the SQL files that restate queries independently of their Spark plans."""
+"""Finding the library's queries, and the SQL files that restate them for testing."""
 
 from __future__ import annotations
 
@@ -6,8 +6,31 @@ import inspect
 from collections.abc import Callable
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
 
-def sql_definition(query: Callable) -> str | None:
+from rarefold.plans.credit import queries as credit
+from rarefold.plans.fraud import queries as fraud
+from rarefold.plans.landing import queries as landing
+from rarefold.plans.launches import queries as launches
+from rarefold.plans.missions import queries as missions
+from rarefold.plans.profiles import queries as profiles
+from rarefold.plans.scores import queries as scores
+from rarefold.streaming import queries as streaming
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def library_queries() -> dict[str, Query]:
+    """Every function of a session and a data folder, by name."""
+    return {
+        name: function
+        for module in (fraud, scores, profiles, credit, launches, missions, landing, streaming)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def sql_definition(query: Query) -> str | None:
     """The DuckDB SQL beside a query that gives the same rows; None where SQL cannot state them."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.exists() else None

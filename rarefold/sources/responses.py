@@ -6,6 +6,7 @@ from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rarefold.functions.columns import column
 
@@ -53,4 +54,4 @@ def rejected_responses(parsed: DataFrame) -> DataFrame:
 def read_json(spark: SparkSession, path: str, element_schema: str) -> DataFrame:
     """One row per object of files that each hold a JSON array; a damaged file fails the job."""
     reader = spark.read.options(multiLine=True, mode="FAILFAST", **_STRICT_JSON)
-    return reader.json(path, f"STRUCT<{element_schema}>")
+    return reader.json(path, StructType.fromDDL(element_schema))

@@ -46,10 +46,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(folders.child(data_dir, f"{name}.parquet"))
 
 
+def read_input(spark: SparkSession, name_or_path: str) -> DataFrame:
+    """A catalog table by its name, or a Parquet table by a path with a slash in it."""
+    return spark.read.parquet(name_or_path) if "/" in name_or_path else spark.table(name_or_path)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """The same table as a stream, which picks up files as they are added to it."""
+    """A table of a data folder as a stream, which picks up files as they are added to it."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
