@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,8 +26,8 @@ def is_digits(text: str | Column) -> Column:
 
 def ascii_like(text: str | Column, pattern: str) -> Column:
     """SQL LIKE that ignores the case of ASCII letters, and of no others."""
-    lowered_pattern = pattern.translate(str.maketrans(ascii_uppercase, ascii_lowercase))
-    return F.translate(column(text), ascii_uppercase, ascii_lowercase).like(lowered_pattern)
+    regex = re.escape(pattern).replace("%", ".*").replace("_", ".")
+    return column(text).rlike(rf"(?is)\A{regex}\z")
 
 
 def outcome_text(succeeded: str | Column, kind: str | Column) -> Column:

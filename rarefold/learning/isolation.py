@@ -15,6 +15,7 @@ from rarefold.functions.numbers import floor_div
 from rarefold.functions.vectors import map_vectors, to_matrix
 from rarefold.learning.complete_trees import CompleteTrees
 from rarefold.operators.splits import sample_exactly
+from rarefold.runtime.session import task_slots
 from rarefold.runtime.shipping import ship_package
 
 _TREE_SCHEMA = "tree BIGINT, feature ARRAY<BIGINT>, cut ARRAY<DOUBLE>, value ARRAY<DOUBLE>"
@@ -50,6 +51,7 @@ class IsolationForest:
         ship_package(df.sparkSession)
         grown = (
             dealt.select(floor_div(F.col("place"), size).alias("tree"), "vector")
+            .repartition(min(task_slots(df.sparkSession), trees), "tree")
             .groupBy("tree")
             .applyInArrow(lambda sample: _grow(sample, seed), _TREE_SCHEMA)
             .toArrow()

@@ -91,7 +91,11 @@ def sparse_matrix(
         *(column(name) for name in numeric if name != id_col),
         *(column(name).cast("string").alias(key) for name, key in keys.items()),
     )
-    cells = F.array_compact(F.array(*numbers, *(f"{key}_at" for key in keys.values())))
+    raised = (
+        F.when(F.col(key).isNull(), F.array()).otherwise(F.array(f"{key}_at"))
+        for key in keys.values()
+    )
+    cells = F.concat(F.array(*numbers), *raised)
     leading = df.sparkSession.range(1).select(F.posexplode(F.lit(list(numeric))))
     return SparseMatrix(
         columns=vocabulary.select("cell.feature_no", "cell.feature").union(leading),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarefold.functions.columns import column, columns
+from rarefold.runtime.scratch import materialize
 from rarefold.runtime.session import shuffle_partitions
 from rarefold.runtime.sizing import fits_broadcast
 
@@ -58,7 +59,10 @@ def balanced_join(
 
 
 def balanced_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join in which a key may be hot on either side, or on both."""
+    """An inner join to a smaller `right` in which a key may be hot on either side, or on both."""
+    if not fits_broadcast(right):
+        # Spark's estimate ignores filters, so a narrow selection has to be stored to be measured.
+        right = materialize(right, "join-side")
     if fits_broadcast(right):
         return left.join(right, key)
     hot_left, hot_right = hot_keys(left, key), hot_keys(right, key)

@@ -12,6 +12,7 @@ from rarefold.functions.columns import column, columns, record
 from rarefold.functions.numbers import as_money, percent, rounded_ratio
 from rarefold.operators.joins import balanced_many_to_many, join_groups
 from rarefold.operators.quantiles import quantiles
+from rarefold.runtime.scratch import materialize
 
 GAP = DecimalType(20, 2)
 
@@ -103,10 +104,10 @@ def reconcile_quantiles(
     df: DataFrame, gap: Column, by: Sequence[str], probabilities: Mapping[str, float]
 ) -> DataFrame:
     """Per group: its `mismatches` and exact quantiles of their gaps, null if there is none."""
-    gaps = df.select(*columns(by), gap.alias("gap")).where(F.col("gap") > 0)
+    gaps = materialize(df.select(*columns(by), F.when(gap > 0, gap).alias("gap")), "gaps")
     figures = quantiles(gaps, "gap", probabilities, by)
     if by:
-        figures = join_groups(df.select(*columns(by)).distinct(), figures, by, "left")
+        figures = join_groups(gaps.select(*columns(by)).distinct(), figures, by, "left")
     return figures.select(
         *columns(by),
         F.coalesce("n", F.lit(0)).alias("mismatches"),

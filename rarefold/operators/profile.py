@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,29 +82,53 @@ def correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """The Pearson matrix in long form: `column_a`, `column_b`, `n` and `correlation`.
 
     Each cell uses the rows where both of its columns are known, and is null if either is constant
-    on them. One scan fills the upper triangle; only its sums are shuffled.
+    on them. One scan sums up the rows that share a pattern of gaps; each cell then pools the
+    patterns that have both of its columns.
     """
-    cells = list(combinations_with_replacement(range(len(cols)), 2))
-    operands = ", ".join(
-        f"named_struct('cell', {a * len(cols) + b}, 'x', c{a}, 'y', c{b})" for a, b in cells
+    names = [f"c{place}" for place in range(len(cols))]
+    numbers = df.select(*map(as_double, cols)).toDF(*names)
+    gaps = F.concat(*(F.when(F.col(name).isNull(), "-").otherwise("+") for name in names))
+    spans = (f"struct(avg({c}) AS mean, min({c}) AS low, max({c}) AS high)" for c in names)
+    triangle = (", ".join(f"covar_pop({a}, {b})" for b in names[:n]) for n, a in enumerate(names, 1))
+    patterns = numbers.groupBy(gaps).agg(
+        F.count("*").alias("rows"),
+        F.array(*map(F.expr, spans)).alias("spans"),
+        F.array(*(F.expr(f"array({row})") for row in triangle)).alias("covariances"),
     )
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = ratio(F.covar_pop("x", "y"), F.sqrt(F.var_pop("x") * F.var_pop("y")))
-    triangle = (
-        df.select(*(as_double(name).alias(f"c{n}") for n, name in enumerate(cols)))
-        .selectExpr(f"inline(array({operands}))")
-        .dropna()
-        .groupBy("cell")
-        .agg(F.count("*").alias("n"), F.when(varies, pearson).alias("correlation"))
+
+    def pooled_products(first: str, second: str) -> Column:
+        within = F.col("covariances")[F.greatest(first, second)][F.least(first, second)]
+        return F.sum(F.col("n") * (within + F.col(f"shift_{first}") * F.col(f"shift_{second}")))
+
+    def varies(span: str) -> Column:
+        used = F.when(F.col("n") > 0, F.col(span))
+        return F.min(used["low"]) < F.max(used["high"])
+
+    spreads = F.sqrt(pooled_products("a", "a") * pooled_products("b", "b"))
+    pearson = F.when(varies("span_a") & varies("span_b"), ratio(pooled_products("a", "b"), spreads))
+    cells = _pattern_cells(patterns).groupBy("a", "b")
+    matrix = (
+        df.sparkSession.range(1, numPartitions=1)
+        .select(F.posexplode(F.lit(list(cols))).alias("a", "column_a"))
+        .select("*", F.posexplode(F.lit(list(cols))).alias("b", "column_b"))
+        .join(cells.agg(F.sum("n").alias("n"), pearson.alias("correlation")), ["a", "b"], "left")
     )
-    a, b = (F.col("id") / len(cols)).cast("int"), (F.col("id") % len(cols)).cast("int")
-    names = F.lit(list(cols))
-    matrix = df.sparkSession.range(len(cols) ** 2, numPartitions=1).select(
-        names[a].alias("column_a"),
-        names[b].alias("column_b"),
-        (F.least(a, b) * len(cols) + F.greatest(a, b)).alias("cell"),
+    return matrix.drop("a", "b").fillna(0, "n")
+
+
+def _pattern_cells(patterns: DataFrame) -> DataFrame:
+    """Per pattern and cell (`a`, `b`): its `n` rows and how far their means lie from the cell's."""
+    cells = patterns.select("*", F.posexplode("spans").alias("a", "span_a"))
+    cells = cells.select("*", F.posexplode("spans").alias("b", "span_b"))
+    both_known = F.col("span_a.mean").isNotNull() & F.col("span_b.mean").isNotNull()
+    n, same_cell = F.col("n"), Window.partitionBy("a", "b")
+
+    def shift(mean: Column) -> Column:
+        return mean - ratio(F.sum(n * mean).over(same_cell), F.sum(n).over(same_cell))
+
+    return cells.withColumn("n", F.when(both_known, F.col("rows"))).withColumns(
+        {f"shift_{side}": shift(F.col(f"span_{side}.mean")) for side in ("a", "b")}
     )
-    return matrix.join(triangle, "cell", "left").drop("cell").fillna(0, "n")
 
 
 def _kind(data_type: T.DataType) -> str:

@@ -98,6 +98,8 @@ def renumber(df: DataFrame, order_by: Sequence[str], into: str) -> DataFrame:
 
 
 def _in_ranges(df: DataFrame, order_by: Sequence[str], range_no: Column | None) -> DataFrame:
+    if taken := {"rank", "n"}.intersection(df.columns):
+        raise ValueError(f"Rename the columns {sorted(taken)}; ranking adds its own of those names")
     if range_no is None:
         return with_range_no(df, order_by, _RANGE)
     return df.withColumn(_RANGE, range_no)

@@ -41,12 +41,12 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share out a scan that has fewer splits than the cluster has slots, ahead of costly row work.
+    """Share out a scan that would leave half of the cluster idle, ahead of costly row work.
 
     A large input already has enough splits and is returned as it is.
     """
     slots = task_slots(scan.sparkSession)
-    return scan.repartition(slots) if scan.rdd.getNumPartitions() <= slots else scan
+    return scan.repartition(slots) if scan.rdd.getNumPartitions() <= slots / 2 else scan
 
 
 def partitions_for(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:

@@ -6,10 +6,11 @@ that gives the cells a meaning is done by Spark expressions on the result.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,8 +35,21 @@ PAGE_SCHEMA = """
 
 _CELLS = ("td", "th")
 _ROW_GROUPS = ("thead", "tbody", "tfoot")
-_CODE = ("script", "style")
-_FOLLOWED = frozenset(("table", "tr", "a", "sup", "title", *_CELLS, *_ROW_GROUPS, *_CODE))
+_FOLLOWED = frozenset(("table", "tr", "a", "sup", "title", *_CELLS, *_ROW_GROUPS))
+
+# Whatever ends a run of text. Each kind also ends with the page, so no input makes it backtrack.
+_MARKUP = re.compile(
+    r"""
+      <!-- .*? (?: --> | \Z )
+    | <(?P<code> script | style ) [\s/>] .*? (?: </(?P=code) [^>]*+ >? | \Z )
+    | <(?P<closing> /? ) (?P<tag> [a-z] [^\s/>]*+ )
+      (?P<attributes> (?: [^>=]++ | = \s*+ (?: "[^"]*+"? | '[^']*+'? )? )*+ ) >?
+    | <[!?] [^>]*+ >?
+    | \Z
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -60,7 +74,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return pages.mapInArrow(parse, schema)
 
 
-@dataclass
+@dataclass(slots=True)
 class _Element:
     """An element as the span of text runs that it covers."""
 
@@ -72,56 +86,49 @@ class _Element:
     footnote: _Element | None = None
 
 
-class _PageReader(HTMLParser):
+def _class_of(attributes: str) -> str | None:
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        if name.lower() == "class":
+            return unescape("".join(value))
+    return None
+
+
+class _PageReader:
     """Follows the few elements that matter for tables, closing those that a page leaves open."""
 
     def __init__(self) -> None:
-        super().__init__()
         self._runs: list[str] = []
-        self._pending: list[str] = []
         self._open: list[_Element] = []
         self._cells_seen = 0
         self._page: dict = {"title": None, "tables": []}
 
     def read(self, html: str) -> dict:
-        try:
-            self.feed(html)
-            self.close()
-        except (AssertionError, ValueError):
-            # The tokenizer gives up on some broken declarations; what came before still counts.
-            pass
-        self._end_run()
+        text_start = 0
+        for markup in _MARKUP.finditer(html):
+            if run := unescape(html[text_start : markup.start()]):
+                self._runs.append(run)
+            text_start, tag = markup.end(), (markup["tag"] or "").lower()
+            if tag in _FOLLOWED and markup["closing"]:
+                self._close(_CELLS if tag in _CELLS else (tag,))
+            elif tag in _FOLLOWED:
+                self._start(tag, markup["attributes"])
         self._close_from(0)
         return self._page
 
-    def handle_data(self, data: str) -> None:
-        if not self._open or self._open[-1].tag not in _CODE:
-            self._pending.append(data)
-
-    def handle_comment(self, data: str) -> None:
-        self._end_run()
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self._end_run()
-        if tag not in _FOLLOWED:
-            return
+    def _start(self, tag: str, attributes: str = "") -> None:
         element = _Element(tag, len(self._runs))
         if tag == "table":
-            tables = self._page["tables"]
-            css_class = next((value or "" for name, value in attrs if name == "class"), None)
+            tables, css_class = self._page["tables"], _class_of(attributes)
             element.facts = {"table_no": len(tables) + 1, "table_class": css_class, "rows": []}
             tables.append(element.facts)
         elif tag in ("a", "sup"):
+            if tag == "a":
+                self._close(("a",))
             self._offer_to_cells(element)
-        elif tag in ("tr", *_CELLS, *_ROW_GROUPS) and not self._place_in_table(element):
+        elif tag != "title" and not self._place_in_table(element):
             return
         self._open.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
-        self._end_run()
-        if tag in _FOLLOWED:
-            self._close(_CELLS if tag in _CELLS else (tag,))
-
     def _place_in_table(self, element: _Element) -> bool:
         """End what a new cell, row or row group supersedes. False if no table is open."""
         depth = self._find(("table",))
@@ -131,7 +138,7 @@ class _PageReader(HTMLParser):
         if element.tag in _CELLS:
             self._close(_CELLS)
             if self._find(("tr",)) is None:
-                self.handle_starttag("tr", [])
+                self._start("tr")
             self._cells_seen += 1
             element.facts = {"place": self._cells_seen, "is_header": element.tag == "th"}
             rows[-1].append(element.facts)
@@ -152,11 +159,6 @@ class _PageReader(HTMLParser):
             elif cell.link is None or cell.link.end is not None:
                 cell.footnote = cell.footnote or element
 
-    def _end_run(self) -> None:
-        if run := "".join(self._pending):
-            self._runs.append(run)
-        self._pending.clear()
-
     def _find(self, tags: tuple[str, ...]) -> int | None:
         """The depth of the innermost open element of these tags, within the innermost table."""
         for depth in reversed(range(len(self._open))):
