@@ -1,4 +1,4 @@
-"""Money, ratios and rounding."""
+"""Money, counts, ratios and rounding."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from rarefold.functions.columns import column
 
 MONEY = DecimalType(18, 2)
 MONEY_TOTAL = DecimalType(28, 2)
+# A sketch of 2^14 registers has a standard error of 0.8%.
+DISTINCT_SKETCH_BITS = 14
 
 
 def as_double(value: str | Column) -> Column:
@@ -34,6 +36,15 @@ def money_sum_or_zero(amount: str | Column) -> Column:
     return F.coalesce(money_sum(amount), F.lit(0).cast(MONEY_TOTAL))
 
 
+def distinct_estimate(value: str | Column) -> Column:
+    """Aggregate: about how many distinct non-null values there are, whatever their order."""
+    # The sketch would skip empty text, so it gets hashes.
+    hashes = F.when(column(value).isNotNull(), F.xxhash64(column(value)))
+    sketch = F.hll_sketch_agg(hashes, DISTINCT_SKETCH_BITS)
+    # Until it has been merged with another, a sketch estimates from its history of updates.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def ratio(part: str | Column, whole: str | Column) -> Column:
     """`part / whole` as a double; null if the divisor is 0."""
     return F.try_divide(column(part).cast("double"), column(whole).cast("double"))
@@ -59,7 +70,7 @@ def rounded_ratio(
 ) -> Column:
     """`times * part / whole` for integers or decimals, with halves rounded away from zero.
 
-    Spark's decimal division rounds its own result, and rounding that again can move the last
+    Spark's decimal quotient is already rounded, and rounding that again can move the last
     digit. Counting whole units of the last place avoids it. Null if the divisor is 0.
     """
     part, whole = column(part), column(whole)

@@ -89,11 +89,11 @@ def correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     numbers = df.select(*map(as_double, cols)).toDF(*names)
     gaps = F.concat(*(F.when(F.col(name).isNull(), "-").otherwise("+") for name in names))
     spans = (f"struct(avg({c}) AS mean, min({c}) AS low, max({c}) AS high)" for c in names)
-    triangle = (", ".join(f"covar_pop({a}, {b})" for b in names[:n]) for n, a in enumerate(names, 1))
+    triangle = ([f"covar_pop({a}, {b})" for b in names[:n]] for n, a in enumerate(names, 1))
     patterns = numbers.groupBy(gaps).agg(
         F.count("*").alias("rows"),
         F.array(*map(F.expr, spans)).alias("spans"),
-        F.array(*(F.expr(f"array({row})") for row in triangle)).alias("covariances"),
+        F.array(*(F.expr(f"array({', '.join(row)})") for row in triangle)).alias("covariances"),
     )
 
     def pooled_products(first: str, second: str) -> Column:

@@ -45,7 +45,8 @@ def with_range_no(df: DataFrame, order_by: Sequence[str], into: str) -> DataFram
         bisect_right(first.distinct, major) * width + bisect_right(second.distinct, minor)
         for major, minor in zip(first.values, second.values, strict=True)
     ]
-    return _with_bucket(second.with_place(rows, "_minor"), cell, boundary_cells, into).drop("_minor")
+    rows = second.with_place(rows, "_minor")
+    return _with_bucket(rows, cell, boundary_cells, into).drop("_minor")
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ A window over a whole group runs in one task. Here the sort order is cut into ra
 of a group is ranked on its own, and a small table of range totals tells each where it starts.
 
 Rows are taken in ascending order of `order_by`, nulls first. Negate a number to rank it downward.
+The input is read several times, so store one first that is costly or may come out differently.
 """
 
 from __future__ import annotations
@@ -138,5 +139,5 @@ def _before(name: str) -> Column:
 
 def _add_starts(df: DataFrame, sums: Sequence[str]) -> DataFrame:
     """Turn sums within a range into sums within the group, and drop the range bookkeeping."""
-    shifted = df.withColumns({f"cum_{name}": column(f"cum_{name}") + _before(name) for name in sums})
-    return shifted.drop(_RANGE, _ROWS, *(f"_before_{name}" for name in [_ROWS, *sums]))
+    shifted = {f"cum_{name}": column(f"cum_{name}") + _before(name) for name in sums}
+    return df.withColumns(shifted).drop(_RANGE, _ROWS, *map(_before, [_ROWS, *sums]))

@@ -10,20 +10,18 @@ from pyspark.sql import functions as F
 
 from rarefold.learning.boosting import BoostedTrees
 from rarefold.learning.pipelines import fit_pipelines, random_forest, score_cases, with_score
-from rarefold.operators import gains, thresholds
 from rarefold.operators.rates import rate_by
 from rarefold.operators.splits import holdout
+from rarefold.operators.thresholds import apply_threshold
 from rarefold.plans.credit.cleaning import BorrowerCleaner, clean_borrowers
 from rarefold.plans.scores import decisions
+from rarefold.plans.scores.evaluation import evaluate_models
 from rarefold.runtime import folders
 from rarefold.runtime.reporting import report
-from rarefold.sources.outputs import write_model, write_parquet, write_report
+from rarefold.sources.outputs import write_model, write_parquet
 
 TEST_FRACTION = 0.3
 SEED = 42
-REVIEW_BUDGET = 0.1
-
-_PER_MODEL = ["model_name"]
 
 
 def split_borrowers(borrowers: DataFrame) -> DataFrame:
@@ -58,37 +56,8 @@ def run_default_study(borrowers: DataFrame, out_dir: str) -> DataFrame:
     for name, model in models.items():
         write_model(model, out_dir, f"{name}_model")
     test_scores = score_cases(split.where("is_test"), models, "borrower_id", "defaulted")
-    return evaluate_models(write_parquet(test_scores, out_dir, "test_scores"), out_dir)
-
-
-def evaluate_models(scored: DataFrame, out_dir: str) -> DataFrame:
-    """Per model: ranking quality, the cut-off with the best F1, and the top tenth's capture.
-
-    This is stored as the CSV `model_comparison`, beside the `threshold_sweep`, the
-    `classification_report` at that cut-off, and the `gains_curve`.
-    """
-    sweep = thresholds.threshold_sweep(scored, decisions.FINE_GRID, _PER_MODEL)
-    sweep = sweep.drop("money_at_stake", "money_lost", "saved_pct")
-    best = thresholds.best_threshold(write_report(sweep, out_dir, "threshold_sweep"), _PER_MODEL)
-    by_class = thresholds.classification_report(best, _PER_MODEL)
-    write_report(by_class, out_dir, "classification_report")
-    write_report(decisions.gains_with_baseline(scored), out_dir, "gains_curve")
-
-    cut_off = best.select("model_name", "threshold", "precision", "recall")
-    comparison = (
-        gains.ranking_quality(scored, _PER_MODEL)
-        .join(cut_off, "model_name")
-        .join(gains.capture_at(scored, [REVIEW_BUDGET], _PER_MODEL), "model_name")
-        .select(
-            "model_name",
-            F.col("cases").alias("test_rows"),
-            *("base_rate", "roc_auc", "average_precision"),
-            F.col("threshold").alias("best_threshold"),
-            *("precision", "recall"),
-            F.col("capture").alias("top_tenth_capture"),
-        )
-    )
-    return write_report(comparison, out_dir, "model_comparison")
+    scored = write_parquet(test_scores, out_dir, "test_scores")
+    return evaluate_models(scored, decisions.FINE_GRID, out_dir)
 
 
 def train_portfolio_model(split: DataFrame, model_dir: str) -> PipelineModel:
@@ -101,4 +70,4 @@ def train_portfolio_model(split: DataFrame, model_dir: str) -> PipelineModel:
 def score_portfolio(borrowers: DataFrame, model_dir: str) -> DataFrame:
     """Add `score` and `flagged` to raw borrowers, who need no label, from the stored model."""
     scored = with_score(borrowers, PipelineModel.load(folders.child(model_dir, "boosted_model")))
-    return thresholds.apply_threshold(scored, decisions.OPERATING_THRESHOLDS["credit_boosted"])
+    return apply_threshold(scored, decisions.OPERATING_THRESHOLDS["credit_boosted"])

@@ -3,7 +3,8 @@ WITH cells AS (
     SELECT defaulted,
            unnest(['utilization', 'late_30', 'debt_ratio', 'income', 'late_90', 'property_loans',
                    'late_60']) AS column_name,
-           unnest([utilization, late_30, debt_ratio, income, late_90, property_loans, late_60]) AS v,
+           unnest([utilization, late_30, debt_ratio, income, late_90, property_loans,
+                   late_60]) AS v,
            CAST(unnest([4, 24, 2, 20000, 10, 10, 15]) AS DOUBLE) AS cutoff
     FROM borrowers
 )

@@ -3,7 +3,8 @@ WITH cells AS (
     SELECT defaulted,
            unnest(['utilization', 'late_30', 'debt_ratio', 'income', 'late_90', 'property_loans',
                    'late_60']) AS column_name,
-           unnest([utilization, late_30, debt_ratio, income, late_90, property_loans, late_60]) AS v
+           unnest([utilization, late_30, debt_ratio, income, late_90, property_loans,
+                   late_60]) AS v
     FROM borrowers
 ), boxes AS (
     SELECT column_name, defaulted, count(v) AS n, quantile_cont(v, 0.25) AS q1,

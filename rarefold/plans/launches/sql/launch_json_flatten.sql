@@ -16,8 +16,8 @@ SELECT response_id, element_no,
        launch ->> 'rocket' AS rocket,
        launch ->> 'launchpad' AS launchpad,
        from_json(launch -> 'payloads', '["VARCHAR"]') AS payloads,
-       from_json(launch -> 'cores', '[{"core": "VARCHAR", "flight": "INTEGER", "gridfins": "BOOLEAN",
-           "reused": "BOOLEAN", "legs": "BOOLEAN", "landpad": "VARCHAR",
+       from_json(launch -> 'cores', '[{"core": "VARCHAR", "flight": "INTEGER",
+           "gridfins": "BOOLEAN", "reused": "BOOLEAN", "legs": "BOOLEAN", "landpad": "VARCHAR",
            "landing_success": "BOOLEAN", "landing_type": "VARCHAR"}]') AS cores,
        CAST(launch ->> '$.fairings.reused' AS BOOLEAN) AS fairings_reused,
        CAST(launch ->> '$.fairings.recovered' AS BOOLEAN) AS fairings_recovered,

@@ -2,7 +2,8 @@
 WITH used AS (
     SELECT launch_site, landed FROM mission_log WHERE launch_site IS NOT NULL AND landed IS NOT NULL
 )
-SELECT 'all_sites' AS chart, launch_site, 1 AS landed, count(*) FILTER (used.landed = 1) AS launches,
+SELECT 'all_sites' AS chart, launch_site, 1 AS landed,
+       count(*) FILTER (used.landed = 1) AS launches,
        launches / nullif(sum(launches) OVER (), 0) AS share
 FROM used GROUP BY launch_site
 UNION ALL

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefold.functions.columns import record
+from rarefold.functions.numbers import distinct_estimate
 from rarefold.operators import profile
 from rarefold.operators.histograms import histogram
 from rarefold.operators.quantiles import approximate_quantiles
@@ -28,8 +29,6 @@ MONEY_COLUMNS = (
     "new_balance_dest",
 )
 SCATTER_POINTS_PER_CLASS = 5000
-# A sketch of 2^14 registers has a standard error of 0.8%.
-DISTINCT_SKETCH_BITS = 14
 
 
 def column_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,16 +92,12 @@ def txn_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def txn_distinct_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many accounts send and receive each kind of payment: are they used only once?"""
-    parties = {"senders": "name_orig", "recipients": "name_dest"}
-    estimates = (
-        F.hll_sketch_estimate(
-            # The sketch skips empty text, which is a name like any other here.
-            F.hll_sketch_agg(F.concat(F.lit(":"), name), DISTINCT_SKETCH_BITS)
-        ).alias(role)
-        for role, name in parties.items()
-    )
     kinds = read_table(spark, data_dir, "wallet_txns").groupBy("txn_type", "is_fraud")
-    return kinds.agg(F.count("*").alias("total_tx"), *estimates)
+    return kinds.agg(
+        F.count("*").alias("total_tx"),
+        distinct_estimate("name_orig").alias("senders"),
+        distinct_estimate("name_dest").alias("recipients"),
+    )
 
 
 def _labelled_payments(spark: SparkSession, data_dir: str) -> DataFrame:

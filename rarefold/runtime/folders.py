@@ -1,4 +1,4 @@
-"""Files and folders through Hadoop's file system API, so that any storage scheme works."""
+"""Folder look-ups through Hadoop's file system API, so that any storage scheme works."""
 
 from __future__ import annotations
 
@@ -22,6 +22,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of `path` with its scheme, which means the same to every process."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, hadoop_path = resolve(spark, path)
@@ -39,13 +45,3 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(hadoop_path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
-
-
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file; it must not exist yet."""
-    file_system, hadoop_path = resolve(spark, path)
-    stream = file_system.create(hadoop_path, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()

@@ -9,6 +9,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from rarefold.runtime import folders
+from rarefold.runtime.session import is_single_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,10 +24,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = "file://" + tempfile.mkdtemp(prefix="rarefold-")
-    if context.getCheckpointDir() is None:
+    root = folders.qualified(spark, root)
+    if not (context.getCheckpointDir() or "").startswith(root):
         context.setCheckpointDir(root)
     return root
 
@@ -37,7 +39,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system, path = folders.resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+    return folder
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

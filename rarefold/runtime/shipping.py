@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import io
 import threading
+import uuid
 import zipfile
 from pathlib import Path
 from weakref import WeakSet
 
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
-from rarefold.runtime import folders
-from rarefold.runtime.scratch import scratch_folder
-
 _PACKAGE = Path(__file__).parents[1]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -21,15 +18,17 @@ _lock = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make the package importable in tasks, so that executors need no installed copy."""
+    """Add the package to the application's files, which Spark serves to every executor it starts.
+
+    A package that is itself imported from an archive came with `--py-files` and is there already.
+    """
     with _lock:
         if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
             return
-        archive = io.BytesIO()
+        archive = Path(SparkFiles.getRootDirectory(), "built", f"rarefold-{uuid.uuid4().hex}.zip")
+        archive.parent.mkdir(parents=True, exist_ok=True)
         with zipfile.ZipFile(archive, "w") as files:
             for module in sorted(_PACKAGE.rglob("*.py")):
                 files.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-        path = folders.child(scratch_folder(spark, "package"), "rarefold-modules.zip")
-        folders.write_bytes(spark, path, archive.getvalue())
-        spark.sparkContext.addPyFile(path)
+        spark.sparkContext.addPyFile(str(archive))
         _supplied.add(spark.sparkContext)

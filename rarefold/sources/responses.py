@@ -25,10 +25,17 @@ def json_array(text: str | Column, element_schema: str) -> Column:
     the text as a field, with another field behind it, exposes both.
     """
     envelope = F.concat(F.lit('{"elements":'), column(text), F.lit(',"closed":true}'))
-    schema = f"elements ARRAY<STRUCT<{element_schema}>>, closed BOOLEAN"
-    # Passing the result through a lambda parses once, although two of its fields are read.
-    parsed = F.array(F.from_json(envelope, schema, _STRICT_JSON))
-    return F.transform(parsed, lambda whole: F.when(whole["closed"], whole["elements"]))[0]
+    element = f"STRUCT<{element_schema}>"
+    parsed = F.from_json(envelope, f"elements ARRAY<{element}>, closed BOOLEAN", _STRICT_JSON)
+    # One element that is no object voids the typed array; it is then read piece by piece.
+    pieces = F.from_json(column(text), "ARRAY<STRING>")
+    piecewise = F.transform(pieces, lambda piece: F.from_json(piece, element))
+
+    def elements(whole: Column) -> Column:
+        return F.when(whole["closed"], F.coalesce(whole["elements"], piecewise))
+
+    # Handing the struct to a lambda parses it once, although two of its fields are read.
+    return F.transform(F.array(parsed), elements)[0]
 
 
 def parse_responses(responses: DataFrame, element_schema: str) -> DataFrame:

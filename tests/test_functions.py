@@ -67,7 +67,8 @@ def test_text_tests_know_only_ascii(spark):
     assert on_texts(spark, ["12", "12\n", "١٢", ""], text.is_digits) == [True, False, False, False]
     kelvin_sign = "K"
     sites = ["korva", "KORVA", f"{kelvin_sign}ORVA", " KORVA"]
-    assert on_texts(spark, sites, lambda v: text.ascii_like(v, "KOR%")) == [True, True, False, False]
+    matched = on_texts(spark, sites, lambda site: text.ascii_like(site, "KOR%"))
+    assert matched == [True, True, False, False]
 
 
 def test_outcome_text_spells_out_nulls(spark):

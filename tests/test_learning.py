@@ -110,7 +110,7 @@ def recursive_tree(criterion, max_depth, min_leaf, min_split):
 
     def impurity(labels):
         shares = np.array([share for share in (labels.mean(), 1 - labels.mean()) if share])
-        return len(labels) * (shares * (-np.log2(shares) if criterion == "entropy" else 1 - shares)).sum()
+        return len(labels) * shares @ (-np.log2(shares) if criterion == "entropy" else 1 - shares)
 
     def predict(x, y, at, depth=0):
         cuts = [c for c in np.unique(x) if min((x <= c).sum(), (x > c).sum()) >= min_leaf]
@@ -128,7 +128,7 @@ def test_tree_search_equals_growing_every_candidate_on_its_own(spark, monkeypatc
     random = np.random.default_rng(4)
     x = random.integers(24, size=360).astype(float)
     y = (x // 4 % 2 == 1) ^ (random.random(360) < 0.15)
-    axes = {"criterion": trees.CRITERIA, "max_depth": (2, 4), "min_leaf": (1, 45), "min_split": (2, 90)}
+    axes = dict(criterion=trees.CRITERIA, max_depth=(2, 4), min_leaf=(1, 45), min_split=(2, 90))
     accuracy = {
         candidate: cross_validated(recursive_tree(*candidate), x, y)
         for candidate in product(*axes.values())

@@ -26,7 +26,9 @@ def test_relay_pairs_of_a_hot_account(spark, rough_dir):
 
 
 def test_relay_summary_counts_self_payments_and_skips_null_labels(spark):
-    txns = payments(spark, ("A", "A", 5, 1), ("A", "B", 4, 1), ("B", None, 4, None), (None, "C", 9, 0))
+    txns = payments(
+        spark, ("A", "A", 5, 1), ("A", "B", 4, 1), ("B", None, 4, None), (None, "C", 9, 0)
+    )
     assert tuples(ledger.relay_summary(txns)) == [(2, 2, 1)]
     assert tuples(ledger.relay_summary(txns.where("txn_id > 0"))) == [(1, 1, None)]
     assert tuples(ledger.relay_summary(txns.where("txn_id > 1"))) == [(0, 0, None)]

@@ -1,6 +1,7 @@
 """Profiles against pandas and NumPy, on columns with gaps, no spread and awkward names."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -8,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from rarefold.functions.numbers import distinct_estimate
 from rarefold.operators import frequencies, outliers, profile, rates
 from rarefold.operators.histograms import histogram
 from rarefold.operators.shape import long_numbers
@@ -96,7 +98,7 @@ def test_trend_band_follows_the_exact_bootstrap_at_the_extremes(spark):
 def test_yearly_landing_trend_covers_every_dated_flight(spark, rough_dir):
     dates = pd.read_parquet(Path(rough_dir, "flight_records.parquet")).launch_date.dropna()
     trend = landing_yearly_trend(spark, rough_dir).collect()
-    assert {r.launch_year: r.launches for r in trend} == dict(dates.map(lambda d: d.year).value_counts())
+    assert {row.launch_year: row.launches for row in trend} == Counter(day.year for day in dates)
     for _, *figures in trend:
         assert_bootstrap_band(*figures)
 
@@ -122,10 +124,16 @@ def test_distinct_account_estimates_are_close(spark, rough_dir, payments):
         assert total == len(own) and accounts == pytest.approx(exact, rel=0.03, abs=1)
 
 
+def test_distinct_estimates_ignore_order_and_repeats(spark):
+    once = spark.range(30_000, numPartitions=1)
+    layouts = (once, once.sortWithinPartitions(F.desc("id")), once.union(once).repartition(5))
+    assert len({table.agg(distinct_estimate("id")).first()[0] for table in layouts}) == 1
+
+
 def test_scatter_sample_is_uniform_and_keeps_all_of_the_rare_class(spark, rough_dir, payments):
     candidates = payments.dropna(subset=["amount", "is_fraud"]).drop_duplicates("txn_id")
     sample = queries.txn_scatter_sample(spark, rough_dir).toPandas()
     assert sample.txn_id.is_unique
     assert dict(sample.is_fraud.value_counts()) == {0: 5000, 1: candidates.is_fraud.sum()}
     for step in range(50, 750, 50):
-        assert (sample.step <= step).mean() == pytest.approx((candidates.step <= step).mean(), abs=0.03)
+        assert abs((sample.step <= step).mean() - (candidates.step <= step).mean()) < 0.03

@@ -36,10 +36,11 @@ def test_running_totals_equal_a_plain_sort(spark, key_type):
     expected = []
     for group in ("x", "y", None):
         own = [row for row in rows if row[0] == group]
-        own.sort(key=lambda row: (row[1] is not None, keys[1] if row[1] is None else row[1], row[2]))
+        own.sort(key=lambda row: (row[1] is not None, row[1], row[2]))
         sums = list(accumulate(row[3] for row in own))
         expected += [(row[2], n + 1, len(own), sums[n], sums[-1]) for n, row in enumerate(own)]
-    assert tuples(ranked.select("id", "rank", "n", "cum_weight", "total_weight")) == sorted(expected)
+    figures = ranked.select("id", "rank", "n", "cum_weight", "total_weight")
+    assert tuples(figures) == sorted(expected)
 
 
 def test_a_value_in_nine_tenths_of_the_rows_is_spread_over_ranges(spark):

@@ -130,6 +130,7 @@ def test_a_stage_is_reused_only_if_it_was_completed(spark, tmp_path):
 def test_only_a_whole_valid_array_gives_elements(spark):
     bodies = {
         ' [{"a": 1, "other": [2]}, null, {}]\n': [1, None, None],
+        '[7, {"a": 2}, "x"]': [None, 2, None],
         "[]": [],
         '{"a": 1}': None,
         '[{"a": 1}, {"a": 2': None,
