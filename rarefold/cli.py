@@ -1,6 +1,6 @@
 """The command line: one command per job, with the job's paths and settings as arguments.
 
-An input is the name of a catalog table, or a Parquet path if it contains a slash.
+An input is the name of a catalog table, or a Parquet, .csv or .json path with a slash in it.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ def load_payments(
 @command
 def ledger_study(spark: SparkSession, txns: str, out_dir: str) -> DataFrame:
     """Store the nine ledger analyses and the fraud features."""
-    return ledger.run_ledger_study(read_input(spark, txns), out_dir)
+    return ledger.run_ledger_study(read_input(spark, txns, "wallet_txns"), out_dir)
 
 
 @command
@@ -70,31 +70,32 @@ def copy_features(
 ) -> None:
     """Replace a database table with the fraud features."""
     database = Database(url, connections=connections)
-    features.copy_features_to_database(read_input(spark, txns), database, table)
+    features.copy_features_to_database(read_input(spark, txns, "wallet_txns"), database, table)
 
 
 @command
 def detect_fraud(spark: SparkSession, txns: str, out_dir: str) -> DataFrame:
     """Train both fraud models and report money saved against review work."""
-    return fraud_models.run_detection(read_input(spark, txns), out_dir)
+    return fraud_models.run_detection(read_input(spark, txns, "wallet_txns"), out_dir)
 
 
 @command
 def train_review_model(spark: SparkSession, txns: str, model_dir: str) -> None:
     """Train and store the model that the scoring stream uses."""
-    fraud_models.ReviewModel.train(read_input(spark, txns)).save(model_dir)
+    fraud_models.ReviewModel.train(read_input(spark, txns, "wallet_txns")).save(model_dir)
 
 
 @command
 def export_report(spark: SparkSession, txns: str, scored: str, out_dir: str) -> None:
     """Export the four tables of the stakeholder report as CSV."""
-    report.export_report(read_input(spark, txns), read_input(spark, scored), out_dir)
+    cases = read_input(spark, scored, "scored_cases")
+    report.export_report(read_input(spark, txns, "wallet_txns"), cases, out_dir)
 
 
 @command
 def merge_delivery(spark: SparkSession, delivery: str, state_dir: str) -> DataFrame:
     """Add one delivery of the payment log to the stored totals."""
-    return deliveries.merge_delivery(read_input(spark, delivery), state_dir)
+    return deliveries.merge_delivery(read_input(spark, delivery, "wallet_txns"), state_dir)
 
 
 @command
@@ -108,20 +109,20 @@ def load_borrowers(
 @command
 def credit_study(spark: SparkSession, borrowers: str, out_dir: str) -> DataFrame:
     """Train both default models and compare them on held-out borrowers."""
-    return credit_models.run_default_study(read_input(spark, borrowers), out_dir)
+    return credit_models.run_default_study(read_input(spark, borrowers, "borrowers"), out_dir)
 
 
 @command
 def train_credit_model(spark: SparkSession, borrowers: str, model_dir: str) -> None:
     """Train the boosted default model and store it with its cleaning."""
-    split = credit_models.split_borrowers(read_input(spark, borrowers))
+    split = credit_models.split_borrowers(read_input(spark, borrowers, "borrowers"))
     credit_models.train_portfolio_model(split, model_dir)
 
 
 @command
 def score_portfolio(spark: SparkSession, borrowers: str, model_dir: str, out_dir: str) -> None:
     """Score raw borrowers with the stored default model."""
-    scored = credit_models.score_portfolio(read_input(spark, borrowers), model_dir)
+    scored = credit_models.score_portfolio(read_input(spark, borrowers, "borrowers"), model_dir)
     write_parquet(scored, out_dir, "portfolio_scores")
 
 
@@ -135,19 +136,25 @@ def collect_launches(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 @command
 def scrape_launches(spark: SparkSession, pages: str, out_dir: str) -> None:
     """Extract the launch records of stored web pages."""
-    scraping.scrape_launches(read_input(spark, pages), out_dir)
+    scraping.scrape_launches(read_input(spark, pages, "launch_pages"), out_dir)
 
 
 @command
 def label_flights(spark: SparkSession, records: str, out_dir: str) -> None:
     """Store the flights with their landing label."""
-    flights.label_flights(read_input(spark, records), out_dir)
+    flights.label_flights(read_input(spark, records, "flight_records"), out_dir)
 
 
 @command
 def encode_flights(spark: SparkSession, records: str, out_dir: str) -> None:
-    """Store the all-numeric feature matrix of the flights."""
-    flights.encode_flights(read_input(spark, records), out_dir)
+    """Store the all-numeric feature matrix of the flights in sparse form."""
+    flights.encode_flights(read_input(spark, records, "flight_records"), out_dir)
+
+
+@command
+def export_matrix(spark: SparkSession, records: str, out_dir: str) -> None:
+    """Store the feature matrix as CSV with one column per feature."""
+    flights.export_dense_matrix(read_input(spark, records, "flight_records"), out_dir)
 
 
 @command
@@ -157,7 +164,7 @@ def select_landing_model(
     """Compare tuned landing classifiers. Grids are JSON, as in {"knn": {"ks": [3, 5]}}."""
     changes = json.loads(grids) if grids else dict.fromkeys(landing_models.GRIDS, {})
     chosen = {name: replace(landing_models.GRIDS[name], **own) for name, own in changes.items()}
-    labelled = flights.with_label(read_input(spark, records))
+    labelled = flights.with_label(read_input(spark, records, "flight_records"))
     return landing_models.select_model(labelled, chosen, folds)
 
 
@@ -179,7 +186,7 @@ def load_missions(
 @command
 def success_pie(spark: SparkSession, missions: str, site: str = dashboard.ALL_SITES) -> DataFrame:
     """Show the dashboard's pie chart for one site or ALL."""
-    return dashboard.success_pie(read_input(spark, missions), site)
+    return dashboard.success_pie(read_input(spark, missions, "mission_log"), site)
 
 
 @command
@@ -191,7 +198,8 @@ def payload_scatter(
     high_kg: float | None = None,
 ) -> DataFrame:
     """Show the dashboard's scatter chart for a payload range and one site or ALL."""
-    return dashboard.payload_scatter(read_input(spark, missions), site, low_kg, high_kg)
+    flown = read_input(spark, missions, "mission_log")
+    return dashboard.payload_scatter(flown, site, low_kg, high_kg)
 
 
 @command

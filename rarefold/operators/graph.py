@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarefold.functions.columns import column, record
-from rarefold.operators.joins import balanced_join, hot_keys
-from rarefold.runtime.scratch import materialize, scratch_folder
+from rarefold.operators.joins import balanced_join, hot_keys, repeated_join
+from rarefold.runtime.scratch import materialize, release, scratch_folder
 from rarefold.runtime.sizing import fits_broadcast
 from rarefold.sources.incremental import BATCH, append_new_minima
 
@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     merges = []
     while not merges or not links.isEmpty():
         merges.append(materialize(_lowest_neighbour(links, seed=len(merges)), "merges"))
-        links = materialize(_contracted(links, merges[-1]), "links")
+        larger, links = links, materialize(_contracted(links, merges[-1]), "links")
+        release(larger)
 
     components = merges.pop().withColumnRenamed("into", "component")
     for merge in reversed(merges):
@@ -49,18 +50,17 @@ def reachable_in_time(
     """
     ends = (column(source).alias("vertex"), column(target).alias("next"), column(time).alias("at"))
     links = materialize(edges.select(*ends).dropna().distinct(), "links")
-    busy = hot_keys(links, "vertex")
     arrivals = scratch_folder(edges.sparkSession, "arrivals")
 
     offers = seeds.select(column(target).alias("vertex"), column(time).alias("arrival"))
-    for hops in count():
-        frontier = append_new_minima(offers, arrivals, hops, "vertex", "arrival")
-        if frontier.isEmpty():
-            break
-        onward = balanced_join(links, frontier, "vertex", hot=busy)
-        offers = onward.where(F.col("at") >= F.col("arrival")).select(
-            F.col("next").alias("vertex"), F.col("at").alias("arrival")
-        )
+    with repeated_join(links, "vertex") as links_from:
+        for hops in count():
+            frontier = append_new_minima(offers, arrivals, hops, "vertex", "arrival")
+            if frontier.isEmpty():
+                break
+            in_time = links_from(frontier).where(F.col("at") >= F.col("arrival"))
+            offers = in_time.select(F.col("next").alias("vertex"), F.col("at").alias("arrival"))
+    release(links)
     reached = edges.sparkSession.read.parquet(arrivals).groupBy("vertex")
     return reached.agg(F.min("arrival").alias("arrival"), F.min(BATCH).cast("int").alias("hops"))
 

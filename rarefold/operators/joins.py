@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -54,10 +55,30 @@ def balanced_join(
     """
     if fits_broadcast(right):
         return left.join(right, key, how)
-    left, right = _salt(left, right, key, hot_keys(left, key) if hot is None else hot, "_salt")
+    hot = hot_keys(left, key) if hot is None else hot
+    left, right = _dealt(left, key, hot, "_salt"), _copied(right, key, hot, "_salt")
     return left.join(right, [key, "_salt"], how).drop("_salt")
 
 
+@contextmanager
+def repeated_join(left: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that does an inner `balanced_join` to `left`, which is shuffled only once."""
+    hot, keys = hot_keys(left, key), columns([key, "_salt"])
+    dealt = _dealt(left, key, hot, "_salt")
+    placed = dealt.repartition(shuffle_partitions(left.sparkSession), *keys)
+    placed = placed.sortWithinPartitions(*keys).persist()
+
+    def join(right: DataFrame) -> DataFrame:
+        return placed.join(_copied(right, key, hot, "_salt"), [key, "_salt"]).drop("_salt")
+
+    try:
+        # The planner trusts the partitioning of a cache only once it is filled.
+        placed.count()
+        yield join
+    finally:
+        placed.unpersist()
+
+
 def balanced_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join to a smaller `right` in which a key may be hot on either side, or on both."""
     if not fits_broadcast(right):
@@ -66,8 +87,8 @@ def balanced_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFr
     if fits_broadcast(right):
         return left.join(right, key)
     hot_left, hot_right = hot_keys(left, key), hot_keys(right, key)
-    left, right = _salt(left, right, key, hot_left, "_left_salt")
-    right, left = _salt(right, left, key, hot_right, "_right_salt")
+    left = _copied(_dealt(left, key, hot_left, "_left_salt"), key, hot_right, "_right_salt")
+    right = _copied(_dealt(right, key, hot_right, "_right_salt"), key, hot_left, "_left_salt")
     return left.join(right, [key, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
 
 
@@ -105,14 +126,15 @@ def _salt_count(df: DataFrame) -> int:
     return min(4 * shuffle_partitions(df.sparkSession), MAX_SALTS)
 
 
-def _salt(
-    dealt: DataFrame, copied: DataFrame, key: str, hot: Sequence, salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Give each hot or keyless `dealt` row one salt, and each hot `copied` row all of them."""
-    salts = _salt_count(dealt)
-    is_hot = column(key).isin(list(hot)) if hot else F.lit(False)
+def _dealt(df: DataFrame, key: str, hot: Sequence, salt: str) -> DataFrame:
+    """Give each row with a hot or null key one of the salts; all other rows get salt 0."""
     # The partition id parts identical rows; unlike a random number it is the same on a retry.
-    scattered = F.pmod(F.hash(F.spark_partition_id(), *columns(dealt.columns)), F.lit(salts))
-    own_salt = F.when(is_hot | column(key).isNull(), scattered).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return dealt.withColumn(salt, own_salt), copied.withColumn(salt, F.explode(every_salt))
+    draw = F.hash(F.spark_partition_id(), *columns(df.columns))
+    crowded = column(key).isin(list(hot)) | column(key).isNull()
+    return df.withColumn(salt, F.when(crowded, F.pmod(draw, F.lit(_salt_count(df)))).otherwise(0))
+
+
+def _copied(df: DataFrame, key: str, hot: Sequence, salt: str) -> DataFrame:
+    """Repeat each row with a hot key under every salt, so that it meets all `_dealt` rows."""
+    last_salt = F.when(column(key).isin(list(hot)), _salt_count(df) - 1).otherwise(0)
+    return df.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))

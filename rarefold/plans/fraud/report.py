@@ -48,23 +48,18 @@ def export_report(txns: DataFrame, scored: DataFrame, out_dir: str) -> dict[str,
 
 def report_figures(tables: dict[str, DataFrame]) -> DataFrame:
     """All of `export_report` in one long table: report, series, point, measure and figure."""
-    hundredths = F.round(F.col("thr") * 100)
-    return stack(
-        {
-            "type_stats": _figures(tables["type_stats"], 1, F.col("txn_type"), F.lit(0)),
-            "hourly_stats": _figures(tables["hourly_stats"], 1, F.lit("all"), F.col("hour_of_day")),
-            "threshold_sweep": _figures(
-                tables["threshold_sweep"], 1, F.col("model_name"), hundredths
-            ),
-            "gains_curve": _figures(
-                tables["gains_curve"], 2, F.col("model_name"), F.col("point_no")
-            ),
-        },
-        "report",
-    )
+    model, hundredths = F.col("model_name"), F.round(F.col("thr") * 100)
+    axes = {
+        "type_stats": (F.col("txn_type"), F.lit(0)),
+        "hourly_stats": (F.lit("all"), F.col("hour_of_day")),
+        "threshold_sweep": (model, hundredths),
+        "gains_curve": (model, F.col("point_no")),
+    }
+    return stack({name: _figures(table, *axes[name]) for name, table in tables.items()}, "report")
 
 
-def _figures(table: DataFrame, key_columns: int, series: Column, point: Column) -> DataFrame:
-    measures = [as_double(name).alias(name) for name in table.columns[key_columns:]]
-    axes = [series.alias("series"), point.cast("int").alias("point")]
-    return table.unpivot(axes, measures, "measure", "figure")
+def _figures(table: DataFrame, series: Column, point: Column) -> DataFrame:
+    names = table.drop("txn_type", "hour_of_day", "model_name", "point_no").columns
+    measures = [as_double(name).alias(name) for name in names]
+    place = [series.alias("series"), point.cast("int").alias("point")]
+    return table.unpivot(place, measures, "measure", "figure")

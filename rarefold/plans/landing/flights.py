@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarefold.operators.encoding import label_from_set, sparse_matrix, standardize
+from rarefold.operators.encoding import label_from_set, one_hot, sparse_matrix, standardize
 from rarefold.operators.profile import overview
 from rarefold.operators.rates import rate_by
+from rarefold.operators.shape import cast_columns
 from rarefold.operators.splits import assign_folds, holdout
 from rarefold.runtime.reporting import report
 from rarefold.sources.outputs import write_csv, write_parquet, write_report
@@ -51,6 +52,16 @@ def encode_flights(flights: DataFrame, out_dir: str) -> DataFrame:
     return write_parquet(matrix.rows, out_dir, "feature_matrix")
 
 
+def export_dense_matrix(flights: DataFrame, out_dir: str) -> DataFrame:
+    """Store the same matrix with a column per feature, as the CSV `dense_feature_matrix`.
+
+    This is for tools that need a plain table, and fails if the categories have too many values.
+    """
+    features = flights.select(*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+    dense = one_hot(features, CATEGORICAL_FEATURES).drop(*CATEGORICAL_FEATURES)
+    return write_csv(cast_columns(dense, "double"), out_dir, "dense_feature_matrix")
+
+
 def split_flights(labelled: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add `is_test` for a random fifth, and a stratified `fold` for the other flights."""
     split = holdout(labelled, "flight_number", TEST_FRACTION, SEED)

@@ -9,6 +9,7 @@ from rarefold.operators.encoding import standardize
 from rarefold.operators.frequencies import frequency_rank
 from rarefold.operators.neighbours import NeighbourSearch
 from rarefold.operators.rates import rate_by, rate_trend
+from rarefold.operators.splits import sample_exactly
 from rarefold.plans.landing import flights, models
 from rarefold.plans.landing.study import run_landing_study
 from rarefold.plans.launches.service import LookupTables
@@ -43,6 +44,14 @@ def landing_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flight_scatter_sample(spark: SparkSession, data_dir: str, per_class: int = 5000) -> DataFrame:
+    """A repeatable sample per label, to plot experience and mass against site and orbit."""
+    axes = ("flight_number", "payload_mass", "launch_site", "orbit", "landed")
+    points = _labelled(spark, data_dir).select(*axes)
+    sample = sample_exactly(points, "flight_number", per_class, seed=1, per="landed")
+    return sample.drop("draw_no")
+
+
 def launch_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the all-numeric feature matrix; gives its cells, without the indicators that are 0."""
     matrix = flights.encode_flights(_flights(spark, data_dir), scratch_folder(spark, "matrix"))

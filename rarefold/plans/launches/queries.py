@@ -25,7 +25,8 @@ def launch_json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def launch_rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses that gave no launch array and why, so that they can be fetched again."""
-    return rejected_responses(service.parse_launch_responses(_responses(spark, data_dir)))
+    parsed = service.parse_launch_responses(_responses(spark, data_dir), ["flight_number"])
+    return rejected_responses(parsed)
 
 
 def launch_lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

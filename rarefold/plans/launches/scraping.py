@@ -52,7 +52,7 @@ def scrape_launches(pages: DataFrame, out_dir: str) -> DataFrame:
 
 def reconcile_sources(responses: DataFrame, pages: DataFrame) -> DataFrame:
     """Per flight: its copies and earliest date in each source, and a `verdict` on the two."""
-    from_service = launch_objects(responses).select(
+    from_service = launch_objects(responses, ["flight_number", "date_utc"]).select(
         "flight_number", utc_date("date_utc").alias("date")
     )
     from_pages = launch_records(pages).select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Iterable
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +19,26 @@ from rarefold.operators.ranking import renumber
 from rarefold.operators.rows import best_row
 from rarefold.operators.shape import stack, unwrap_singletons
 from rarefold.runtime.reporting import report
-from rarefold.runtime.scratch import materialize
+from rarefold.runtime.scratch import materialize, release
 from rarefold.sources.outputs import write_csv, write_parquet
 from rarefold.sources.responses import parse_responses, rejected_responses, response_elements
 from rarefold.sources.tables import read_table
 
-LAUNCH_SCHEMA = """
-    flight_number: BIGINT, name: STRING, date_utc: STRING, rocket: STRING, launchpad: STRING,
-    payloads: ARRAY<STRING>,
-    cores: ARRAY<STRUCT<
+LAUNCH_FIELDS = {
+    "flight_number": "BIGINT",
+    "name": "STRING",
+    "date_utc": "STRING",
+    "rocket": "STRING",
+    "launchpad": "STRING",
+    "payloads": "ARRAY<STRING>",
+    "cores": """ARRAY<STRUCT<
         core: STRING, flight: INT, gridfins: BOOLEAN, reused: BOOLEAN, legs: BOOLEAN,
-        landpad: STRING, landing_success: BOOLEAN, landing_type: STRING>>,
-    fairings: STRUCT<reused: BOOLEAN, recovered: BOOLEAN>,
-    links: STRUCT<patch: STRUCT<small: STRING>, webcast: STRING>,
-    details: STRING"""
+        landpad: STRING, landing_success: BOOLEAN, landing_type: STRING>>""",
+    "fairings": "STRUCT<reused: BOOLEAN, recovered: BOOLEAN>",
+    "links": "STRUCT<patch: STRUCT<small: STRING>, webcast: STRING>",
+    "details": "STRING",
+}
+ID_FIELDS = ("rocket", "launchpad", "payloads", "cores")
 
 # Of several copies of a launch, the one that is greatest in these columns is the newest.
 RECENCY = ("fetched_at", "response_id", "element_no")
@@ -55,14 +62,14 @@ class LookupTables:
         return cls(*(read_table(spark, data_dir, field.name) for field in fields(cls)))
 
 
-def parse_launch_responses(responses: DataFrame) -> DataFrame:
-    """Each response with the launches of its body as `elements`; null if it gave none."""
-    return parse_responses(responses, LAUNCH_SCHEMA)
+def parse_launch_responses(responses: DataFrame, names: Iterable[str] = LAUNCH_FIELDS) -> DataFrame:
+    """Each response with its launches as `elements`, null if it gave none; reads these fields."""
+    return parse_responses(responses, ", ".join(f"{name}: {LAUNCH_FIELDS[name]}" for name in names))
 
 
-def launch_objects(responses: DataFrame) -> DataFrame:
+def launch_objects(responses: DataFrame, names: Iterable[str] = LAUNCH_FIELDS) -> DataFrame:
     """One row per launch object in a sound response, repeats included."""
-    return response_elements(parse_launch_responses(responses))
+    return response_elements(parse_launch_responses(responses, names))
 
 
 def newest_copies(launches: DataFrame) -> DataFrame:
@@ -77,13 +84,15 @@ def collect_launches(responses: DataFrame, lookups: LookupTables, out_dir: str)
     It holds the study's launches with one core and one payload, renumbered from 1, and with the
     mean mass where the mass is unknown. Unusable responses are listed in `rejected_responses`.
     """
-    parsed = materialize(parse_launch_responses(responses), "responses")
+    needed = ("flight_number", "date_utc", *ID_FIELDS)
+    parsed = materialize(parse_launch_responses(responses, needed), "responses")
     write_parquet(rejected_responses(parsed), out_dir, "rejected_responses")
-    needed = ("flight_number", "date_utc", "rocket", "launchpad", "payloads", "cores", *RECENCY)
-    current = newest_copies(response_elements(parsed).select(*needed))
+    current = newest_copies(response_elements(parsed))
     simple = materialize(_single_core_launches(current), "launches")
-
     flat = materialize(_with_details(simple, lookups), "flat-launches")
+    release(parsed)
+    release(simple)
+
     report("Nulls before filling", overview(flat).select("column_name", "nulls"))
     launches = renumber(impute(flat, ["payload_mass"], "mean"), ["flight_number"], "flight_number")
     write_csv(launches, out_dir, "launches")
@@ -100,7 +109,7 @@ def lookup_gaps(responses: DataFrame, lookups: LookupTables) -> DataFrame:
     }
     per_table = F.array(*(record(lookup_table=name, ids=ids) for name, ids in id_lists.items()))
     used = (
-        launch_objects(responses)
+        launch_objects(responses, ID_FIELDS)
         .select("response_id", F.inline(per_table))
         .withColumn("missing_id", F.explode("ids"))
         .where(F.col("missing_id") != "")

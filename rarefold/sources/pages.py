@@ -32,6 +32,8 @@ PAGE_SCHEMA = """
             own_texts: ARRAY<STRING>,
             link_text: STRING,
             plain_text: STRING>>>>>"""
+# As Python objects a page takes many times its size, so only this many are held at once.
+PAGES_AT_A_TIME = 64
 
 _CELLS = ("td", "th")
 _ROW_GROUPS = ("thead", "tbody", "tfoot")
@@ -65,10 +67,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parsed = [_PageReader().read(html.as_py() or "") for html in batch["html"]]
-            added = pa.RecordBatch.from_pylist(parsed, arrow_schema)
-            kept = batch.drop_columns("html")
-            yield pa.record_batch(kept.columns + added.columns, names=schema.names)
+            for first in range(0, len(batch), PAGES_AT_A_TIME):
+                few = batch.slice(first, PAGES_AT_A_TIME)
+                parsed = [_PageReader().read(html or "") for html in few["html"].to_pylist()]
+                added = pa.RecordBatch.from_pylist(parsed, arrow_schema).columns
+                yield pa.record_batch(few.drop_columns("html").columns + added, names=schema.names)
 
     ship_package(pages.sparkSession)
     return pages.mapInArrow(parse, schema)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rarefold.runtime import folders
+from rarefold.sources.csv_files import read_csv
+from rarefold.sources.responses import read_json
 
 SCHEMAS = {
     "wallet_txns": """
@@ -39,6 +42,8 @@ SCHEMAS = {
         landmark_id BIGINT, kind STRING, landmark_name STRING, latitude DOUBLE,
         longitude DOUBLE""",
 }
+# The tables whose text may hold line breaks.
+FREE_TEXT_TABLES = ("launch_responses", "launch_pages", "mission_log")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,9 +51,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(folders.child(data_dir, f"{name}.parquet"))
 
 
-def read_input(spark: SparkSession, name_or_path: str) -> DataFrame:
-    """A catalog table by its name, or a Parquet table by a path with a slash in it."""
-    return spark.read.parquet(name_or_path) if "/" in name_or_path else spark.table(name_or_path)
+def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """The declared table `name` from a catalog table, or from a path if `source` has a slash.
+
+    A path is read as Parquet unless it ends in .csv or .json.
+    """
+    if "/" not in source:
+        return spark.table(source)
+    if source.endswith(".csv"):
+        schema = StructType.fromDDL(SCHEMAS[name])
+        return read_csv(spark, source, schema, schema.names[0], multiline=name in FREE_TEXT_TABLES)
+    if source.endswith(".json"):
+        return read_json(spark, source, SCHEMAS[name])
+    return spark.read.parquet(source)
 
 
 def stream_table(

@@ -16,6 +16,7 @@ LAUNCHES_SCHEMA = """
     flight_number BIGINT, response_id BIGINT, fetched_at TIMESTAMP_NTZ, name STRING,
     date_utc STRING, rocket STRING, launchpad STRING, payloads ARRAY<STRING>, core_count INT,
     landed_cores INT"""
+COPIED_FIELDS = ("name", "date_utc", "rocket", "launchpad", "payloads")
 
 # A response lists neighbouring flights, so runs of 2^12 numbers share a partition and a batch
 # rewrites few of them. Both values fix the layout of a stored table.
@@ -38,7 +39,8 @@ def keep_launches(responses: DataFrame, out_dir: str, every: str | None = None)
         finally:
             parsed.unpersist()
 
-    return start_batches(parse_launch_responses(responses), merge, out_dir, every)
+    needed = ("flight_number", *COPIED_FIELDS, "cores")
+    return start_batches(parse_launch_responses(responses, needed), merge, out_dir, every)
 
 
 def read_launches(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def _launch_rows(parsed: DataFrame) -> DataFrame:
     return numbered.select(
         "flight_number",
         *RECENCY,
-        *("name", "date_utc", "rocket", "launchpad", "payloads"),
+        *COPIED_FIELDS,
         length(F.col("cores")).alias("core_count"),
         length(F.filter("cores", lambda core: core["landing_success"])).alias("landed_cores"),
         F.pmod(F.shiftright("flight_number", SHELF_RUN_BITS), F.lit(SHELVES)).alias("shelf"),

@@ -44,6 +44,15 @@ def test_many_to_many_join_with_keys_hot_on_either_side_and_on_both(spark):
     assert balanced.agg(*fingerprint).first() == left.join(right, "key").agg(*fingerprint).first()
 
 
+def test_repeated_joins_shuffle_only_the_small_side(spark, capsys):
+    left = skewed(spark, ["hub"], "a")
+    right = frame(spark, "key STRING, b INT", [("hub", 1), ("k5", 3)])
+    with joins.repeated_join(left, "key") as join:
+        assert tuples(join(right)) == tuples(left.join(right, "key"))
+        join(right).explain()
+    assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_lookups_keep_rows_with_null_or_unknown_keys(spark):
     facts = frame(spark, "n INT, pad STRING", [(1, "p"), (2, "gone"), (3, None)])
     pads = frame(spark, "id STRING, name STRING", [("p", "North")])

@@ -124,7 +124,7 @@ def recursive_tree(criterion, max_depth, min_leaf, min_split):
 
 
 def test_tree_search_equals_growing_every_candidate_on_its_own(spark, monkeypatch):
-    monkeypatch.setattr(trees, "MAX_OPEN_NODES", 70)
+    monkeypatch.setattr(trees, "NODES_PER_PASS", 25)
     random = np.random.default_rng(4)
     x = random.integers(24, size=360).astype(float)
     y = (x // 4 % 2 == 1) ^ (random.random(360) < 0.15)

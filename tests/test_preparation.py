@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from rarefold.operators import cleaning, encoding, rows, shape
 from rarefold.plans.credit.cleaning import BorrowerCleaner, clean_borrowers
+from rarefold.plans.landing import flights
+from rarefold.sources.tables import read_table
 from tests.support import frame, tuples
 
 
@@ -78,6 +80,16 @@ def test_sparse_matrix_tells_values_apart_by_case(spark):
     assert tuples(places) == [(1, [0, 2]), (2, [0, 1]), (3, [0])]
 
 
+def test_the_dense_and_the_sparse_matrix_hold_the_same_cells(spark, tiny_dir, tmp_path):
+    records = read_table(spark, tiny_dir, "flight_records")
+    dense = flights.export_dense_matrix(records, str(tmp_path))
+    widened = []
+    for flight in flights.encode_flights(records, str(tmp_path)).collect():
+        cells = {(cell.feature_no, cell.feature): cell.feature_value for cell in flight.cells}
+        widened.append(tuple(cells.get(place, 0.0) for place in enumerate(dense.columns)))
+    assert tuples(dense) == sorted(widened)
+
+
 def test_standardize_uses_the_population_deviation(spark):
     values = [(1, 0.1), (2, 0.1), (3, 0.1), (10, None)]
     scaled = encoding.standardize(frame(spark, "x INT, flat DOUBLE", values), ["x", "flat"])

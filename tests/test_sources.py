@@ -15,7 +15,7 @@ from rarefold.sources.catalog import load_table
 from rarefold.sources.csv_files import read_csv, scan_csv
 from rarefold.sources.database import Database
 from rarefold.sources.outputs import stored_stage, write_csv, write_parquet
-from rarefold.sources.tables import read_table
+from rarefold.sources.tables import read_input, read_table
 from tests.support import frame, tuples
 
 LEDGER = "id INT, name STRING, amount DECIMAL(18,2)"
@@ -146,9 +146,16 @@ def test_only_a_whole_valid_array_gives_elements(spark):
     assert [row[0] for row in parsed.collect()] == [*bodies.values()]
 
 
-def test_json_files_give_one_row_per_object(spark, tmp_path):
-    (tmp_path / "launches.json").write_text('[\n{"a": 1},\n{"a": 2, "b": 3}\n]')
-    assert tuples(responses.read_json(spark, str(tmp_path), "a: INT")) == [(1,), (2,)]
+@pytest.mark.parametrize(
+    ("name", "text"),
+    [
+        ("rockets.json", '[\n{"rocket_id": "a", "rocket_name": "One", "other": 1}\n]'),
+        ("rockets.csv", ",rocket name\na,One\n"),
+    ],
+)
+def test_an_input_file_is_read_by_its_suffix(spark, tmp_path, name, text):
+    (tmp_path / name).write_text(text)
+    assert tuples(read_input(spark, str(tmp_path / name), "rockets")) == [("a", "One")]
 
 
 def test_the_newest_copy_wins_by_time_then_response_then_position(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rarefold.operators.splits import holdout, sample_exactly
 from rarefold.plans.fraud.queries import txn_stratified_split
-from rarefold.plans.landing.queries import flight_holdout_folds
+from rarefold.plans.landing.queries import flight_holdout_folds, flight_scatter_sample
 from tests.support import sql_rows, tuples
 
 
@@ -36,6 +36,12 @@ def test_copies_do_not_raise_the_chance_of_being_sampled(spark):
     assert tuples(sample_exactly(flooded, "id", 100, seed=3)) == sample
 
 
+def test_flight_sample_has_the_same_size_for_each_label(spark, rough_dir):
+    sample = flight_scatter_sample(spark, rough_dir, per_class=50)
+    sizes = sample.groupBy("landed").agg(F.count_distinct("flight_number"), F.count("*"))
+    assert tuples(sizes) == [(0, 50, 50), (1, 50, 50)]
+
+
 def test_fraud_split_has_each_labelled_transaction_once(spark, rough_dir):
     split = txn_stratified_split(spark, rough_dir).toPandas()
     _, expected = sql_rows(
