@@ -85,50 +85,68 @@ def correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     on them. One scan sums up the rows that share a pattern of gaps; each cell then pools the
     patterns that have both of its columns.
     """
-    names = [f"c{place}" for place in range(len(cols))]
-    numbers = df.select(*map(as_double, cols)).toDF(*names)
-    gaps = F.concat(*(F.when(F.col(name).isNull(), "-").otherwise("+") for name in names))
-    spans = (f"struct(avg({c}) AS mean, min({c}) AS low, max({c}) AS high)" for c in names)
-    triangle = ([f"covar_pop({a}, {b})" for b in names[:n]] for n, a in enumerate(names, 1))
-    patterns = numbers.groupBy(gaps).agg(
-        F.count("*").alias("rows"),
-        F.array(*map(F.expr, spans)).alias("spans"),
-        F.array(*(F.expr(f"array({', '.join(row)})") for row in triangle)).alias("covariances"),
-    )
+    cells = _pattern_cells(_pattern_sums(df, cols))
 
-    def pooled_products(first: str, second: str) -> Column:
-        within = F.col("covariances")[F.greatest(first, second)][F.least(first, second)]
-        return F.sum(F.col("n") * (within + F.col(f"shift_{first}") * F.col(f"shift_{second}")))
+    def pooled(within: str, first: str, second: str) -> Column:
+        between = F.col(f"shift_{first}") * F.col(f"shift_{second}")
+        return F.sum(F.col("n") * (F.col(within) + between))
 
-    def varies(span: str) -> Column:
-        used = F.when(F.col("n") > 0, F.col(span))
-        return F.min(used["low"]) < F.max(used["high"])
-
-    spreads = F.sqrt(pooled_products("a", "a") * pooled_products("b", "b"))
-    pearson = F.when(varies("span_a") & varies("span_b"), ratio(pooled_products("a", "b"), spreads))
-    cells = _pattern_cells(patterns).groupBy("a", "b")
+    spreads = F.sqrt(pooled("x.variance", "x", "x") * pooled("y.variance", "y", "y"))
+    both_vary = (F.min("x.low") < F.max("x.high")) & (F.min("y.low") < F.max("y.high"))
+    unclipped = ratio(pooled("covariance", "x", "y"), spreads)
+    pearson = F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), unclipped)))
+    figures = cells.groupBy("cell").agg(F.sum("n").alias("n"), pearson.alias("correlation"))
     matrix = (
         df.sparkSession.range(1, numPartitions=1)
         .select(F.posexplode(F.lit(list(cols))).alias("a", "column_a"))
         .select("*", F.posexplode(F.lit(list(cols))).alias("b", "column_b"))
-        .join(cells.agg(F.sum("n").alias("n"), pearson.alias("correlation")), ["a", "b"], "left")
+        .select("column_a", "column_b", _unordered_cell())
+    )
+    return matrix.join(figures, "cell", "left").drop("cell").fillna(0, "n")
+
+
+def _pattern_sums(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per pattern of gaps and known column `a`: its own figures and its covariance with each."""
+    names = [f"c{place}" for place in range(len(cols))]
+    gaps = F.concat(*(F.when(F.col(name).isNull(), "-").otherwise("+") for name in names))
+    own = record(mean=F.avg("v"), variance=F.covar_pop("v", "v"), low=F.min("v"), high=F.max("v"))
+    return (
+        df.select(*map(as_double, cols))
+        .toDF(*names)
+        .withColumn("pattern", gaps)
+        .select("*", F.posexplode(F.array(*names)).alias("a", "v"))
+        .dropna(subset="v")
+        .groupBy("pattern", "a")
+        .agg(
+            F.count("*").alias("n"),
+            own.alias("own"),
+            F.array(*(F.covar_pop("v", name) for name in names)).alias("covariances"),
+        )
     )
-    return matrix.drop("a", "b").fillna(0, "n")
 
 
-def _pattern_cells(patterns: DataFrame) -> DataFrame:
-    """Per pattern and cell (`a`, `b`): its `n` rows and how far their means lie from the cell's."""
-    cells = patterns.select("*", F.posexplode("spans").alias("a", "span_a"))
-    cells = cells.select("*", F.posexplode("spans").alias("b", "span_b"))
-    both_known = F.col("span_a.mean").isNotNull() & F.col("span_b.mean").isNotNull()
-    n, same_cell = F.col("n"), Window.partitionBy("a", "b")
+def _pattern_cells(sums: DataFrame) -> DataFrame:
+    """Per pattern and cell: both columns' figures, and how far their means lie from the cell's."""
+    cells = (
+        sums.select("*", F.posexplode("covariances").alias("b", "covariance"))
+        .dropna(subset="covariance")
+        .groupBy("pattern", "n", _unordered_cell())
+        .agg(
+            F.min_by("own", "a").alias("x"),
+            F.max_by("own", "a").alias("y"),
+            F.min_by("covariance", "a").alias("covariance"),
+        )
+    )
+    n, same_cell = F.col("n"), Window.partitionBy("cell")
 
     def shift(mean: Column) -> Column:
-        return mean - ratio(F.sum(n * mean).over(same_cell), F.sum(n).over(same_cell))
+        return mean - F.sum(n * mean).over(same_cell) / F.sum(n).over(same_cell)
 
-    return cells.withColumn("n", F.when(both_known, F.col("rows"))).withColumns(
-        {f"shift_{side}": shift(F.col(f"span_{side}.mean")) for side in ("a", "b")}
-    )
+    return cells.withColumns({f"shift_{side}": shift(F.col(f"{side}.mean")) for side in "xy"})
+
+
+def _unordered_cell() -> Column:
+    return F.sort_array(F.array("a", "b")).alias("cell")
 
 
 def _kind(data_type: T.DataType) -> str:
