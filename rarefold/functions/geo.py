@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rarefold.functions.columns import column
 
+# The approximate radius on which the launch map measures its distances.
 EARTH_RADIUS_KM = 6373.0
 
 

@@ -1,5 +1,8 @@
-"""Repairs that keep every row. Statistics are learned apart from their use, so that they can
-come from training rows alone and be stored with a model."""
+"""Repairs that keep every row.
+
+Statistics are learned apart from their use, so that they can come from training rows alone and
+be stored with a model.
+"""
 
 from __future__ import annotations
 

@@ -11,7 +11,7 @@ from rarefold.functions.columns import column, record
 from rarefold.operators.joins import balanced_join, hot_keys, repeated_join
 from rarefold.runtime.scratch import materialize, release, scratch_folder
 from rarefold.runtime.sizing import fits_broadcast
-from rarefold.sources.incremental import BATCH, append_new_minima
+from rarefold.sources.incremental import BATCH, read_or_empty, write_batch
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -55,7 +55,8 @@ def reachable_in_time(
     offers = seeds.select(column(target).alias("vertex"), column(time).alias("arrival"))
     with repeated_join(links, "vertex") as links_from:
         for hops in count():
-            frontier = append_new_minima(offers, arrivals, hops, "vertex", "arrival")
+            known = read_or_empty(edges.sparkSession, arrivals, offers.schema)
+            frontier = write_batch(_improvements(offers, known), arrivals, hops)
             if frontier.isEmpty():
                 break
             in_time = links_from(frontier).where(F.col("at") >= F.col("arrival"))
@@ -65,6 +66,19 @@ def reachable_in_time(
     return reached.agg(F.min("arrival").alias("arrival"), F.min(BATCH).cast("int").alias("hops"))
 
 
+def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """The earliest offer for each vertex, where it beats all known arrivals."""
+    to_beat = known.withColumnRenamed("arrival", "to_beat")
+    earliest = (
+        offers.dropna()
+        .unionByName(to_beat, allowMissingColumns=True)
+        .groupBy("vertex")
+        .agg(*(F.min(name).alias(name) for name in ("arrival", "to_beat")))
+    )
+    beats = F.col("to_beat").isNull() | (F.col("arrival") < F.col("to_beat"))
+    return earliest.where(beats).drop("to_beat")
+
+
 def _lowest_neighbour(links: DataFrame, seed: int) -> DataFrame:
     own, others = (
         record(draw=F.xxhash64(F.lit(seed), name), name=F.col(name))

@@ -12,7 +12,7 @@ from rarefold.operators.frequencies import crosstab, value_counts
 from rarefold.operators.histograms import histogram
 from rarefold.operators.profile import box_stats
 from rarefold.operators.rates import class_means
-from rarefold.operators.shape import long_numbers
+from rarefold.operators.shape import cast_columns, long_numbers
 from rarefold.plans.credit import cleaning, models
 from rarefold.runtime.scratch import scratch_folder
 from rarefold.sources.tables import read_table
@@ -30,6 +30,7 @@ OUTLIER_CUTOFFS = {
 }
 # The points at which the two long tails are examined.
 TAIL_CUTOFFS = {"debt_ratio": (1, 100, 1000), "utilization": (1, 2, 5, 13, 100, 1000)}
+# The edges of the utilization bands; the last stands for no limit.
 UTILIZATION_EDGES = (0, 1, 2, 5, 13, 1_000_000_000)
 # Where the debt histograms gather their tails: as an amount, and as a ratio.
 DEBT_AMOUNT_PLOT_CAP = 10_000
@@ -72,8 +73,9 @@ def borrower_tail_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def utilization_band_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default rate in each band of credit utilization, beside that of all borrowers."""
-    edges = [F.lit(edge).cast("long") for edge in UTILIZATION_EDGES]
-    bands = outliers.band_rates(_borrowers(spark, data_dir), "utilization", edges, LABEL)
+    borrowers = _borrowers(spark, data_dir)
+    bands = outliers.band_rates(borrowers, "utilization", UTILIZATION_EDGES, LABEL)
+    bands = cast_columns(bands, "long", ["band_low", "band_high"])
     return bands.withColumnRenamed("rate", "default_rate")
 
 

@@ -15,6 +15,7 @@ from rarefold.sources.outputs import write_csv, write_parquet, write_report
 
 # The outcomes in which the first stage was not recovered.
 FAILED_OUTCOMES = ("None None", "None ASDS", "False ASDS", "False RTLS", "False Ocean")
+# The twelve features of the landing models: numbers and flags, then categories.
 NUMERIC_FEATURES = (
     "flight_number",
     "payload_mass",

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rarefold.functions.text import strip
 from rarefold.operators import html_tables
-from rarefold.operators.shape import flatten
 from rarefold.plans.launches import scraping, service
 from rarefold.plans.launches.service import LookupTables
 from rarefold.runtime.scratch import scratch_folder
@@ -19,8 +18,7 @@ from rarefold.sources.tables import read_table
 
 def launch_json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every launch object of the sound responses as one flat, typed row."""
-    launches = service.launch_objects(_responses(spark, data_dir))
-    return flatten(launches.drop("fetched_at", "status_code"), "_")
+    return service.flatten_launches(_responses(spark, data_dir), scratch_folder(spark, "flatten"))
 
 
 def launch_rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,12 @@ from rarefold.sources.outputs import write_csv
 from rarefold.sources.pages import parse_pages
 from rarefold.sources.responses import was_served
 
+# The class attribute that marks a table of launches.
 LAUNCH_TABLE_CLASS = "wikitable plainrowheaders collapsible"
 # A notice and a summary table come before the first launch table of a page.
 FIRST_LAUNCH_TABLE_NO = 3
 
+# Each field of a launch record: its data cell, counted from 1, and how that cell is read.
 LAUNCH_ROW: RecordLayout = {
     "launch_date": (1, cells.date_text),
     "launch_time": (1, cells.time_text),

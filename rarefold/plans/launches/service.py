@@ -17,13 +17,14 @@ from rarefold.operators.joins import Lookup, denormalize
 from rarefold.operators.profile import overview
 from rarefold.operators.ranking import renumber
 from rarefold.operators.rows import best_row
-from rarefold.operators.shape import stack, unwrap_singletons
+from rarefold.operators.shape import flatten, stack, unwrap_singletons
 from rarefold.runtime.reporting import report
 from rarefold.runtime.scratch import materialize, release
 from rarefold.sources.outputs import write_csv, write_parquet
 from rarefold.sources.responses import parse_responses, rejected_responses, response_elements
 from rarefold.sources.tables import read_table
 
+# The keys of the service's launch objects that are read, with their types.
 LAUNCH_FIELDS = {
     "flight_number": "BIGINT",
     "name": "STRING",
@@ -42,6 +43,7 @@ ID_FIELDS = ("rocket", "launchpad", "payloads", "cores")
 
 # Of several copies of a launch, the one that is greatest in these columns is the newest.
 RECENCY = ("fetched_at", "response_id", "element_no")
+# The study covers the launches up to this day.
 LAST_STUDY_DAY = datetime.date(2020, 11, 13)
 # The small early rocket was never meant to land.
 EXCLUDED_ROCKET = "Tavrin 1"
@@ -78,6 +80,13 @@ def newest_copies(launches: DataFrame) -> DataFrame:
     return best_row(numbered, RECENCY, ["flight_number"])
 
 
+def flatten_launches(responses: DataFrame, out_dir: str) -> DataFrame:
+    """Every launch object as a flat row; unusable responses are listed in `rejected_responses`."""
+    checked = parse_launch_responses(responses, ["flight_number"])
+    write_parquet(rejected_responses(checked), out_dir, "rejected_responses")
+    return flatten(launch_objects(responses).drop("fetched_at", "status_code"), "_")
+
+
 def collect_launches(responses: DataFrame, lookups: LookupTables, out_dir: str) -> DataFrame:
     """Build the flat launch table, store it as the CSV `launches`, and return it.
 

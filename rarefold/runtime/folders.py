@@ -1,4 +1,4 @@
-"""Folder look-ups through Hadoop's file system API, so that any storage scheme works."""
+"""Folders through Hadoop's file system API, so that any storage scheme works."""
 
 from __future__ import annotations
 
@@ -28,6 +28,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def make(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents."""
+    file_system, hadoop_path = resolve(spark, folder)
+    file_system.mkdirs(hadoop_path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, hadoop_path = resolve(spark, path)

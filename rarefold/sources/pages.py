@@ -14,6 +14,7 @@ from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -74,7 +75,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
                 yield pa.record_batch(few.drop_columns("html").columns + added, names=schema.names)
 
     ship_package(pages.sparkSession)
-    return pages.mapInArrow(parse, schema)
+    return pages.withColumn("html", F.make_valid_utf8("html")).mapInArrow(parse, schema)
 
 
 @dataclass(slots=True)
@@ -89,10 +90,18 @@ class _Element:
     footnote: _Element | None = None
 
 
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses a character number of thousands of digits.
+        return text
+
+
 def _class_of(attributes: str) -> str | None:
     for name, *value in _ATTRIBUTE.findall(attributes):
         if name.lower() == "class":
-            return unescape("".join(value))
+            return _decoded("".join(value))
     return None
 
 
@@ -108,7 +117,7 @@ class _PageReader:
     def read(self, html: str) -> dict:
         text_start = 0
         for markup in _MARKUP.finditer(html):
-            if run := unescape(html[text_start : markup.start()]):
+            if run := _decoded(html[text_start : markup.start()]):
                 self._runs.append(run)
             text_start, tag = markup.end(), (markup["tag"] or "").lower()
             if tag in _FOLLOWED and markup["closing"]:

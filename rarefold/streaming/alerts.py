@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rarefold.operators.joins import balanced_join
-from rarefold.plans.fraud.deliveries import store_new_payments, week_of
+from rarefold.plans.fraud.deliveries import store_new_payments
 from rarefold.runtime import folders
-from rarefold.sources.incremental import (
-    append_new_minima,
-    earlier_batches,
-    read_or_empty,
-    upsert,
-    write_batch,
-)
+from rarefold.sources.incremental import read_or_empty, read_partitions, upsert, write_batch
 from rarefold.streaming.batches import start_batches
 
 ALERTS_SCHEMA = """
@@ -34,15 +28,16 @@ def keep_mule_alerts(payments: DataFrame, out_dir: str, every: str | None = None
     )
 
     def raise_alerts(rows: DataFrame, batch: int) -> None:
-        new = store_new_payments(rows, seen, batch)
-        receipts = new.where(F.col("is_fraud") == 1).select(
-            F.col("name_dest").alias("mule_account"), F.col("step").alias("first_fraud_step")
-        )
-        exposed = append_new_minima(receipts, mules, batch, "mule_account", "first_fraud_step")
-        raised = _sent_by(new, exposed.unionByName(earlier_batches(exposed, mules, batch)))
-        (since,) = exposed.agg(F.min("first_fraud_step")).first()
+        spark, new = rows.sparkSession, store_new_payments(rows, seen, batch)
+        receipts = _first_receipts(_fraud_receipts(new))
+        upsert(receipts, mules, batch, "week", _first_receipts)
+        known = read_or_empty(spark, mules, receipts.schema)
+        raised = _sent_by(new, known)
+
+        exposed = _without_earlier(receipts, known)
+        since = exposed.agg(F.min("week")).first()[0] if batch > 0 else None
         if since is not None:
-            stored = earlier_batches(new, seen, batch).where(F.col("week") >= week_of(F.lit(since)))
+            stored = read_partitions(spark, seen, new.schema, "week", lambda week: week >= since)
             raised = raised.unionByName(_sent_by(stored, exposed))
         changed = write_batch(_one_alert_each(raised), changes, batch)
         upsert(changed, alerts, batch, "week", _one_alert_each)
@@ -56,10 +51,34 @@ def read_mule_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_or_empty(spark, folders.child(out_dir, "alerts"), ALERTS_SCHEMA)
 
 
+def _fraud_receipts(payments: DataFrame) -> DataFrame:
+    frauds = payments.where((F.col("is_fraud") == 1) & F.col("name_dest").isNotNull())
+    return frauds.select(
+        "week", F.col("name_dest").alias("mule_account"), F.col("step").alias("first_fraud_step")
+    )
+
+
+def _first_receipts(receipts: DataFrame) -> DataFrame:
+    """An account keeps one row per week, so that a batch rewrites only its own weeks."""
+    per_week = receipts.groupBy("week", "mule_account")
+    return per_week.agg(F.min("first_fraud_step").alias("first_fraud_step"))
+
+
+def _without_earlier(receipts: DataFrame, known: DataFrame) -> DataFrame:
+    earlier = known.select(
+        F.col("mule_account").alias("same_account"), F.col("first_fraud_step").alias("known_step")
+    )
+    outdone = [
+        F.col("same_account") == F.col("mule_account"),
+        F.col("known_step") < F.col("first_fraud_step"),
+    ]
+    return receipts.join(earlier, outdone, "left_anti")
+
+
 def _sent_by(payments: DataFrame, mules: DataFrame) -> DataFrame:
     sender = F.col("name_orig").alias("mule_account")
     sends = payments.select("txn_id", sender, "step", "amount", "week")
-    matched = balanced_join(sends, mules, "mule_account")
+    matched = balanced_join(sends, mules.drop("week"), "mule_account")
     return matched.where(F.col("step") >= F.col("first_fraud_step"))
 
 

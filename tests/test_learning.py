@@ -4,6 +4,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from rarefold.learning.features import FeatureSpace
 from rarefold.learning.isolation import IsolationForest
 from rarefold.learning.kernels import LandmarkMap, similarity
 from rarefold.learning.linear import LogisticGrid, SupportVectorGrid
-from rarefold.learning.pipelines import with_score
+from rarefold.learning.pipelines import fit_model, with_score
 from rarefold.learning.trees import TreeGrid
 from rarefold.learning.voting import NeighbourGrid
 from tests.support import frame
@@ -95,6 +96,18 @@ def test_landmark_features_reproduce_the_kernel(kernel):
     np.testing.assert_allclose(mapped @ mapped.T, similarity(kernel, 0.5, x, x), atol=1e-6)
 
 
+def test_the_linear_kernel_agrees_with_mllib(spark):
+    random = np.random.default_rng(10)
+    x = standardised(random.normal(size=(500, 3)))
+    y = x @ [1, -2, 0] + random.normal(size=500) > 1
+    with prepared(spark, x, y) as examples:
+        winner = SupportVectorGrid(kernels=["linear"], costs=[0.05]).search(examples)
+    vectors = examples.rows.withColumn("features", array_to_vector("vector"))
+    hinge = LinearSVC(regParam=1 / (0.05 * len(x)), standardization=False, maxIter=20)
+    expected = fit_model(hinge, vectors).transform(vectors).toPandas().sort_values("id").prediction
+    assert (predictions(winner, examples) == expected).mean() > 0.985
+
+
 def test_only_a_curved_kernel_separates_a_disc_from_its_surroundings(spark):
     x = np.random.default_rng(3).normal(size=(400, 2))
     y = (x**2).sum(axis=1) < 1.4

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from rarefold.operators import html_tables
 from rarefold.plans.launches import queries, scraping
@@ -50,9 +51,10 @@ def test_unclosed_cells_and_nested_tables(spark):
 
 
 def test_malformed_pages_do_not_stop_the_job(spark):
-    broken = [None, "", "</td></table><td>stray", "<![bogus[ <table", "<table><tr><td>cut <a hre"]
-    parsed = parse_pages(pages(spark, *broken)).collect()
-    assert [len(page.tables) for page in parsed] == [0, 0, 0, 0, 1]
+    broken = [None, "", "</td></table><td>x", "<![bogus[ <table", "&#" + "9" * 5000, "<table><a h"]
+    not_utf8 = F.concat("html", F.unhex(F.lit("FF")).cast("string"))
+    parsed = parse_pages(pages(spark, *broken).withColumn("html", not_utf8)).collect()
+    assert [len(page.tables) for page in parsed] == [0, 0, 0, 0, 0, 1]
 
 
 def test_header_names_drop_the_first_link_and_footnote(spark):

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from rarefold.plans.fraud import deliveries
@@ -81,6 +82,10 @@ def test_streamed_scores_equal_the_fresh_models_batch_scores(spark, rough_dir, t
     assert len(held_out) == -(-3 * len(labelled) // 10)
     assert roc_auc(held_out.is_fraud, held_out.score) > 0.85
 
+    ReviewModel(PipelineModel(model.pipeline.stages[:1]), model.training_ids).save(model_dir)
+    with pytest.raises(ValueError, match="another model"):
+        start(stream_table(spark, rough_dir, "wallet_txns"), out_dir)
+
 
 def test_a_result_table_can_be_read_before_anything_arrived(spark, tmp_path):
     assert alerts.read_mule_alerts(spark, str(tmp_path)).collect() == []
