@@ -13,7 +13,7 @@ from rarefold.learning.boosting import BoostedModel, BoostedTrees
 from rarefold.learning.examples import Examples
 from rarefold.learning.features import FeatureSpace
 from rarefold.learning.isolation import IsolationForest
-from rarefold.learning.kernels import LandmarkMap, similarity
+from rarefold.learning.kernels import Kernel, bases
 from rarefold.learning.linear import LogisticGrid, SupportVectorGrid
 from rarefold.learning.pipelines import fit_model, with_score
 from rarefold.learning.trees import TreeGrid
@@ -89,11 +89,14 @@ def test_logistic_search_equals_newtons_method(spark):
     assert (predictions(winner, examples) == newton(best)(x, y, x)).all()
 
 
-@pytest.mark.parametrize("kernel", ["linear", "rbf", "poly"])
-def test_landmark_features_reproduce_the_kernel(kernel):
+@pytest.mark.parametrize("name", ["linear", "rbf", "poly"])
+def test_landmark_features_reproduce_the_kernel(name):
     x = np.random.default_rng(2).normal(size=(30, 3))
-    mapped = LandmarkMap.fit(kernel, 0.5, x)(x)
-    np.testing.assert_allclose(mapped @ mapped.T, similarity(kernel, 0.5, x, x), atol=1e-6)
+    squared_distances = ((x[:, None] - x) ** 2).sum(axis=2)
+    exact = {"linear": x @ x.T, "rbf": np.exp(-squared_distances / 2), "poly": (x @ x.T / 2) ** 3}
+    kernel = Kernel(name, gamma=0.5)
+    features = next(bases([kernel], x, x)) @ kernel.whitening(x)
+    np.testing.assert_allclose(features @ features.T, exact[name], atol=1e-6)
 
 
 def test_the_linear_kernel_agrees_with_mllib(spark):
