@@ -45,7 +45,7 @@ def query(spark: SparkSession, name: str, data_dir: str, out_dir: str | None = N
     """Run a named query on a data folder, and store its result if a folder is given."""
     known = library_queries()
     if name not in known:
-        raise SystemExit(f"Unknown query '{name}'. Choose from: {', '.join(sorted(known))}")
+        raise SystemExit(f"Unknown query '{name}'; the command 'queries' lists them")
     result = known[name](spark, data_dir)
     return write_parquet(result, out_dir, name) if out_dir else result
 
@@ -59,9 +59,11 @@ def load_payments(
 
 
 @command
-def ledger_study(spark: SparkSession, txns: str, out_dir: str) -> DataFrame:
-    """Store the nine ledger analyses and the fraud features."""
-    return ledger.run_ledger_study(read_input(spark, txns, "wallet_txns"), out_dir)
+def ledger_study(
+    spark: SparkSession, txns: str, out_dir: str, view: str = features.FEATURE_VIEW
+) -> DataFrame:
+    """Store the nine ledger analyses and publish the fraud features as a view."""
+    return ledger.run_ledger_study(read_input(spark, txns, "wallet_txns"), out_dir, view)
 
 
 @command
@@ -260,6 +262,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands, derived from their signatures."""
     parser = argparse.ArgumentParser(prog="rarefold", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    commands.add_parser("queries", help="List the named queries and what each answers.")
     for name, job in COMMANDS.items():
         own = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         hints = get_type_hints(job)
@@ -276,6 +279,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the start of its result, if it has one."""
     arguments = vars(build_parser().parse_args(argv))
+    if arguments["command"] == "queries":
+        for name, function in library_queries().items():
+            print(f"{name}: {function.__doc__.splitlines()[0]}")
+        return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rarefold").setLevel(logging.INFO)
     result = COMMANDS[arguments.pop("command")](build_session(), **arguments)

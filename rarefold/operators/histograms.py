@@ -8,45 +8,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarefold.functions.columns import columns
-from rarefold.functions.numbers import as_double, ratio
+from rarefold.functions.numbers import ratio
 from rarefold.operators.joins import join_groups
+from rarefold.operators.shape import long_numbers
 from rarefold.runtime.sizing import settle
 
 
-def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str]) -> DataFrame:
-    """One histogram per group, each over the group's own range of values.
+def histogram(df: DataFrame, cols: Sequence[str], bins: int, by: Sequence[str] = ()) -> DataFrame:
+    """One histogram per `column_name` and group, each over its own range of values.
 
     Every bin has a row, empty ones too: `bin_no`, `bin_low`, `bin_high`, the count `n`, its
-    `fraction` of the group and the `density`. The last bin includes the maximum, a constant
-    group is widened by 0.5 each way, and nulls are skipped. To count many columns at once, put
-    them in long form and group by the column name.
+    `fraction` of the histogram and the `density`. The last bin includes the maximum, a range of
+    one value is widened by 0.5 each way, and nulls are skipped.
     """
-    values = df.select(*columns(by), as_double(value).alias("_value")).dropna(subset="_value")
-    margin = F.when(F.min("_value") == F.max("_value"), 0.5).otherwise(0.0)
+    values, keys = long_numbers(df, cols, by), ["column_name", *by]
+    margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     ranges = settle(
-        values.groupBy(*columns(by)).agg(
-            (F.min("_value") - margin).alias("_low"),
-            (F.max("_value") + margin).alias("_high"),
+        values.groupBy(*columns(keys)).agg(
+            (F.min("value") - margin).alias("_low"),
+            (F.max("value") + margin).alias("_high"),
             F.count("*").alias("_total"),
         )
     )
     low, span, bin_no = F.col("_low"), F.col("_high") - F.col("_low"), F.col("bin_no")
-    own_bin = F.least(F.floor(ratio((F.col("_value") - low) * bins, span)), F.lit(bins - 1))
+    own_bin = F.least(F.floor(ratio((F.col("value") - low) * bins, span)), F.lit(bins - 1))
     counts = (
-        join_groups(values, ranges, by)
-        .groupBy(*columns(by), own_bin.cast("int").alias("bin_no"))
+        join_groups(values, ranges, keys)
+        .groupBy(*columns(keys), own_bin.cast("int").alias("bin_no"))
         .agg(F.count("*").alias("n"))
     )
     all_bins = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     filled = (
         all_bins.withColumn("n", F.lit(0))
         .unionByName(counts, allowMissingColumns=True)
-        .groupBy(*columns(by), "bin_no")
+        .groupBy(*columns(keys), "bin_no")
         .agg(*(F.max(name).alias(name) for name in ("_low", "_high", "_total", "n")))
     )
     fraction = ratio("n", "_total")
     return filled.select(
-        *columns(by),
+        *columns(keys),
         bin_no,
         (low + bin_no * span / bins).alias("bin_low"),
         (low + (bin_no + 1) * span / bins).alias("bin_high"),

@@ -12,7 +12,7 @@ from rarefold.functions.columns import column, columns, record
 from rarefold.functions.numbers import as_double, ratio
 from rarefold.operators.joins import join_groups
 from rarefold.operators.quantiles import quantiles
-from rarefold.operators.shape import aggregate_rows
+from rarefold.operators.shape import aggregate_rows, long_numbers
 from rarefold.runtime.sizing import settle
 
 WHISKER_REACH = 1.5
@@ -41,40 +41,35 @@ def overview(df: DataFrame) -> DataFrame:
     )
 
 
-def describe(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Per group with values: `n`, `mean`, sample `std`, extremes and exact quartiles.
-
-    To describe many columns at once, put them in long form and group by the column name.
-    """
-    number = as_double(value)
-    moments = df.groupBy(*columns(by)).agg(
-        F.avg(number).alias("mean"),
-        F.stddev_samp(number).alias("std"),
-        F.min(number).alias("minimum"),
-        F.max(number).alias("maximum"),
-    )
-    quartiles = quantiles(
-        df.withColumn(value, number), value, {"p25": 0.25, "p50": 0.5, "p75": 0.75}, by
+def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per `column_name` and group with values: `n`, `mean`, sample `std`, extremes, quartiles."""
+    values, keys = long_numbers(df, cols, by), ["column_name", *by]
+    moments = values.groupBy(*columns(keys)).agg(
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("minimum"),
+        F.max("value").alias("maximum"),
     )
-    return join_groups(quartiles, moments, by).select(
-        *columns(by), "n", "mean", "std", "minimum", "p25", "p50", "p75", "maximum"
+    quartiles = quantiles(values, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, keys)
+    return join_groups(quartiles, moments, keys).select(
+        *columns(keys), "n", "mean", "std", "minimum", "p25", "p50", "p75", "maximum"
     )
 
 
-def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Per group: exact quartiles, and whiskers at the last values within 1.5 box lengths."""
-    numbers = df.select(*columns(by), as_double(value).alias("value"))
-    boxes = quantiles(numbers, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by)
-    number, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
+def box_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per `column_name` and group: exact quartiles, and whiskers within 1.5 box lengths."""
+    values, keys = long_numbers(df, cols, by), ["column_name", *by]
+    boxes = quantiles(values, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, keys)
+    value, q1, q3 = columns(["value", "q1", "q3"])
     reach = WHISKER_REACH * (q3 - q1)
     return (
-        join_groups(numbers, settle(boxes), by)
+        join_groups(values, settle(boxes), keys)
         .groupBy(*columns(boxes.columns))
         .agg(
-            F.least(F.min(F.when(number >= q1 - reach, number)), q1).alias("whisker_low"),
-            F.greatest(F.max(F.when(number <= q3 + reach, number)), q3).alias("whisker_high"),
+            F.least(F.min(F.when(value >= q1 - reach, value)), q1).alias("whisker_low"),
+            F.greatest(F.max(F.when(value <= q3 + reach, value)), q3).alias("whisker_high"),
         )
-        .select(*columns(by), "n", "whisker_low", "q1", "median", "q3", "whisker_high")
+        .select(*columns(keys), "n", "whisker_low", "q1", "median", "q3", "whisker_high")
     )
 
 

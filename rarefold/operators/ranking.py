@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rarefold.functions.columns import column, columns
+from rarefold.functions.columns import column, columns, quoted
 from rarefold.operators.joins import join_groups
 from rarefold.operators.ranges import with_range_no
 from rarefold.runtime.sizing import settle
@@ -91,11 +91,10 @@ def totals_at_ranks(
 
 def renumber(df: DataFrame, order_by: Sequence[str], into: str) -> DataFrame:
     """Number the rows from 1 without gaps, in the column `into`."""
-    kept = dict.fromkeys([*df.columns, into])
-    packed = df.select(F.struct(*columns(order_by)).alias("order"), F.struct("*").alias("row"))
-    return running_totals(packed, ["order"]).select(
-        *((F.col("rank") if name == into else F.col("row")[name]).alias(name) for name in kept)
-    )
+    keys = [f"_key_{place}" for place in range(len(order_by))]
+    packed = df.select(*columns(order_by), F.struct("*")).toDF(*keys, "_row")
+    numbered = F.col("_row").withField(quoted(into), F.col("rank"))
+    return running_totals(packed, keys).select(numbered.alias("_row")).select("_row.*")
 
 
 def _in_ranges(df: DataFrame, order_by: Sequence[str], range_no: Column | None) -> DataFrame:

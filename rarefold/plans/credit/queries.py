@@ -12,7 +12,7 @@ from rarefold.operators.frequencies import crosstab, value_counts
 from rarefold.operators.histograms import histogram
 from rarefold.operators.profile import box_stats
 from rarefold.operators.rates import class_means
-from rarefold.operators.shape import cast_columns, long_numbers
+from rarefold.operators.shape import cast_columns
 from rarefold.plans.credit import cleaning, models
 from rarefold.runtime.scratch import scratch_folder
 from rarefold.sources.tables import read_table
@@ -51,8 +51,7 @@ def borrower_class_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borrower_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of a box plot of each outlier-prone variable, for defaulters and others."""
-    values = long_numbers(_borrowers(spark, data_dir), list(OUTLIER_CUTOFFS), [LABEL])
-    return box_stats(values, "value", ["column_name", LABEL])
+    return box_stats(_borrowers(spark, data_dir), list(OUTLIER_CUTOFFS), [LABEL])
 
 
 def borrower_anomaly_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +100,8 @@ def debt_ratio_histograms(spark: SparkSession, data_dir: str, bins: int = 60) ->
     """The debt column with and without income, which shows that it holds two variables."""
     marked = _borrowers(spark, data_dir).withColumn("no_income", cleaning.has_no_income())
     cap = F.when(F.col("no_income"), DEBT_AMOUNT_PLOT_CAP).otherwise(DEBT_RATIO_PLOT_CAP)
-    counted = histogram(clip(marked, "debt_ratio", cap), "debt_ratio", bins, ["no_income"])
-    return counted.drop("fraction", "density")
+    counted = histogram(clip(marked, "debt_ratio", cap), ["debt_ratio"], bins, ["no_income"])
+    return counted.drop("column_name", "fraction", "density")
 
 
 def credit_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from rarefold.operators import ledger, rates
 from rarefold.operators.shape import stack
 from rarefold.plans.fraud.features import fraud_bearing, publish_features
 from rarefold.runtime.session import run_together
-from rarefold.sources.catalog import Load, load_table
+from rarefold.sources.catalog import Load, load_table, publish_stored_view
 from rarefold.sources.csv_files import scan_csv
 from rarefold.sources.outputs import write_parquet
 from rarefold.sources.tables import SCHEMAS
@@ -156,10 +156,11 @@ STUDY: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def run_ledger_study(txns: DataFrame, out_dir: str) -> DataFrame:
+def run_ledger_study(txns: DataFrame, out_dir: str, lasting_view: str | None = None) -> DataFrame:
     """Store every result of the study under its name, and recreate the feature view.
 
     Each result replaces its predecessor whole, so a stopped run is finished by running it again.
+    The view belongs to the session; `lasting_view` names another that stays in the catalog.
     Returns the `row_count` that a reader gets for each `result_name`.
     """
 
@@ -167,4 +168,6 @@ def run_ledger_study(txns: DataFrame, out_dir: str) -> DataFrame:
         return write_parquet(STUDY[name](txns), out_dir, name).agg(F.count("*").alias("row_count"))
 
     counts = run_together(txns.sparkSession, {name: partial(store, name) for name in STUDY})
+    if lasting_view:
+        publish_stored_view(txns.sparkSession, out_dir, "fraud_feature_view", lasting_view)
     return stack(counts, "result_name")

@@ -13,7 +13,7 @@ from rarefold.functions.numbers import distinct_estimate
 from rarefold.operators import profile
 from rarefold.operators.histograms import histogram
 from rarefold.operators.quantiles import approximate_quantiles
-from rarefold.operators.shape import long_form, long_numbers, numeric_columns, stack
+from rarefold.operators.shape import long_form, numeric_columns, stack
 from rarefold.operators.splits import sample_exactly
 from rarefold.runtime.session import run_together
 from rarefold.runtime.sizing import spread
@@ -44,11 +44,10 @@ def numeric_summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     def summarize(table: DataFrame, measures: list[str], label: str) -> DataFrame:
         segments = F.array_compact(F.array(F.lit("all"), F.col(label).cast("string")))
         segmented = table.withColumn("segment", F.explode(segments))
-        values = long_numbers(segmented, measures, ["segment"])
-        keys = ["column_name", "segment"]
+        figures = profile.describe(segmented, measures, ["segment"])
         every_key = [record(column_name=m, segment=s) for m in measures for s in ("all", "0", "1")]
         layout = spark.range(1, numPartitions=1).select(F.inline(F.array(*every_key)))
-        return layout.join(profile.describe(values, "value", keys), keys, "left").fillna(0, "n")
+        return layout.join(figures, ["column_name", "segment"], "left").fillna(0, "n")
 
     return _per_labelled_table(spark, data_dir, summarize)
 
@@ -64,16 +63,15 @@ def column_histograms(spark: SparkSession, data_dir: str, bins: int = 500) -> Da
     """A fine histogram of every measure, which shows long tails and clusters of codes."""
 
     def count(table: DataFrame, measures: list[str], _: str) -> DataFrame:
-        counted = histogram(long_numbers(table, measures), "value", bins, ["column_name"])
-        return counted.drop("fraction", "density")
+        return histogram(table, measures, bins).drop("fraction", "density")
 
     return _per_labelled_table(spark, data_dir, count)
 
 
 def txn_class_histograms(spark: SparkSession, data_dir: str, bins: int = 200) -> DataFrame:
     """Frauds and legitimate payments over time and amount, each class on its own scale."""
-    values = long_numbers(_labelled_payments(spark, data_dir), ["step", "amount"], ["is_fraud"])
-    return histogram(values, "value", bins, ["column_name", "is_fraud"]).drop("bin_high")
+    payments = _labelled_payments(spark, data_dir)
+    return histogram(payments, ["step", "amount"], bins, ["is_fraud"]).drop("bin_high")
 
 
 def txn_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:

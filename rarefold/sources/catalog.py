@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rarefold.functions.columns import column
+from rarefold.functions.columns import column, quoted
 from rarefold.runtime import folders
 from rarefold.runtime.reporting import log, report
 from rarefold.sources.outputs import replacing
@@ -30,6 +30,13 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def publish_stored_view(spark: SparkSession, out_dir: str, result: str, name: str) -> None:
+    """Create or replace a lasting view over a stored Parquet result, for other sessions to read."""
+    path = folders.qualified(spark, folders.child(out_dir, result))
+    view = ".".join(map(quoted, name.split(".")))
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(path)}")
+
+
 def replace_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
     """Drop the table if it exists, create it again from `df`, and return it.
 

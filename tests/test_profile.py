@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from rarefold.functions.numbers import distinct_estimate
 from rarefold.operators import frequencies, outliers, profile, rates
 from rarefold.operators.histograms import histogram
-from rarefold.operators.shape import long_numbers
 from rarefold.plans.landing.queries import landing_yearly_trend
 from rarefold.plans.profiles import queries
 from tests.support import frame, tuples
@@ -46,13 +45,13 @@ def test_correlation_equals_pandas(awkward):
 
 def test_describe_equals_pandas(awkward):
     expected = awkward.toPandas().astype(float).describe()
-    found = profile.describe(long_numbers(awkward, awkward.columns), "value", ["column_name"])
+    found = profile.describe(awkward, awkward.columns)
     figures = {name: rest for name, *rest in found.collect()}
     assert figures == {n: pytest.approx(list(expected[n])) for n in ("Mass (kg)", "No.", "flat")}
 
 
 def test_histogram_equals_numpy(awkward):
-    found = histogram(long_numbers(awkward, awkward.columns), "value", 4, ["column_name"])
+    found = histogram(awkward, awkward.columns, 4)
     by_column = dict(list(found.toPandas().sort_values("bin_no").groupby("column_name")))
     assert "empty" not in by_column
     for name, bins in by_column.items():

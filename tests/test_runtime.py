@@ -41,6 +41,11 @@ def test_a_well_split_input_is_not_shuffled_to_spread_it(spark):
     assert sizing.spread(many_splits) is many_splits
 
 
+def test_queries_are_listed_with_their_purpose(capsys):
+    cli.main(["queries"])
+    assert "fraud_rings: Accounts grouped" in capsys.readouterr().out
+
+
 def test_a_query_runs_by_name_and_stores_its_result(spark, tiny_dir, tmp_path, capsys):
     cli.main(["query", "fraud_rate_by_hour", tiny_dir, "--out-dir", str(tmp_path)])
     assert "fraud_pct" in capsys.readouterr().out
