@@ -135,4 +135,5 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tuned(spark: SparkSession, data_dir: str, family: str, *params: str) -> DataFrame:
     tuned = models.tune_and_predict(_labelled(spark, data_dir), models.GRIDS[family])
-    return tuned.select("flight_number", "landed", "is_test", "predicted", *params, "cv_accuracy")
+    chosen = (f"params.{name}" for name in params)
+    return tuned.select("flight_number", "landed", "is_test", "predicted", *chosen, "cv_accuracy")

@@ -44,6 +44,8 @@ SCHEMAS = {
 }
 # The tables whose text may hold line breaks.
 FREE_TEXT_TABLES = ("launch_responses", "launch_pages", "mission_log")
+# A stream works a larger backlog off in several batches, so that a stop repeats only one.
+MAX_BATCH_BYTES = 2**40
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,12 +68,8 @@ def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(source)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder as a stream, which picks up files as they are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # A plain path would have to be a folder; a pattern matches a single file as well.
     return reader.parquet(folders.child(data_dir, f"{{{name}.parquet}}"))

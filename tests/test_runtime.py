@@ -8,6 +8,8 @@ import pytest
 
 from rarefold import cli
 from rarefold.runtime import scratch, sizing
+from rarefold.sources.outputs import write_csv
+from rarefold.sources.tables import read_table
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_released(spark):
@@ -52,6 +54,15 @@ def test_a_query_runs_by_name_and_stores_its_result(spark, tiny_dir, tmp_path, c
     assert spark.read.parquet(str(tmp_path / "fraud_rate_by_hour")).count() > 0
 
 
+def test_commands_hand_tables_on_to_each_other(spark, tiny_dir, tmp_path, capsys):
+    txns = read_table(spark, tiny_dir, "wallet_txns")
+    write_csv(txns, str(tmp_path), "log")
+    cli.main(["load-payments", str(tmp_path / "log"), "loaded_log"])
+    cli.main(["merge-delivery", "loaded_log", str(tmp_path / "state")])
+    assert "fraud_amount" in capsys.readouterr().out
+    assert spark.read.parquet(str(tmp_path / "state" / "seen")).count() == txns.distinct().count()
+
+
 @pytest.mark.usefixtures("spark")
 def test_options_reach_their_job(tiny_dir, capsys):
     missions = f"{tiny_dir}/mission_log.parquet"
