@@ -133,9 +133,10 @@ class _PageReader:
             tables, css_class = self._page["tables"], _class_of(attributes)
             element.facts = {"table_no": len(tables) + 1, "table_class": css_class, "rows": []}
             tables.append(element.facts)
-        elif tag in ("a", "sup"):
-            if tag == "a":
-                self._close(("a",))
+        elif tag == "a":
+            self._close(("a",))
+            self._offer_to_cells(element)
+        elif tag == "sup":
             self._offer_to_cells(element)
         elif tag != "title" and not self._place_in_table(element):
             return

@@ -74,6 +74,12 @@ def test_many_queries_vote_among_few_training_rows(spark):
     assert tuples(voted.select("id", "predicted")) == list(enumerate(1 * (places > 0.5)))
 
 
+def test_one_query_leaves_most_blocks_without_work(spark):
+    train = as_points(spark, np.linspace(-3, 3, 601)[:, None])
+    found = NeighbourSearch(3, block_rows=50).around(as_points(spark, [[0.001]]), train)
+    assert tuples(found.select("neighbours.id")) == [([300, 301, 299],)]
+
+
 def test_flight_neighbours_are_nearly_all_true_ones(spark, rough_dir):
     flights = pd.read_parquet(Path(rough_dir, "flight_records.parquet"))
     numbers = flights[list(NUMERIC_FEATURES)].astype(float)
