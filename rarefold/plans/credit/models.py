@@ -15,10 +15,10 @@ from rarefold.operators.splits import holdout
 from rarefold.operators.thresholds import apply_threshold
 from rarefold.plans.credit.cleaning import BorrowerCleaner, clean_borrowers
 from rarefold.plans.scores import decisions
-from rarefold.plans.scores.evaluation import evaluate_models
+from rarefold.plans.scores.evaluation import evaluate_models, store_models_and_scores
 from rarefold.runtime import folders
 from rarefold.runtime.reporting import report
-from rarefold.sources.outputs import write_model, write_parquet
+from rarefold.sources.outputs import write_model
 
 TEST_FRACTION = 0.3
 SEED = 42
@@ -53,10 +53,8 @@ def run_default_study(borrowers: DataFrame, out_dir: str) -> DataFrame:
     """
     split = split_borrowers(borrowers)
     models = train_models(split)
-    for name, model in models.items():
-        write_model(model, out_dir, f"{name}_model")
     test_scores = score_cases(split.where("is_test"), models, "borrower_id", "defaulted")
-    scored = write_parquet(test_scores, out_dir, "test_scores")
+    scored = store_models_and_scores(models, test_scores, out_dir)
     return evaluate_models(scored, decisions.FINE_GRID, out_dir)
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +13,25 @@ from rarefold.operators import gains, thresholds
 from rarefold.plans.scores.decisions import gains_with_baseline
 from rarefold.runtime.reporting import report
 from rarefold.runtime.session import run_together
-from rarefold.sources.outputs import write_report
+from rarefold.sources.outputs import write_model, write_parquet, write_report
 
 REVIEW_BUDGET = 0.1
 
 _PER_MODEL = ("model_name",)
 
 
+def store_models_and_scores(
+    models: Mapping[str, PipelineModel], test_scores: DataFrame, out_dir: str
+) -> DataFrame:
+    """Store each model as `<name>_model`, and their `test_scores`, which are returned."""
+    writes = {
+        f"{name}_model": partial(write_model, model, out_dir, f"{name}_model")
+        for name, model in models.items()
+    }
+    writes["test_scores"] = partial(write_parquet, test_scores, out_dir, "test_scores")
+    return run_together(test_scores.sparkSession, writes)["test_scores"]
+
+
 def evaluate_models(scored: DataFrame, grid: Sequence[float], out_dir: str) -> DataFrame:
     """Per model: ranking quality, the grid's cut-off with the best F1, and the top tenth's capture.
 

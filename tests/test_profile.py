@@ -68,6 +68,13 @@ def test_an_empty_table_still_has_its_fixed_rows(spark):
     assert [row.n for row in frequencies.crosstab(empty, "a", "b").collect()] == [0] * 4
 
 
+def test_rates_skip_unlabelled_rows_and_can_keep_a_null_group(spark):
+    table = frame(spark, "kind STRING, y INT", [("a", 1), ("a", 0), ("a", None), (None, None)])
+    assert tuples(rates.rate_by(table, ["kind"], "y")) == [("a", 2, 1, 0.5)]
+    with_null_group = rates.rate_by(table, ["kind"], "y", drop_null_keys=False)
+    assert tuples(with_null_group)[0] == (None, 0, 0, None)
+
+
 def test_tied_counts_share_a_rank(spark):
     table = frame(spark, "outcome STRING", [(value,) for value in [*"aaabbccd", None]])
     ranked = frequencies.ranked_counts(table, "outcome")
