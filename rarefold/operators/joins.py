@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarefold.functions.columns import column, columns
@@ -128,12 +129,22 @@ def _salt_count(df: DataFrame) -> int:
 
 def _dealt(df: DataFrame, key: str, hot: Sequence, salt: str) -> DataFrame:
     """Give each row with a hot or null key one of the salts; all other rows get salt 0."""
-    # The partition id parts identical rows; unlike a random number it is the same on a retry.
-    draw = F.hash(F.spark_partition_id(), *columns(df.columns))
+    # A row's place parts identical rows; unlike a random number it is the same on a retry.
+    draw = F.hash(F.spark_partition_id(), _place_in_file(df), *columns(df.columns))
     crowded = column(key).isin(list(hot)) | column(key).isNull()
     return df.withColumn(salt, F.when(crowded, F.pmod(draw, F.lit(_salt_count(df)))).otherwise(0))
 
 
+def _place_in_file(df: DataFrame) -> Column:
+    """Each row's number within its Parquet file; 0 for rows that do not come straight from one."""
+    try:
+        place = df.metadataColumn("_metadata")["row_index"]
+        df.select(place)
+    except AnalysisException:
+        return F.lit(0)
+    return place
+
+
 def _copied(df: DataFrame, key: str, hot: Sequence, salt: str) -> DataFrame:
     """Repeat each row with a hot key under every salt, so that it meets all `_dealt` rows."""
     last_salt = F.when(column(key).isin(list(hot)), _salt_count(df) - 1).otherwise(0)

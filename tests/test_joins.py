@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rarefold.operators import joins
+from rarefold.sources.outputs import write_parquet
 from tests.support import frame, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
@@ -37,6 +38,15 @@ def test_a_hot_key_is_joined_in_many_tasks(spark):
     assert max(row["count"] for row in per_task) < 1000
 
 
+def test_copies_within_one_file_are_joined_in_many_tasks(spark, tmp_path):
+    copies = spark.range(4000, numPartitions=1).select(F.lit("hub").alias("name"))
+    left = write_parquet(copies, str(tmp_path), "copies").select(F.col("name").alias("key"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.balanced_join(left, frame(spark, "key STRING, b INT", [("hub", 1)]), "key")
+        per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert joined.columns == ["key", "b"] and sum(per_task) == 4000 and max(per_task) < 2000
+
+
 def test_many_to_many_join_with_keys_hot_on_either_side_and_on_both(spark):
     left, right = skewed(spark, ["both", "k1"], "a"), skewed(spark, ["both", "k2"], "b")
     fingerprint = (F.count("*"), F.sum(F.hash("key", "a", "b")))
