@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the rows that DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rarefold.plans.definitions import library_queries, sql_definition
@@ -8,9 +10,25 @@ from tests.support import assert_matches_sql
 STATED = {name: query for name, query in library_queries().items() if sql_definition(query)}
 
 
+@pytest.fixture(scope="module")
+def running(spark, rough_dir, request):
+    """The selected queries, started side by side because one alone leaves most cores idle."""
+
+    def run(name):
+        result = STATED[name](spark, rough_dir)
+        result.collect()
+        return result
+
+    tests = (test for test in request.session.items if "running" in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, rough_dir, capsys, name):
-    result = STATED[name](spark, rough_dir)
+def test_query_matches_its_sql(running, rough_dir, capsys, name):
+    result = running[name].result()
     assert_matches_sql(result, STATED[name], rough_dir)
 
     result.explain()
