@@ -80,6 +80,9 @@ def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbour(links: DataFrame, seed: int) -> DataFrame:
+    if seed == 0:
+        # Links often point at the least name of their group. Such stars collapse in this step.
+        return links.groupBy("vertex").agg(F.min(F.least("vertex", "neighbour")).alias("into"))
     own, others = (
         record(draw=F.xxhash64(F.lit(seed), name), name=F.col(name))
         for name in ("vertex", "neighbour")
