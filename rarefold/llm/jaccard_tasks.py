@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -13,9 +12,7 @@ from pyspark import Broadcast
 
 from rarefold.llm.arrays import KeyTable, offsets_of, run_offsets
 from rarefold.llm.count_tree import Classes, CountTree, Similarity
-from rarefold.llm.words import chunk_slices, shingle_sets, text_chunks
-
-Batches = Iterator[pa.RecordBatch]
+from rarefold.llm.words import Batches, chunk_slices, shingle_sets, text_chunks
 
 PROFILE = pa.schema(
     {

@@ -19,7 +19,7 @@ from rarefold.llm.arrays import LOW_BYTES
 # An n-gram tells the classes apart if its likelihood-ratio statistic reaches this value (a chance
 # of 1 in 10,000) and it is so many times more common in one of them.
 LEAST_EVIDENCE = 15.1
-LEAST_RATIO = 3.0
+LEAST_RATIO = 8.0
 
 
 @dataclass(frozen=True)

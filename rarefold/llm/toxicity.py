@@ -1,44 +1,40 @@
 """Toxicity as a contest of two language models, one of toxic and one of ordinary texts.
 
-Both are Kneser-Ney models (see `kneser_ney`) over the bytes of the text, with A-Z lower-cased and
-punctuation blanked. Bytes need no word list, and they carry what was learned about an insult over
-to its inflections. The difference of the two log-likelihoods per byte is mapped to a probability.
+Both are Kneser-Ney models (see `kneser_ney`) that spell out each word byte by byte, with A-Z
+lower-cased and punctuation taken for white space. That needs no word list, and it carries what was
+learned about an insult over to its unseen inflections; a context does not reach back beyond its
+word. The difference of the two log-likelihoods per word is mapped to a probability.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefold.functions.columns import column
-from rarefold.llm.arrays import (
-    LOW_BYTES,
-    eight_bytes_at,
-    offsets_of,
-    run_offsets,
-    segment_sums,
-)
+from rarefold.llm.arrays import eight_bytes_at, offsets_of, ragged_range, segment_sums
 from rarefold.llm.counts import most_frequent
 from rarefold.llm.kneser_ney import ClassModels
 from rarefold.llm.tables import ids_and_texts
-from rarefold.llm.words import AT_PUNCTUATION, text_bytes, text_chunks, text_function
+from rarefold.llm.words import AT_PUNCTUATION, Batches, text_bytes, text_chunks, text_function
 from rarefold.runtime.shipping import ship_package
 from rarefold.runtime.sizing import collect_bounded, spread
 
-ORDER = 5
-# An n-gram and the place of its text in a chunk share one 64-bit sort key.
-_TEXT_BITS = 64 - 8 * ORDER
-_COUNTING_BYTES = 4 << 20
+# The longest n-gram that fits one 64-bit integer.
+ORDER = 8
+# Each distinct word of a chunk is spelled out once, so large chunks save work.
+_CHUNK_BYTES = 4 << 20
 _TALLIES = ("ordinary", "toxic", "ordinary_texts", "toxic_texts")
 # Calibration sees margins as a histogram: steps of 1% in their size, down to this scale.
-_MARGIN_SCALE = 1e-3
+_MARGIN_SCALE = 5e-3
 
 
 @dataclass(frozen=True)
@@ -51,9 +47,10 @@ class ToxicityModel:
     intercept: float = 0.0
 
     def likelihoods(self, text: Column) -> Column:
-        """A struct of the `ordinary` and the `toxic` log-likelihood per byte."""
+        """A struct of the `ordinary` and the `toxic` log-likelihood per word."""
         per_chunk = partial(_likelihoods, self.classes)
-        return text_function(self.spark, per_chunk, "ordinary DOUBLE, toxic DOUBLE")(text)
+        returns = "ordinary DOUBLE, toxic DOUBLE"
+        return text_function(self.spark, per_chunk, returns, _CHUNK_BYTES)(text)
 
     def probability(self, likelihoods: Column) -> Column:
         """The chance that a text with these `likelihoods` is toxic."""
@@ -95,9 +92,8 @@ def fit_toxicity(
     known = spark.createDataFrame(sample.toArrow(), sample.schema)
     examples = spread(texts).join(F.broadcast(known), "doc_id").select("text", "label")
 
-    schema = ", ".join(f"{name} BIGINT" for name in ("gram", *_TALLIES))
-    tallies = examples.mapInArrow(_tallies, schema).groupBy("gram")
-    totals = tallies.agg(*(F.sum(name).alias(name) for name in _TALLIES))
+    words = _summed(examples, _word_tallies, "text BINARY")
+    totals = _summed(words, _gram_tallies, "gram BIGINT")
     table = most_frequent(totals, F.col("ordinary_texts") + F.col("toxic_texts"), max_ngrams)
     grams, *counts = (values.to_numpy() for values in table.sort_by("gram").columns)
     occurrences, in_texts = np.column_stack(counts[:2]), np.column_stack(counts[2:])
@@ -108,10 +104,10 @@ def fit_toxicity(
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """`doc_id`, `score` from 0 to 1, and both log-likelihoods per byte, for every row.
+    """`doc_id`, `score` from 0 to 1, and both log-likelihoods per word, for every row.
 
     Only the whole text enters a score, so equal texts score alike. Null counts as empty, and an
-    empty text is scored as a single blank. No rows give no rows, and other columns are ignored.
+    empty text is scored as one empty word. No rows give no rows, and other columns are ignored.
     """
     texts = spread(ids_and_texts(docs, id_col, text_col))
     fits = F.col("fits")
@@ -133,36 +129,57 @@ def drop_toxic(
     return scored.where(model.probability(F.col("fits")) < threshold).select("row.*")
 
 
-def byte_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte of each text and at a closing blank; the count per text."""
-    data, starts = text_bytes(texts, before=" " * (ORDER - 1), after=" ")
-    inside = np.ones(len(data), bool)
-    inside[starts[1:, None] - np.arange(1, ORDER)] = False
-    grams = eight_bytes_at(data.translate(AT_PUNCTUATION))[:-1] & LOW_BYTES[ORDER]
-    return grams[inside], np.diff(starts) - (ORDER - 1)
+def _summed(rows: DataFrame, tally: Callable[[Batches], Batches], key: str) -> DataFrame:
+    tallies = rows.mapInArrow(tally, ", ".join([key, *(f"{name} BIGINT" for name in _TALLIES)]))
+    return tallies.groupBy(tallies.columns[0]).agg(*(F.sum(name).alias(name) for name in _TALLIES))
 
 
-def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, _COUNTING_BYTES):
-        grams, lengths = byte_grams(chunk["text"])
-        keys = grams << _TEXT_BITS | np.repeat(np.arange(len(chunk), dtype=np.uint64), lengths)
-        keys.sort()
-        runs = run_offsets(keys)
-        keys, repeats = keys[runs[:-1]], np.diff(runs)
-        toxic = chunk["label"].to_numpy().astype(np.int64)[keys & np.uint64(2**_TEXT_BITS - 1)]
-        grams = (keys >> _TEXT_BITS).view(np.int64)
-        runs = run_offsets(grams)
-        parts = (repeats * (1 - toxic), repeats * toxic, 1 - toxic, toxic)
-        sums = [segment_sums(part, runs) for part in parts]
-        yield pa.record_batch([grams[runs[:-1]], *sums], ["gram", *_TALLIES])
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, each word's place among them, and where each text's words start."""
+    data, starts = text_bytes(texts)
+    buffers = [None, pa.py_buffer(starts), pa.py_buffer(data.translate(AT_PUNCTUATION))]
+    folded = pa.Array.from_buffers(pa.large_string(), len(texts), buffers)
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(folded))
+    coded = words.values.dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy().astype(np.int64), words.offsets.to_numpy()
+
+
+def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that ends at each byte of each word and at the blank after it; their numbers."""
+    data, starts = text_bytes(words, before=" " * (ORDER - 1), after=" ")
+    lengths = np.diff(starts) - (ORDER - 1)
+    return eight_bytes_at(data)[ragged_range(starts[:-1], lengths)], lengths
+
+
+def _word_tallies(batches: Batches) -> Batches:
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
+        distinct, word, offsets = _words(chunk["text"])
+        text, label = np.repeat(np.arange(len(chunk)), np.diff(offsets)), chunk["label"].to_numpy()
+        once_per_text = np.sort(word * len(chunk) + text)
+        once_per_text = once_per_text[np.diff(once_per_text, prepend=-1) > 0]
+        tallies = [
+            np.bincount(words[label[texts] == own], minlength=len(distinct))
+            for words, texts in ((word, text), np.divmod(once_per_text, len(chunk)))
+            for own in (0, 1)
+        ]
+        yield pa.record_batch([distinct.cast(pa.binary()), *tallies], ["text", *_TALLIES])
+
+
+def _gram_tallies(batches: Batches) -> Batches:
+    for words in text_chunks(batches):
+        grams, lengths = _grams(words["text"].view(pa.string()))
+        tallies = [np.repeat(words[name].to_numpy(), lengths) for name in _TALLIES]
+        yield pa.record_batch([grams.view(np.int64), *tallies], ["gram", *_TALLIES])
 
 
 def _likelihoods(classes: Broadcast[ClassModels], texts: pa.Array) -> pa.Array:
-    grams, lengths = byte_grams(texts)
-    coded = pa.array(grams).dictionary_encode()
-    by_class = classes.value.log_probabilities(coded.dictionary.to_numpy()).T.copy()
-    places, offsets = coded.indices.to_numpy().astype(np.intp), offsets_of(lengths)
-    means = [segment_sums(logs[places], offsets) / lengths for logs in by_class]
+    distinct, word, offsets = _words(texts)
+    grams, lengths = _grams(distinct)
+    grams, gram = np.unique(grams, return_inverse=True)
+    means = [
+        segment_sums(segment_sums(logs[gram], offsets_of(lengths))[word], offsets) / np.diff(offsets)
+        for logs in classes.value.log_probabilities(grams).T
+    ]
     return pa.StructArray.from_arrays(means, ["ordinary", "toxic"])
 
 

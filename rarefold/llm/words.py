@@ -6,7 +6,7 @@ Words and shingles are compared by 64-bit hashes: two different ones agree with
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -30,6 +30,8 @@ from rarefold.runtime.shipping import ship_package
 
 CHUNK_BYTES = 1 << 20
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def _folding(separators: str) -> bytes:
     """A byte translation that lower-cases A-Z and turns `separators` into spaces."""
@@ -63,9 +65,7 @@ def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]
     return [slice(*ends) for ends in pairwise(run_offsets(starts // chunk_bytes).tolist())]
 
 
-def text_chunks(
-    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
-) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Batches:
     """The rows of `batches`, cut by the size of their column `text`."""
     for batch in batches:
         for rows in chunk_slices(batch["text"], chunk_bytes):
@@ -73,13 +73,17 @@ def text_chunks(
 
 
 def text_function(
-    spark: SparkSession, per_chunk: Callable[[pa.Array], pa.Array], returns: str
+    spark: SparkSession,
+    per_chunk: Callable[[pa.Array], pa.Array],
+    returns: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Callable[[Column], Column]:
     """A column function that applies `per_chunk` to texts; all other columns stay in the JVM."""
     ship_package(spark)
 
     def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([per_chunk(texts[rows]) for rows in chunk_slices(texts)])
+        chunks = (texts[rows] for rows in chunk_slices(texts, chunk_bytes))
+        return pa.concat_arrays([per_chunk(chunk) for chunk in chunks])
 
     return F.arrow_udf(over_chunks, returns)
 
