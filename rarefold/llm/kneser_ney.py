@@ -6,6 +6,7 @@ ordinary class first and the toxic class second.
 Two models trained apart would differ on every rare n-gram by chance, and that noise would drown
 the few words that matter. So a class uses its own count only for n-grams whose use clearly differs
 between the classes; for all others, at every order, both fall back on the counts that they share.
+Those also set the weight that a context passes down, so unfamiliar text favours neither class.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ class ClassModels:
             # However rare, an n-gram that holds a distinctive one is distinctive too.
             distinctive |= np.isin(grams >> 8, parts) | np.isin(grams & LOW_BYTES[length - 1], parts)
         used = np.where(distinctive[:, None], own, shared[:, None])
-        self._orders.append(_estimate(length, grams, used, self._discount))
+        self._orders.append(_estimate(length, grams, used, shared, self._discount))
         return grams[distinctive]
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
@@ -79,12 +80,16 @@ class ClassModels:
         return np.log(probability)
 
 
-def _estimate(length: int, grams: np.ndarray, counts: np.ndarray, discount: float) -> _Order:
+def _estimate(
+    length: int, grams: np.ndarray, counts: np.ndarray, shared: np.ndarray, discount: float
+) -> _Order:
     contexts, context = np.unique(grams & LOW_BYTES[length - 1], return_inverse=True)
-    totals = np.maximum(_sums(context, counts), 1.0)
-    discounted = np.maximum(counts - discount, 0.0) / totals[context]
+    shared_backoff = discount * np.bincount(context) / np.bincount(context, shared)
+    kept = np.maximum(counts - discount, 0.0)
+    totals = _sums(context, kept)
+    backoff = np.where(totals > 0, shared_backoff[:, None], 1.0)
+    discounted = kept * ((1 - backoff) / np.where(totals > 0, totals, 1.0))[context]
     in_order = np.argsort(grams)
-    backoff = 1.0 - _sums(context, discounted)
     return _Order(length, grams[in_order], discounted[in_order], contexts, backoff)
 
 
