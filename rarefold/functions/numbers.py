@@ -26,6 +26,25 @@ def as_money(value: str | Column) -> Column:
     return column(value).cast(MONEY)
 
 
+def exact_decimal(text: Column, kind: DecimalType) -> Column:
+    """A written number as a decimal; null unless that holds it exactly, as 12.340 but not 12.345."""
+    written = r"\A\s*([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d+))?\s*\z"
+    sign, whole, fraction, power = (F.regexp_extract(text, written, part) for part in (1, 2, 3, 4))
+    # The number is its significant digits times a power of ten, however many zeros surround them.
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    significant = F.rtrim(digits, F.lit("0"))
+    shift = F.length(digits) - F.length(significant) - F.length(fraction)
+    exponent = F.coalesce(power.try_cast("double"), F.lit(0)) + shift
+    fits = exponent.between(-kind.scale, kind.precision - kind.scale - F.length(significant))
+    rewritten = F.concat(sign, significant, F.lit("E"), exponent.try_cast("int").cast("string"))
+    plain = rf"\A-?\d{{1,18}}(\.\d{{0,{kind.scale}}})?\z"
+    return (
+        F.when(text.rlike(plain), text)
+        .when(text.rlike(written), F.when(digits == "", "0").when(fits, rewritten))
+        .try_cast(kind)
+    )
+
+
 def money_sum(amount: str | Column) -> Column:
     """The exact total of an amount; null if there is nothing to add."""
     return F.sum(column(amount)).cast(MONEY_TOTAL)

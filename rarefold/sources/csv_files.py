@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField, StructType
 
 from rarefold.functions.columns import column, columns, record
-from rarefold.functions.numbers import as_double
+from rarefold.functions.numbers import as_double, exact_decimal
 from rarefold.operators.shape import normalize_names
 
 NULL_TOKENS = ("", "NA")
@@ -49,8 +49,10 @@ def scan_csv(
 
     Columns are matched to the header by name, with spaces read as underscores; `id_col` names the
     first one whatever its header says. Text keeps its case and white space. A problem holds the
-    `reason`, the `file` and the `line`. Set `multiline` if quoted fields may hold line breaks;
-    a file can then no longer be split among tasks.
+    `reason`, the `file` and the `line`; a decimal that its type would round is one.
+
+    Set `multiline` if quoted fields may hold line breaks, which are then kept as written. A file
+    can no longer be split among tasks, and a CR that ends a record counts as part of its ending.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     text = _renamed(_read_as_text(spark, path, multiline), id_col)
@@ -61,6 +63,8 @@ def scan_csv(
         return F.when(~column(field.name).isin(list(null_tokens)), column(field.name))
 
     def parsed(field: StructField) -> Column:
+        if isinstance(field.dataType, DecimalType):
+            return exact_decimal(given(field), field.dataType)
         return given(field).try_cast(field.dataType)
 
     reason = F.when(F.col(_RAGGED_LINE).isNotNull(), "wrong number of fields")
@@ -88,9 +92,17 @@ def _read_as_text(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     header = _reader(spark, multiline).csv(path).columns
     written = ["" if name == f"_c{position}" else name for position, name in enumerate(header)]
     text_schema = StructType([StructField(name, StringType()) for name in [*written, _RAGGED_LINE]])
-    return _reader(spark, multiline).csv(
-        path, text_schema, enforceSchema=False, columnNameOfCorruptRecord=_RAGGED_LINE
-    )
+    options = {"schema": text_schema, "columnNameOfCorruptRecord": _RAGGED_LINE}
+    checked = _reader(spark, multiline).csv(path, enforceSchema=False, **options)
+    if not multiline:
+        return checked
+    # A parser that finds records to end in CRLF rewrites the quoted ones too. So it only compares
+    # the headers, and the rows are read as if they ended in LF.
+    if len(checked.inputFiles()) > 1:
+        checked.write.format("noop").mode("overwrite").save()
+    text = _reader(spark, multiline).csv(path, lineSep="\n", **options)
+    ends = (written[-1], _RAGGED_LINE)
+    return text.withColumns({name: F.regexp_replace(column(name), r"\r\z", "") for name in ends})
 
 
 def _renamed(df: DataFrame, id_col: str | None) -> DataFrame:

@@ -49,6 +49,29 @@ def test_unreadable_lines_are_set_aside_and_the_rest_is_loaded(spark, tmp_path):
     ]
 
 
+def test_quoted_line_breaks_stay_as_written_under_both_endings(spark, tmp_path):
+    records = ["id,first,last", '1,"x\r\ny","x\ny\r\n"', '2,"\r", b ', "3,a,", "4,NA,NA", ""]
+    folder = csv_folder(tmp_path, "\r\n".join(records), "\n".join(records))
+    table = read_csv(spark, folder, "id INT, first STRING, last STRING", multiline=True)
+    rows = [(1, "x\r\ny", "x\ny\r\n"), (2, "\r", " b "), (3, "a", None), (4, None, None)]
+    assert tuples(table) == [row for row in rows for _ in range(2)]
+
+    (tmp_path / "input" / "2.csv").write_text("id,last,first\n5,a,b\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|does not conform"):
+        read_csv(spark, folder, "id INT", multiline=True).collect()
+
+
+def test_an_amount_that_would_be_rounded_is_reported(spark, tmp_path):
+    held = {"12.340": "12.34", "1.0E7": "1e7", " +5e-2 ": "0.05", "0e999999999999": "0", ".5": ".5"}
+    refused = ["12.345", "1e-3", "1e16", "0." + "0" * 50 + "1", "1e" + "9" * 400, "e1", "."]
+    lines = (f"{number},x,{amount}" for number, amount in enumerate([*held, *refused]))
+    table = scan_csv(spark, csv_folder(tmp_path, "\n".join(["id,name,amount", *lines])), LEDGER)
+    assert [row[1:] for row in tuples(table.select("id", "amount", "problem.reason"))] == [
+        *((Decimal(amount), None) for amount in held.values()),
+        *[(None, "unreadable amount")] * len(refused),
+    ]
+
+
 def test_a_file_with_only_its_header_loads_an_empty_table(spark, tmp_path):
     load = load_table(scan_csv(spark, csv_folder(tmp_path, "id,name,amount\n"), LEDGER), "nothing")
     assert (load.rows, load.table.count(), load.rejects.count()) == (0, 0, 0)
