@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from rarefold.functions.columns import column, columns, record
+from rarefold.functions.columns import column, columns
 from rarefold.functions.numbers import as_money, percent, rounded_ratio
-from rarefold.operators.joins import balanced_many_to_many, join_groups
+from rarefold.operators.joins import balanced_join, balanced_many_to_many, join_groups
 from rarefold.operators.quantiles import quantiles
-from rarefold.runtime.scratch import materialize
+from rarefold.runtime.scratch import materialize, release
+from rarefold.runtime.sizing import settle
 
 GAP = DecimalType(20, 2)
 
@@ -47,15 +48,17 @@ def relay_summary(df: DataFrame, sender: str, recipient: str, time: str, label:
     """Count the `relay_pairs` of events without forming them.
 
     Returns `pairs`, their distinct `accounts`, and `onward_events`, the sum of the later
-    payment's label. Payments are first reduced to one row per account and time step; each
-    step's sends then pair with the running count of events that the account has received.
+    payment's label. Only the sends of accounts that received an event go on. They are reduced to
+    one row per account and time step, which pairs with the events received up to then.
     """
-    sent = record(account=column(sender), sends=1, labels=column(label), receipts=0)
-    hit_account = F.when(column(label) == 1, column(recipient))
-    received = record(account=hit_account, sends=0, labels=None, receipts=1)
+    events = df.where(column(label) == 1).select(*columns([recipient, time]))
+    received = events.toDF("account", "time").dropna().groupBy("account", "time").count()
+    received = materialize(received.withColumnRenamed("count", "receipts"), "receipts")
+    sent = df.select(*columns([sender, time, label]), F.lit(1))
+    sent = sent.toDF("account", "time", "labels", "sends").dropna(subset=["account", "time"])
     timeline = (
-        df.select(column(time).alias("time"), F.inline(F.array(sent, received)))
-        .dropna(subset=["account", "time"])
+        balanced_join(sent, received.select("account").distinct(), "account", "left_semi")
+        .unionByName(received, allowMissingColumns=True)
         .groupBy("account", "time")
         .agg(*(F.sum(name).alias(name) for name in ("sends", "labels", "receipts")))
     )
@@ -104,10 +107,11 @@ def reconcile_quantiles(
     df: DataFrame, gap: Column, by: Sequence[str], probabilities: Mapping[str, float]
 ) -> DataFrame:
     """Per group: its `mismatches` and exact quantiles of their gaps, null if there is none."""
-    gaps = materialize(df.select(*columns(by), F.when(gap > 0, gap).alias("gap")), "gaps")
-    figures = quantiles(gaps, "gap", probabilities, by)
+    gaps = materialize(df.select(*columns(by), gap.alias("gap")).where("gap > 0"), "gaps")
+    figures = settle(quantiles(gaps, "gap", probabilities, by))
+    release(gaps)
     if by:
-        figures = join_groups(gaps.select(*columns(by)).distinct(), figures, by, "left")
+        figures = join_groups(df.select(*columns(by)).distinct(), figures, by, "left")
     return figures.select(
         *columns(by),
         F.coalesce("n", F.lit(0)).alias("mismatches"),

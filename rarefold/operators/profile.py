@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 from rarefold.functions.columns import column, columns, record
 from rarefold.functions.numbers import as_double, ratio
 from rarefold.operators.joins import join_groups
-from rarefold.operators.quantiles import quantiles
-from rarefold.operators.shape import aggregate_rows, long_numbers
+from rarefold.operators.quantiles import quantiles, ranged_numbers
+from rarefold.operators.ranking import RANGE, ROWS
+from rarefold.operators.shape import aggregate_rows
 from rarefold.runtime.sizing import settle
 
 WHISKER_REACH = 1.5
@@ -42,15 +43,35 @@ def overview(df: DataFrame) -> DataFrame:
 
 
 def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per `column_name` and group with values: `n`, `mean`, sample `std`, extremes, quartiles."""
-    values, keys = long_numbers(df, cols, by), ["column_name", *by]
-    moments = values.groupBy(*columns(keys)).agg(
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("minimum"),
-        F.max("value").alias("maximum"),
+    """Per `column_name` and group with values: `n`, `mean`, sample `std`, extremes, quartiles.
+
+    The values are read three times: to cut ranges, to sum up each range, and to fetch the few
+    ranges that hold a quartile. The moments are pooled from those of the ranges.
+    """
+    values, keys = ranged_numbers(df, cols, by), ["column_name", *by]
+    ranges = settle(
+        values.groupBy(*columns(keys), RANGE).agg(
+            F.count("*").alias(ROWS),
+            F.avg("value").alias("centre"),
+            F.var_pop("value").alias("variance"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
+    )
+    rows, group = F.col(ROWS), Window.partitionBy(*columns(keys))
+    mean = F.sum(rows * F.col("centre")).over(group) / F.sum(rows).over(group)
+    squares = F.sum(rows * (F.col("variance") + (F.col("centre") - F.col("mean")) ** 2))
+    squares = F.when(F.min("low") < F.max("high"), squares).otherwise(0.0)
+    moments = (
+        ranges.withColumn("mean", mean)
+        .groupBy(*columns(keys), "mean")
+        .agg(
+            F.sqrt(ratio(squares, F.sum(rows) - 1)).alias("std"),
+            F.min("low").alias("minimum"),
+            F.max("high").alias("maximum"),
+        )
     )
-    quartiles = quantiles(values, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, keys)
+    quartiles = quantiles(values, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, keys, ranges)
     return join_groups(quartiles, moments, keys).select(
         *columns(keys), "n", "mean", "std", "minimum", "p25", "p50", "p75", "maximum"
     )
@@ -58,7 +79,7 @@ def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> Data
 
 def box_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per `column_name` and group: exact quartiles, and whiskers within 1.5 box lengths."""
-    values, keys = long_numbers(df, cols, by), ["column_name", *by]
+    values, keys = ranged_numbers(df, cols, by), ["column_name", *by]
     boxes = quantiles(values, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, keys)
     value, q1, q3 = columns(["value", "q1", "q3"])
     reach = WHISKER_REACH * (q3 - q1)

@@ -10,22 +10,29 @@ from pyspark.sql.types import DecimalType
 
 from rarefold.functions.columns import column, columns, record
 from rarefold.functions.numbers import as_double, exact
-from rarefold.operators.ranking import totals_at_ranks
+from rarefold.operators.ranges import with_range_no
+from rarefold.operators.ranking import RANGE, totals_at_ranks
 from rarefold.operators.shape import long_numbers
 
 
 def quantiles(
-    df: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()
+    df: DataFrame,
+    value: str,
+    probabilities: Mapping[str, float],
+    by: Sequence[str] = (),
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles: `by`, the value count `n` and a column for each.
 
     Nulls are skipped. Decimals are interpolated as decimals and all else as doubles. Spark's own
     `percentile` holds all distinct values of a group in one task; this looks up the two ranks
-    around each quantile instead.
+    around each quantile instead. If `df` has its `RANGE` already, that is used, and `counted` may
+    give the `ROWS` of each group and range.
     """
     is_decimal = isinstance(df.schema[value].dataType, DecimalType)
     number = column(value) if is_decimal else as_double(value)
-    values = df.select(*columns(by), number.alias("_value")).dropna(subset="_value")
+    values = df.withColumn("_value", number).dropna(subset="_value")
+    range_no = F.col(RANGE) if RANGE in df.columns else None
 
     def position(probability: float, n: Column) -> Column:
         return exact(probability) * (n - 1) + 1
@@ -42,15 +49,20 @@ def quantiles(
         return low + (high - low) * (at % 1)
 
     return (
-        totals_at_ranks(values, ["_value"], ranks_around, by)
+        totals_at_ranks(values, ["_value"], ranks_around, by, range_no=range_no, counted=counted)
         .groupBy(*columns(by), "n")
         .agg(*(interpolated(share).alias(name) for name, share in probabilities.items()))
     )
 
 
+def ranged_numbers(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """`long_numbers` with each value's `RANGE`. Only the table's rows are counted, not its cells."""
+    return with_range_no(long_numbers(df, cols, by), ["value"], RANGE, df.count() * len(cols))
+
+
 def medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each column; None for a column without values."""
-    found = quantiles(long_numbers(df, cols), "value", {"median": 0.5}, ["column_name"])
+    found = quantiles(ranged_numbers(df, cols), "value", {"median": 0.5}, ["column_name"])
     return dict.fromkeys(cols) | {row.column_name: row.median for row in found.collect()}
 
 

@@ -25,15 +25,18 @@ USUAL_MAX_RANGES = 16_384
 SAMPLES_PER_RANGE = 16
 
 
-def with_range_no(df: DataFrame, order_by: Sequence[str], into: str) -> DataFrame:
+def with_range_no(
+    df: DataFrame, order_by: Sequence[str], into: str, rows: int | None = None
+) -> DataFrame:
     """Add an integer that never falls along `order_by`, nulls first.
 
-    Where many rows tie in the first column, the second one splits them further.
+    Where many rows tie in the first column, the second one splits them further. Passing about
+    how many `rows` there are saves counting them.
     """
-    first, *others = _sample_boundaries(df, order_by[:2])
-    rows = first.with_place(df, into)
+    first, *others = _sample_boundaries(df, order_by[:2], df.count() if rows is None else rows)
+    placed = first.with_place(df, into)
     if not others or len(first.distinct) == len(first.values):
-        return rows
+        return placed
 
     # Number the cells of the grid that the boundaries span, then merge them back into ranges.
     second = others[0]
@@ -45,8 +48,8 @@ def with_range_no(df: DataFrame, order_by: Sequence[str], into: str) -> DataFram
         bisect_right(first.distinct, major) * width + bisect_right(second.distinct, minor)
         for major, minor in zip(first.values, second.values, strict=True)
     ]
-    rows = second.with_place(rows, "_minor")
-    return _with_bucket(rows, cell, boundary_cells, into).drop("_minor")
+    placed = second.with_place(placed, "_minor")
+    return _with_bucket(placed, cell, boundary_cells, into).drop("_minor")
 
 
 @dataclass(frozen=True)
@@ -72,9 +75,9 @@ class _Boundaries:
         return df.withColumn(into, F.aggregate(F.lit(strides), F.lit(0), advance))
 
 
-def _sample_boundaries(df: DataFrame, names: Sequence[str]) -> list[_Boundaries]:
+def _sample_boundaries(df: DataFrame, names: Sequence[str], rows: int) -> list[_Boundaries]:
     keys = df.select(*columns(names)).toDF(*(f"k{place}" for place in range(len(names))))
-    count = max(keys.count(), 1)
+    count = max(rows, 1)
     by_size = min(math.isqrt(count) // 4, USUAL_MAX_RANGES)
     ranges = max(by_size, 64, shuffle_partitions(df.sparkSession))
     sample = keys.sample(min(1.0, SAMPLES_PER_RANGE * ranges / count), seed=0).dropna()

@@ -19,8 +19,8 @@ from rarefold.operators.joins import join_groups
 from rarefold.operators.ranges import with_range_no
 from rarefold.runtime.sizing import settle
 
-_RANGE = "_range"
-_ROWS = "_rows"
+RANGE = "_range"
+ROWS = "_rows"
 
 
 def running_totals(
@@ -39,17 +39,17 @@ def running_totals(
     that is wanted; ranges beyond it are then not shuffled.
     """
     rows = _in_ranges(df, order_by, range_no)
-    starts = settle(_range_starts(rows, by, sums))
+    starts = settle(_range_starts(_per_range(rows, by, sums), by, sums))
     if up_to:
-        leading = starts.where(_before(_ROWS) < up_to(F.col("n")))
-        rows = join_groups(rows, leading, [*by, _RANGE], "left_semi")
+        leading = starts.where(_before(ROWS) < up_to(F.col("n")))
+        rows = join_groups(rows, leading, [*by, RANGE], "left_semi")
     in_range = _so_far(order_by, by)
     ranked = rows.withColumns(
         {"rank": F.row_number().over(in_range)}
         | {f"cum_{name}": F.sum(column(name)).over(in_range) for name in sums}
     )
-    ranked = join_groups(ranked, starts, [*by, _RANGE])
-    ranked = _add_starts(ranked.withColumn("rank", F.col("rank") + _before(_ROWS)), sums)
+    ranked = join_groups(ranked, starts, [*by, RANGE])
+    ranked = _add_starts(ranked.withColumn("rank", F.col("rank") + _before(ROWS)), sums)
     return ranked.where(F.col("rank") <= up_to(F.col("n"))) if up_to else ranked
 
 
@@ -60,33 +60,36 @@ def totals_at_ranks(
     by: Sequence[str] = (),
     sums: Sequence[str] = (),
     range_no: Column | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """`running_totals` at a few ranks only. Just the ranges that hold them are shuffled.
 
     `targets` turns a group's size into an array of structs with a `rank` field. The result has a
     row per group and target: `by`, `order_by`, the target's fields, `n` and the sums. Rows may tie
     in `order_by`; they are merged before the shuffle, and the running sums include all of them.
+    A caller who has `counted` the `ROWS` and sums per group and `RANGE` already saves that scan.
     """
-    rows = _in_ranges(df.select(*columns([*by, *order_by, *sums])), order_by, range_no)
-    place = F.col("rank") - _before(_ROWS)
+    needed = [name for name in (*by, *order_by, *sums, RANGE) if name in df.columns]
+    rows = _in_ranges(df.select(*columns(needed)), order_by, range_no)
+    place = F.col("rank") - _before(ROWS)
     wanted = settle(
-        _range_starts(rows, by, sums)
+        _range_starts(_per_range(rows, by, sums) if counted is None else counted, by, sums)
         .select("*", F.inline(targets(F.col("n"))))
-        .where(place.between(1, F.col(_ROWS)))
-        .drop(_ROWS)
+        .where(place.between(1, F.col(ROWS)))
+        .drop(ROWS)
     )
     in_range = _so_far(order_by, by)
     reached = (
-        join_groups(rows, wanted, [*by, _RANGE], "left_semi")
-        .groupBy(*columns([*by, _RANGE, *order_by]))
+        join_groups(rows, wanted, [*by, RANGE], "left_semi")
+        .groupBy(*columns([*by, RANGE, *order_by]))
         .agg(*_tallies(sums))
-        .withColumns({f"cum_{name}": F.sum(column(name)).over(in_range) for name in [_ROWS, *sums]})
+        .withColumns({f"cum_{name}": F.sum(column(name)).over(in_range) for name in [ROWS, *sums]})
     )
-    last = F.col(f"cum_{_ROWS}")
-    found = join_groups(reached, wanted, [*by, _RANGE]).where(
-        place.between(last - F.col(_ROWS) + 1, last)
+    last = F.col(f"cum_{ROWS}")
+    found = join_groups(reached, wanted, [*by, RANGE]).where(
+        place.between(last - F.col(ROWS) + 1, last)
     )
-    return _add_starts(found, sums).drop(f"cum_{_ROWS}", *sums)
+    return _add_starts(found, sums).drop(f"cum_{ROWS}", *sums)
 
 
 def renumber(df: DataFrame, order_by: Sequence[str], into: str) -> DataFrame:
@@ -101,34 +104,37 @@ def _in_ranges(df: DataFrame, order_by: Sequence[str], range_no: Column | None)
     if taken := {"rank", "n"}.intersection(df.columns):
         raise ValueError(f"Rename the columns {sorted(taken)}; ranking adds its own of those names")
     if range_no is None:
-        return with_range_no(df, order_by, _RANGE)
-    return df.withColumn(_RANGE, range_no)
+        return with_range_no(df, order_by, RANGE)
+    return df.withColumn(RANGE, range_no)
 
 
-def _range_starts(rows: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+def _per_range(rows: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*columns(by), RANGE).agg(*_tallies(sums))
+
+
+def _range_starts(tallies: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
     """Per group and range: its row count, what lies before it, and the group's totals."""
     # These windows see one row per range, however large the group.
-    ranges = Window.partitionBy(*columns(by)).orderBy(_RANGE)
+    ranges = Window.partitionBy(*columns(by)).orderBy(RANGE)
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     group = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tallies = rows.groupBy(*columns(by), _RANGE).agg(*_tallies(sums))
     return tallies.select(
-        *columns([*by, _RANGE, _ROWS]),
+        *columns([*by, RANGE, ROWS]),
         *(
             F.coalesce(F.sum(column(name)).over(earlier), F.lit(0)).alias(f"_before_{name}")
-            for name in [_ROWS, *sums]
+            for name in [ROWS, *sums]
         ),
-        F.sum(_ROWS).over(group).alias("n"),
+        F.sum(ROWS).over(group).alias("n"),
         *(F.sum(column(name)).over(group).alias(f"total_{name}") for name in sums),
     )
 
 
 def _tallies(sums: Sequence[str]) -> list[Column]:
-    return [F.count("*").alias(_ROWS), *(F.sum(column(name)).alias(name) for name in sums)]
+    return [F.count("*").alias(ROWS), *(F.sum(column(name)).alias(name) for name in sums)]
 
 
 def _so_far(order_by: Sequence[str], by: Sequence[str]) -> WindowSpec:
-    in_range = Window.partitionBy(*columns(by), _RANGE).orderBy(*columns(order_by))
+    in_range = Window.partitionBy(*columns(by), RANGE).orderBy(*columns(order_by))
     return in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -139,4 +145,4 @@ def _before(name: str) -> Column:
 def _add_starts(df: DataFrame, sums: Sequence[str]) -> DataFrame:
     """Turn sums within a range into sums within the group, and drop the range bookkeeping."""
     shifted = {f"cum_{name}": column(f"cum_{name}") + _before(name) for name in sums}
-    return df.withColumns(shifted).drop(_RANGE, _ROWS, *map(_before, [_ROWS, *sums]))
+    return df.withColumns(shifted).drop(RANGE, ROWS, *map(_before, [ROWS, *sums]))

@@ -41,7 +41,8 @@ def launch_api_collect(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status, size, title and table counts of every page, to check a crawl before scraping it."""
     pages = spread(_pages(spark, data_dir).select("page_id", "status_code", "html"))
-    parsed = parse_pages(pages.withColumn("html_length", F.length("html").cast("long")))
+    measured = pages.withColumn("html_length", F.length("html").cast("long"))
+    parsed = parse_pages(measured, with_rows=lambda *_: False)
     launch_tables = html_tables.tables_of_class(scraping.LAUNCH_TABLE_CLASS)
     return parsed.select(
         "page_id",
@@ -61,8 +62,9 @@ def page_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names of the table at which each page's launch list normally starts."""
-    pages = scraping.served_pages(_pages(spark, data_dir))
-    return html_tables.header_names(pages, scraping.FIRST_LAUNCH_TABLE_NO)
+    wanted = scraping.FIRST_LAUNCH_TABLE_NO
+    pages = scraping.served_pages(_pages(spark, data_dir), lambda number, _: number == wanted)
+    return html_tables.header_names(pages, wanted)
 
 
 def launch_page_scrape(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from rarefold.plans.launches.service import launch_objects
 from rarefold.runtime.reporting import report
 from rarefold.runtime.sizing import spread
 from rarefold.sources.outputs import write_csv
-from rarefold.sources.pages import parse_pages
+from rarefold.sources.pages import TableFilter, parse_pages
 from rarefold.sources.responses import was_served
 
 # The class attribute that marks a table of launches.
@@ -36,14 +36,15 @@ LAUNCH_ROW: RecordLayout = {
 }
 
 
-def served_pages(pages: DataFrame) -> DataFrame:
+def served_pages(pages: DataFrame, with_rows: TableFilter | None = None) -> DataFrame:
     """The pages that were served, parsed. Error pages may hold stale tables and are skipped."""
-    return parse_pages(spread(pages.where(was_served()).select("page_id", "html")))
+    return parse_pages(spread(pages.where(was_served()).select("page_id", "html")), with_rows)
 
 
 def launch_records(pages: DataFrame) -> DataFrame:
     """One record of text fields per numbered row of a launch table."""
-    return table_records(served_pages(pages), LAUNCH_TABLE_CLASS, "flight_no", LAUNCH_ROW)
+    parsed = served_pages(pages, lambda _, css_class: css_class == LAUNCH_TABLE_CLASS)
+    return table_records(parsed, LAUNCH_TABLE_CLASS, "flight_no", LAUNCH_ROW)
 
 
 def scrape_launches(pages: DataFrame, out_dir: str) -> DataFrame:

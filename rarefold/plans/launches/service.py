@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from rarefold.functions.columns import record
 from rarefold.functions.dates import utc_date
 from rarefold.functions.text import outcome_text
-from rarefold.operators.cleaning import impute
+from rarefold.operators.cleaning import fill_numbers
 from rarefold.operators.joins import Lookup, denormalize
-from rarefold.operators.profile import overview
 from rarefold.operators.ranking import renumber
 from rarefold.operators.rows import best_row
 from rarefold.operators.shape import flatten, stack, unwrap_singletons
@@ -102,9 +101,12 @@ def collect_launches(responses: DataFrame, lookups: LookupTables, out_dir: str)
     release(parsed)
     release(simple)
 
-    report("Nulls before filling", overview(flat).select("column_name", "nulls"))
-    launches = renumber(impute(flat, ["payload_mass"], "mean"), ["flight_number"], "flight_number")
-    write_csv(launches, out_dir, "launches")
+    nulls = (F.count_if(F.col(name).isNull()).alias(name) for name in flat.columns)
+    summary = flat.agg(F.avg("payload_mass").alias("mean_mass"), F.struct(*nulls).alias("nulls"))
+    (figures,) = report("Mean mass, and nulls before filling", summary)
+    filled = fill_numbers(flat, {"payload_mass": figures.mean_mass})
+    launches = write_csv(renumber(filled, ["flight_number"], "flight_number"), out_dir, "launches")
+    release(flat)
     return launches
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -54,14 +54,19 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
+# Says from a table's number and class whether its rows are wanted.
+TableFilter = Callable[[int, str | None], bool]
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+
+def parse_pages(pages: DataFrame, with_rows: TableFilter | None = None) -> DataFrame:
     """Replace the column `html` with the page's `title` and `tables`.
 
     Tables are numbered from 1 by opening tag, and those up to `last_nested_no` lie inside. A cell
     has its `place` among the page's cells, its runs of text between tags as `texts`, the same
     without its first link and first footnote as `own_texts`, the first link's `link_text`, and
     its whole text in Unicode form NFKD as `plain_text`. Comments and scripts are skipped.
+
+    Cells are most of the work. `with_rows` limits them to some tables and those inside them.
     """
     schema = StructType([*pages.drop("html").schema, *StructType.fromDDL(PAGE_SCHEMA)])
     arrow_schema = to_arrow_schema(StructType.fromDDL(PAGE_SCHEMA))
@@ -70,7 +75,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for first in range(0, len(batch), PAGES_AT_A_TIME):
                 few = batch.slice(first, PAGES_AT_A_TIME)
-                parsed = [_PageReader().read(html or "") for html in few["html"].to_pylist()]
+                texts = few["html"].to_pylist()
+                parsed = [_PageReader(with_rows).read(html or "") for html in texts]
                 added = pa.RecordBatch.from_pylist(parsed, arrow_schema).columns
                 yield pa.record_batch(few.drop_columns("html").columns + added, names=schema.names)
 
@@ -88,6 +94,7 @@ class _Element:
     facts: dict = field(default_factory=dict)
     link: _Element | None = None
     footnote: _Element | None = None
+    wanted: bool = False
 
 
 def _decoded(text: str) -> str:
@@ -108,7 +115,8 @@ def _class_of(attributes: str) -> str | None:
 class _PageReader:
     """Follows the few elements that matter for tables, closing those that a page leaves open."""
 
-    def __init__(self) -> None:
+    def __init__(self, with_rows: TableFilter | None) -> None:
+        self._with_rows = with_rows or (lambda *_: True)
         self._runs: list[str] = []
         self._open: list[_Element] = []
         self._cells_seen = 0
@@ -133,6 +141,8 @@ class _PageReader:
             tables, css_class = self._page["tables"], _class_of(attributes)
             element.facts = {"table_no": len(tables) + 1, "table_class": css_class, "rows": []}
             tables.append(element.facts)
+            is_inside = any(outer.wanted for outer in self._open)
+            element.wanted = is_inside or self._with_rows(len(tables), css_class)
         elif tag == "a":
             self._close(("a",))
             self._offer_to_cells(element)
@@ -143,9 +153,9 @@ class _PageReader:
         self._open.append(element)
 
     def _place_in_table(self, element: _Element) -> bool:
-        """End what a new cell, row or row group supersedes. False if no table is open."""
+        """End what a new cell, row or row group supersedes. False outside a wanted table."""
         depth = self._find(("table",))
-        if depth is None:
+        if depth is None or not self._open[depth].wanted:
             return False
         rows = self._open[depth].facts["rows"]
         if element.tag in _CELLS:
