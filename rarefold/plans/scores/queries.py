@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rarefold.functions.columns import record
 from rarefold.functions.numbers import as_double
 from rarefold.operators import gains, thresholds
+from rarefold.operators.calibration import calibrate
 from rarefold.operators.thresholds import Goal, hundredths
 from rarefold.plans.scores import decisions
 from rarefold.sources.tables import read_table
@@ -102,5 +103,10 @@ def credit_review_queue(
     return gains.review_queue(_cases(spark, data_dir).where(F.col("model_name") == model), budget)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's scores as event probabilities, which can be compared across models."""
+    return calibrate(_cases(spark, data_dir), PER_MODEL)
+
+
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scored_cases")
