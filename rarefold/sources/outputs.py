@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from hashlib import sha256
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from rarefold.functions.columns import columns
+from rarefold.operators.shape import stack
 from rarefold.runtime import folders
+from rarefold.runtime.sizing import collect_bounded
 
 
 def write_parquet(
@@ -44,13 +48,34 @@ def write_model(model: PipelineModel, out_dir: str, name: str) -> None:
 
 
 def stored_stage(
-    spark: SparkSession, out_dir: str, name: str, compute: Callable[[], DataFrame]
+    spark: SparkSession,
+    out_dir: str,
+    name: str,
+    compute: Callable[[], DataFrame],
+    made_from: object = None,
 ) -> DataFrame:
-    """The stored result `name`, which is computed only if no earlier run completed it."""
+    """The stored result `name`, computed unless an earlier run completed it from the same things.
+
+    `made_from` stands for all that the result depends on, and is compared by its `repr`.
+    """
     path = folders.child(out_dir, name)
-    if folders.is_complete(spark, path):
+    mark = folders.child(path, f"_made-from-{sha256(repr(made_from).encode()).hexdigest()}")
+    if folders.is_complete(spark, path) and folders.exists(spark, mark):
         return spark.read.parquet(path)
-    return write_parquet(compute(), out_dir, name)
+    stored = write_parquet(compute(), out_dir, name)
+    folders.make(spark, mark)
+    return stored
+
+
+def fingerprint(*tables: DataFrame) -> list[tuple]:
+    """Figures that change with the rows of these tables, but not with their order."""
+    hashed = {
+        str(place): table.select(F.xxhash64(F.to_json(F.struct("*"))).alias("hash"))
+        for place, table in enumerate(tables)
+    }
+    total = F.sum(F.col("hash").cast("decimal(38,0)"))
+    figures = stack(hashed, "table").groupBy("table").agg(F.count("*"), total)
+    return sorted(map(tuple, collect_bounded(figures, len(tables), "tables")))
 
 
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep result tables current as data arrives.
 
 Rows may come twice or arbitrarily late, so no watermark can bound what has to be remembered.
-That memory therefore lies in partitioned tables, which a batch reads selectively, and not in
-executor state. Every job keeps its checkpoint in its output folder: start it again on the same
-folder and it goes on without losing or doubling a row.
+That memory therefore lies in sorted, self-compacting tables, which a batch reads selectively, and
+not in executor state. Every job keeps its checkpoint in its output folder: start it again on the
+same folder and it goes on without losing or doubling a row.
 """

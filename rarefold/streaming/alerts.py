@@ -7,40 +7,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rarefold.operators.joins import balanced_join
-from rarefold.plans.fraud.deliveries import store_new_payments
 from rarefold.runtime import folders
-from rarefold.sources.incremental import read_or_empty, read_partitions, upsert, write_batch
+from rarefold.sources.incremental import BATCH
+from rarefold.sources.outputs import stored_stage
+from rarefold.sources.run_log import RunLog
 from rarefold.streaming.batches import start_batches
 
-ALERTS_SCHEMA = """
-    txn_id BIGINT, mule_account STRING, step INT, amount DECIMAL(18,2), first_fraud_step INT"""
+SENDS_SCHEMA = "txn_id BIGINT, mule_account STRING, step INT, amount DECIMAL(18,2)"
+ALERTS_SCHEMA = f"{SENDS_SCHEMA}, first_fraud_step INT"
+MULES_SCHEMA = "mule_account STRING, first_fraud_step INT"
 
 
 def keep_mule_alerts(payments: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep in `alerts` each payment whose sender had received a fraud by then.
 
-    New payments are checked against all known mules. When a late fraud exposes a new mule, or
-    shows that one started earlier, its stored payments from that time on are checked again.
-    `alert_changes` holds what each batch raised or corrected, for whoever has to be told.
+    `mules` has one row per account and `sends` all payments, both sorted by account. A batch looks
+    up its own senders among the mules. Where it exposes a new mule, or shows that one started
+    earlier, it looks up that account's sends. `alert_changes` holds what each batch raised or
+    corrected, for whoever has to be told.
     """
-    seen, mules, changes, alerts = (
-        folders.child(out_dir, name) for name in ("seen", "mules", "alert_changes", "alerts")
-    )
 
     def raise_alerts(rows: DataFrame, batch: int) -> None:
-        spark, new = rows.sparkSession, store_new_payments(rows, seen, batch)
-        receipts = _first_receipts(_fraud_receipts(new))
-        upsert(receipts, mules, batch, "week", _first_receipts)
-        known = read_or_empty(spark, mules, receipts.schema)
-        raised = _sent_by(new, known)
-
-        exposed = _without_earlier(receipts, known)
-        since = exposed.agg(F.min("week")).first()[0] if batch > 0 else None
-        if since is not None:
-            stored = read_partitions(spark, seen, new.schema, "week", lambda week: week >= since)
-            raised = raised.unionByName(_sent_by(stored, exposed))
-        changed = write_batch(_one_alert_each(raised), changes, batch)
-        upsert(changed, alerts, batch, "week", _one_alert_each)
+        spark = rows.sparkSession
+        mules, sent = (
+            RunLog(spark, folders.child(out_dir, name), schema, "mule_account", combine)
+            for name, schema, combine in (
+                ("mules", MULES_SCHEMA, _earliest),
+                ("sends", SENDS_SCHEMA, None),
+            )
+        )
+        alerts = _alerts(spark, out_dir)
+        sends = rows.select("txn_id", F.col("name_orig").alias("mule_account"), "step", "amount")
+        sends = sends.dropna(subset="mule_account")
+        frauds = rows.where(F.col("is_fraud") == 1).select("name_dest", "step").dropna()
+        receipts = _earliest(frauds.toDF("mule_account", "first_fraud_step"))
+
+        def changes() -> DataFrame:
+            exposed = _news(receipts, mules.near(receipts), "mule_account")
+            known = _earliest(mules.near(sends).unionByName(receipts))
+            raised = _sent_by(sends, known).unionByName(_sent_by(sent.near(exposed), exposed))
+            return _news(_earliest(raised), alerts.near(raised), "txn_id")
+
+        # The changes are stored first, so a replay does not derive them from half-updated tables.
+        log = folders.child(out_dir, "alert_changes")
+        alerts.append(stored_stage(spark, log, f"{BATCH}={batch}", changes), batch)
+        mules.append(receipts, batch)
+        sent.append(sends, batch)
 
     needed = payments.select("txn_id", "step", "name_orig", "name_dest", "amount", "is_fraud")
     return start_batches(needed, raise_alerts, out_dir, every)
@@ -48,40 +60,26 @@ def keep_mule_alerts(payments: DataFrame, out_dir: str, every: str | None = None
 
 def read_mule_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The table that `keep_mule_alerts` maintains."""
-    return read_or_empty(spark, folders.child(out_dir, "alerts"), ALERTS_SCHEMA)
+    return _alerts(spark, out_dir).read()
 
 
-def _fraud_receipts(payments: DataFrame) -> DataFrame:
-    frauds = payments.where((F.col("is_fraud") == 1) & F.col("name_dest").isNotNull())
-    return frauds.select(
-        "week", F.col("name_dest").alias("mule_account"), F.col("step").alias("first_fraud_step")
-    )
+def _alerts(spark: SparkSession, out_dir: str) -> RunLog:
+    return RunLog(spark, folders.child(out_dir, "alerts"), ALERTS_SCHEMA, "step", _earliest)
 
 
-def _first_receipts(receipts: DataFrame) -> DataFrame:
-    """An account keeps one row per week, so that a batch rewrites only its own weeks."""
-    per_week = receipts.groupBy("week", "mule_account")
-    return per_week.agg(F.min("first_fraud_step").alias("first_fraud_step"))
+def _earliest(rows: DataFrame) -> DataFrame:
+    """Merge the rows that differ only in `first_fraud_step`."""
+    same = rows.groupBy(*rows.drop("first_fraud_step").columns)
+    return same.agg(F.min("first_fraud_step").alias("first_fraud_step"))
 
 
-def _without_earlier(receipts: DataFrame, known: DataFrame) -> DataFrame:
-    earlier = known.select(
-        F.col("mule_account").alias("same_account"), F.col("first_fraud_step").alias("known_step")
-    )
-    outdone = [
-        F.col("same_account") == F.col("mule_account"),
-        F.col("known_step") < F.col("first_fraud_step"),
-    ]
-    return receipts.join(earlier, outdone, "left_anti")
+def _news(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is not stored, or only with a later first fraud."""
+    known = stored.select(key, F.col("first_fraud_step").alias("known_step"))
+    is_news = F.col("known_step").isNull() | (F.col("first_fraud_step") < F.col("known_step"))
+    return rows.join(known, key, "left").where(is_news).select(rows.columns)
 
 
-def _sent_by(payments: DataFrame, mules: DataFrame) -> DataFrame:
-    sender = F.col("name_orig").alias("mule_account")
-    sends = payments.select("txn_id", sender, "step", "amount", "week")
-    matched = balanced_join(sends, mules.drop("week"), "mule_account")
+def _sent_by(sends: DataFrame, mules: DataFrame) -> DataFrame:
+    matched = balanced_join(sends, mules, "mule_account")
     return matched.where(F.col("step") >= F.col("first_fraud_step"))
-
-
-def _one_alert_each(alerts: DataFrame) -> DataFrame:
-    payments = alerts.groupBy("txn_id", "mule_account", "step", "amount", "week")
-    return payments.agg(F.min("first_fraud_step").alias("first_fraud_step"))

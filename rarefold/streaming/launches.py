@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rarefold.plans.launches.service import RECENCY, newest_copies, parse_launch_responses
 from rarefold.runtime import folders
-from rarefold.sources.incremental import read_or_empty, upsert, write_batch
+from rarefold.sources.incremental import write_batch
 from rarefold.sources.responses import rejected_responses, response_elements
+from rarefold.sources.run_log import RunLog
 from rarefold.streaming.batches import start_batches
 
 LAUNCHES_SCHEMA = """
@@ -18,26 +19,17 @@ LAUNCHES_SCHEMA = """
     landed_cores INT"""
 COPIED_FIELDS = ("name", "date_utc", "rocket", "launchpad", "payloads")
 
-# A response lists neighbouring flights, so runs of 2^12 numbers share a partition and a batch
-# rewrites few of them. Both values fix the layout of a stored table.
-SHELF_RUN_BITS = 12
-SHELVES = 256
-
 
 def keep_launches(responses: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Upsert the newest copy of each launch into `launches` by flight number.
 
+    A batch writes only its own launches, and older copies go when runs are compacted.
     Failed and unreadable responses are appended to `rejected_responses`.
     """
-    launches, rejected = (folders.child(out_dir, n) for n in ("launches", "rejected_responses"))
 
     def merge(parsed: DataFrame, batch: int) -> None:
-        parsed.persist()
-        try:
-            write_batch(rejected_responses(parsed), rejected, batch)
-            upsert(_launch_rows(parsed), launches, batch, "shelf", newest_copies)
-        finally:
-            parsed.unpersist()
+        write_batch(rejected_responses(parsed), folders.child(out_dir, "rejected_responses"), batch)
+        _launches(parsed.sparkSession, out_dir).append(_launch_rows(parsed), batch)
 
     needed = ("flight_number", *COPIED_FIELDS, "cores")
     return start_batches(parse_launch_responses(responses, needed), merge, out_dir, every)
@@ -45,7 +37,12 @@ def keep_launches(responses: DataFrame, out_dir: str, every: str | None = None)
 
 def read_launches(spark: SparkSession, out_dir: str) -> DataFrame:
     """The table that `keep_launches` maintains."""
-    return read_or_empty(spark, folders.child(out_dir, "launches"), LAUNCHES_SCHEMA)
+    return _launches(spark, out_dir).read().drop("element_no")
+
+
+def _launches(spark: SparkSession, out_dir: str) -> RunLog:
+    schema = f"{LAUNCHES_SCHEMA}, element_no INT"
+    return RunLog(spark, folders.child(out_dir, "launches"), schema, "flight_number", newest_copies)
 
 
 def _launch_rows(parsed: DataFrame) -> DataFrame:
@@ -59,5 +56,4 @@ def _launch_rows(parsed: DataFrame) -> DataFrame:
         *COPIED_FIELDS,
         length(F.col("cores")).alias("core_count"),
         length(F.filter("cores", lambda core: core["landing_success"])).alias("landed_cores"),
-        F.pmod(F.shiftright("flight_number", SHELF_RUN_BITS), F.lit(SHELVES)).alias("shelf"),
     )

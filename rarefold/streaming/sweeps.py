@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rarefold.operators.thresholds import all_thresholds, on_own_grid, sweep_tallies, tally_scores
 from rarefold.plans.scores.decisions import FRAUD_GRIDS, MONEY_SWEEP_COLUMNS
 from rarefold.runtime import folders
-from rarefold.sources.incremental import read_or_empty
-from rarefold.sources.outputs import write_parquet
+from rarefold.sources.incremental import publish_version, read_version
 from rarefold.streaming.batches import start_batches
 
 SWEEP_SCHEMA = """
@@ -25,9 +24,10 @@ def keep_money_sweep(cases: DataFrame, out_dir: str, every: str | None = None) -
     """
     grid, per_model = all_thresholds(FRAUD_GRIDS), ["model_name"]
 
-    def publish(tallies: DataFrame, _: int) -> None:
+    def publish(tallies: DataFrame, batch: int) -> None:
         sweep = on_own_grid(sweep_tallies(tallies, grid, per_model), FRAUD_GRIDS)
-        write_parquet(sweep.select(*MONEY_SWEEP_COLUMNS), out_dir, "money_sweep")
+        table = folders.child(out_dir, "money_sweep")
+        publish_version(sweep.select(*MONEY_SWEEP_COLUMNS), table, batch)
 
     fraud_cases = cases.where(F.col("model_name").isin(list(FRAUD_GRIDS)))
     tallies = tally_scores(fraud_cases, grid, per_model)
@@ -36,4 +36,4 @@ def keep_money_sweep(cases: DataFrame, out_dir: str, every: str | None = None) -
 
 def read_money_sweep(spark: SparkSession, out_dir: str) -> DataFrame:
     """The table that `keep_money_sweep` maintains."""
-    return read_or_empty(spark, folders.child(out_dir, "money_sweep"), SWEEP_SCHEMA)
+    return read_version(spark, folders.child(out_dir, "money_sweep"), SWEEP_SCHEMA)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from rarefold.plans.fraud import deliveries
 from rarefold.plans.fraud.features import transaction_features
 from rarefold.plans.fraud.models import ReviewModel
-from rarefold.sources.incremental import upsert
+from rarefold.sources.incremental import publish_version, read_version, upsert
+from rarefold.sources.run_log import FAN_IN, RunLog
 from rarefold.sources.tables import read_table, stream_table
 from rarefold.streaming import alerts, launches, payments, queries, sweeps
 from tests.support import assert_matches_sql, frame, roc_auc, tuples
@@ -91,6 +92,38 @@ def test_a_result_table_can_be_read_before_anything_arrived(spark, tmp_path):
     assert alerts.read_mule_alerts(spark, str(tmp_path)).collect() == []
 
 
+def test_a_small_batch_leaves_a_long_history_untouched(spark, tmp_path):
+    def files():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+
+    log = RunLog(spark, str(tmp_path), "id BIGINT", "id", lambda rows: rows.distinct())
+    for batch in range(2 * FAN_IN):
+        log.append(spark.range(batch * 5000, batch * 5000 + 5001), batch)
+    history = files()
+    assert len({Path(path).parent for path in log.read().inputFiles()}) == 2
+
+    for _ in range(2):
+        log.append(spark.range(-1, 1), 2 * FAN_IN)
+    assert history.items() <= files().items()
+    assert sum(pq.read_metadata(path).num_rows for path in files().keys() - history) == 2
+    assert log.read().count() == 2 * FAN_IN * 5000 + 2
+
+    lookup = RunLog(spark, str(tmp_path), "id BIGINT", "id").near(spark.range(77, 78))
+    assert lookup.collect() == [(77,)]
+    scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 20_000
+
+
+def test_a_reader_gets_the_old_version_while_the_next_is_written(spark, tmp_path):
+    for batch in range(3):
+        publish_version(spark.range(batch, batch + 1), str(tmp_path), batch)
+    assert tuples(read_version(spark, str(tmp_path), "id BIGINT")) == [(2,)]
+    with pytest.raises(Exception, match="stopped"):
+        failing = spark.range(1).where(F.assert_true(F.col("id") < 0, "stopped").isNull())
+        publish_version(failing, str(tmp_path), 3)
+    assert tuples(read_version(spark, str(tmp_path), "id BIGINT")) == [(2,)]
+
+
 def test_a_replayed_upsert_restores_a_partition_lost_while_publishing(spark, tmp_path):
     def add(batch, rows):
         changes = frame(spark, "key STRING, part INT, n BIGINT", rows)
