@@ -41,9 +41,10 @@ SCHEMAS = {
     "landmarks": """
         landmark_id BIGINT, kind STRING, landmark_name STRING, latitude DOUBLE,
         longitude DOUBLE""",
+    "payment_files": "file_id BIGINT, delivered_at TIMESTAMP_NTZ, content STRING",
 }
 # The tables whose text may hold line breaks.
-FREE_TEXT_TABLES = ("launch_responses", "launch_pages", "mission_log")
+FREE_TEXT_TABLES = ("launch_responses", "launch_pages", "mission_log", "payment_files")
 # A stream works a larger backlog off in several batches, so that a stop repeats only one.
 MAX_BATCH_BYTES = 2**40
 

@@ -17,7 +17,7 @@ from tests.support import settings
 
 NEVER_NULL = {
     *("step", "defaulted", "model_name", "is_event", "score"),
-    *("fetched_at", "status_code", "url", "rocket_name", "pad_name"),
+    *("fetched_at", "delivered_at", "status_code", "url", "rocket_name", "pad_name"),
 }
 
 
@@ -47,12 +47,12 @@ def no_broadcast(spark):
 
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -79,3 +79,9 @@ def rough_dir(data_dir, tmp_path_factory):
             table = pa.concat_tables([table, table.take(random.integers(len(table), size=900))])
         pq.write_table(table.take(random.permutation(len(table))), folder / f"{name}.parquet")
     return str(folder)
+
+
+def _data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
