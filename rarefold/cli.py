@@ -10,15 +10,16 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rarefold.learning.pipelines import ForestSize
 from rarefold.plans.credit import cleaning as credit_cleaning
 from rarefold.plans.credit import models as credit_models
 from rarefold.plans.definitions import library_queries
-from rarefold.plans.fraud import deliveries, features, ledger, report
+from rarefold.plans.fraud import deliveries, features, ledger, raw_files, report
 from rarefold.plans.fraud import models as fraud_models
 from rarefold.plans.landing import flights, study
 from rarefold.plans.landing import models as landing_models
@@ -58,6 +59,18 @@ def load_payments(
     ledger.load_payment_log(spark, csv_dir, table, location)
 
 
+@command
+def load_raw_payments(spark: SparkSession, files: str, out_dir: str) -> DataFrame:
+    """Load stored raw payment files, and show the lines that had to be set aside."""
+    return raw_files.load_raw_log(read_input(spark, files, "payment_files"), out_dir)
+
+
+@command
+def ingest_payments(spark: SparkSession, files: str, state_dir: str) -> DataFrame:
+    """Merge new raw payment files into the current payment table, and account for each."""
+    return raw_files.merge_files(read_input(spark, files, "payment_files"), state_dir)
+
+
 @command
 def ledger_study(
     spark: SparkSession, txns: str, out_dir: str, view: str = features.FEATURE_VIEW
@@ -76,21 +89,27 @@ def copy_features(
 
 
 @command
-def detect_fraud(spark: SparkSession, txns: str, out_dir: str) -> DataFrame:
+def detect_fraud(spark: SparkSession, txns: str, out_dir: str, forest: ForestSize) -> DataFrame:
     """Train both fraud models and report money saved against review work."""
-    return fraud_models.run_detection(read_input(spark, txns, "wallet_txns"), out_dir)
+    return fraud_models.run_detection(read_input(spark, txns, "wallet_txns"), out_dir, forest)
 
 
 @command
-def train_review_model(spark: SparkSession, txns: str, model_dir: str) -> None:
+def report_on_models(spark: SparkSession, txns: str, out_dir: str, forest: ForestSize) -> None:
+    """Train both fraud models and export the stakeholder report from their held-out scores."""
+    fraud_models.report_on_models(read_input(spark, txns, "wallet_txns"), out_dir, forest)
+
+
+@command
+def train_review_model(spark: SparkSession, txns: str, model_dir: str, forest: ForestSize) -> None:
     """Train and store the model that the scoring stream uses."""
-    fraud_models.ReviewModel.train(read_input(spark, txns, "wallet_txns")).save(model_dir)
+    fraud_models.ReviewModel.train(read_input(spark, txns, "wallet_txns"), forest).save(model_dir)
 
 
 @command
 def export_report(spark: SparkSession, txns: str, scored: str, out_dir: str) -> None:
     """Export the four tables of the stakeholder report as CSV."""
-    cases = read_input(spark, scored, "scored_cases")
+    cases = report.require_fraud_scores(read_input(spark, scored, "scored_cases"))
     report.export_report(read_input(spark, txns, "wallet_txns"), cases, out_dir)
 
 
@@ -109,9 +128,19 @@ def load_borrowers(
 
 
 @command
-def credit_study(spark: SparkSession, borrowers: str, out_dir: str) -> DataFrame:
+def credit_study(
+    spark: SparkSession, borrowers: str, out_dir: str, forest: ForestSize
+) -> DataFrame:
     """Train both default models and compare them on held-out borrowers."""
-    return credit_models.run_default_study(read_input(spark, borrowers, "borrowers"), out_dir)
+    table = read_input(spark, borrowers, "borrowers")
+    return credit_models.run_default_study(table, out_dir, forest)
+
+
+@command
+def flag_borrowers(spark: SparkSession, borrowers: str, out_dir: str, forest: ForestSize) -> None:
+    """Train the default forest and flag the portfolio at its threshold."""
+    decided = credit_models.forest_decisions(read_input(spark, borrowers, "borrowers"), forest)
+    write_parquet(decided, out_dir, "forest_decisions")
 
 
 @command
@@ -268,7 +297,11 @@ def build_parser() -> argparse.ArgumentParser:
         hints = get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             kind = next(iter(get_args(hints[parameter.name])), hints[parameter.name])
-            if parameter.default is parameter.empty:
+            if kind is ForestSize:
+                for field in fields(ForestSize):
+                    option = "--forest-" + field.name.replace("_", "-")
+                    own.add_argument(option, type=int, default=field.default)
+            elif parameter.default is parameter.empty:
                 own.add_argument(parameter.name, type=kind)
             else:
                 option = "--" + parameter.name.replace("_", "-")
@@ -283,6 +316,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in library_queries().items():
             print(f"{name}: {function.__doc__.splitlines()[0]}")
         return
+    if sizes := [arguments.pop(name) for name in list(arguments) if name.startswith("forest_")]:
+        arguments["forest"] = ForestSize(*sizes)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rarefold").setLevel(logging.INFO)
     result = COMMANDS[arguments.pop("command")](build_session(), **arguments)

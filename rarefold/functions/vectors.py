@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,3 +31,56 @@ def map_vectors(
 
     ship_package(SparkSession.active())
     return F.arrow_udf(apply, result_type)(column(vectors))
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """Rows of standardised numbers and indicators, with only the raised indicators stored.
+
+    `codes` numbers the indicator that each category raises, counting on from the `numbers`, and
+    `shares` says how common it is. A category that raises none has share 0.
+    """
+
+    numbers: np.ndarray
+    codes: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def unpack(cls, vectors: np.ndarray, categories: int) -> SparseRows:
+        """From vectors that hold the numbers, then each category's code, then each one's share."""
+        first = vectors.shape[1] - 2 * categories
+        numbers, codes, shares = np.hsplit(vectors, [first, first + categories])
+        return cls(numbers, codes.astype(np.int64), shares)
+
+    def __len__(self) -> int:
+        return len(self.numbers)
+
+    def __getitem__(self, rows: np.ndarray | slice | tuple | None) -> SparseRows:
+        return SparseRows(self.numbers[rows], self.codes[rows], self.shares[rows])
+
+    @cached_property
+    def heights(self) -> np.ndarray:
+        """By how many deviations each raised indicator lies above its other value."""
+        deviation = np.sqrt(self.shares * (1 - self.shares))
+        return np.divide(1, deviation, out=np.zeros_like(deviation), where=deviation > 0)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The product with a matrix that has a row per feature. Indicators are not centred."""
+        product = self.numbers @ weights[: self.numbers.shape[1]]
+        for codes, heights in zip(self.codes.T, self.heights.T, strict=True):
+            product += heights[:, None] * weights[codes]
+        return product
+
+    def gaps(self, other: SparseRows, power: int) -> np.ndarray:
+        """The sum of all absolute differences to that `power`, for rows that broadcast in pairs."""
+        total = 0.0
+        for own, theirs in zip(self.numbers.T, other.numbers.T, strict=True):
+            total = total + np.abs(own - theirs) ** power
+        sides = (self.codes.T, other.codes.T, self.heights.T**power, other.heights.T**power)
+        for own, theirs, own_rise, their_rise in zip(*sides, strict=True):
+            total = total + (own != theirs) * (own_rise + their_rise)
+        return total.T
+
+    def all_gaps(self, other: SparseRows, power: int) -> np.ndarray:
+        """The matrix of `gaps` from each of these rows to each of the `other`."""
+        return self[:, None].gaps(other[None], power)

@@ -1,5 +1,5 @@
 """Classifiers and their tuning.
 
-Forests and single logistic models come from MLlib. Long boosting runs and grid searches would take
-MLlib thousands of passes over the data, so here their trees, candidates and folds share passes.
+Forests, boosted trees and single logistic models come from MLlib. A grid search would take MLlib
+thousands of fits, so here its candidates and folds share their passes over the data.
 """

@@ -8,16 +8,23 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarefold.learning.boosting import BoostedTrees
-from rarefold.learning.pipelines import fit_pipelines, random_forest, score_cases, with_score
+from rarefold.learning.pipelines import (
+    ForestSize,
+    RandomForest,
+    boosted_trees,
+    fit_pipelines,
+    score_cases,
+    with_score,
+)
 from rarefold.operators.rates import rate_by
 from rarefold.operators.splits import holdout
-from rarefold.operators.thresholds import apply_threshold
+from rarefold.operators.thresholds import apply_threshold, threshold_sweep
 from rarefold.plans.credit.cleaning import BorrowerCleaner, clean_borrowers
 from rarefold.plans.scores import decisions
 from rarefold.plans.scores.evaluation import evaluate_models, store_models_and_scores
 from rarefold.runtime import folders
 from rarefold.runtime.reporting import report
+from rarefold.runtime.scratch import materialize
 from rarefold.sources.outputs import write_model
 
 TEST_FRACTION = 0.3
@@ -32,12 +39,14 @@ def split_borrowers(borrowers: DataFrame) -> DataFrame:
 
 
 def train_models(
-    split: DataFrame, names: Sequence[str] = ("forest", "boosted")
+    split: DataFrame,
+    names: Sequence[str] = ("forest", "boosted"),
+    forest: ForestSize = ForestSize(),
 ) -> dict[str, PipelineModel]:
     """Fit pipelines from raw borrowers to a score, learning all statistics from training rows."""
     estimators = {
-        "forest": random_forest(trees=100, seed=SEED),
-        "boosted": BoostedTrees(trees=400, depth=4, rate=0.05, sampling=0.9, seed=SEED),
+        "forest": RandomForest(trees=100, seed=SEED, size=forest),
+        "boosted": boosted_trees(trees=400, depth=4, rate=0.05, sampling=0.9, seed=SEED),
     }
     train = split.where(~F.col("is_test"))
     cleaner = BorrowerCleaner.learn(train)
@@ -46,18 +55,31 @@ def train_models(
     return fit_pipelines(train, "borrower_id", features, "defaulted", chosen, [cleaner])
 
 
-def run_default_study(borrowers: DataFrame, out_dir: str) -> DataFrame:
+def run_default_study(
+    borrowers: DataFrame, out_dir: str, forest: ForestSize = ForestSize()
+) -> DataFrame:
     """Train both models and return their comparison on the same held-out borrowers.
 
     `out_dir` receives the models, the `test_scores`, and the reports of `evaluate_models`.
     """
     split = split_borrowers(borrowers)
-    models = train_models(split)
+    models = train_models(split, forest=forest)
     test_scores = score_cases(split.where("is_test"), models, "borrower_id", "defaulted")
     scored = store_models_and_scores(models, test_scores, out_dir)
     return evaluate_models(scored, decisions.FINE_GRID, out_dir)
 
 
+def forest_decisions(borrowers: DataFrame, forest: ForestSize = ForestSize()) -> DataFrame:
+    """Train the forest, and give every borrower a `score` and whether that is `flagged`."""
+    split, threshold = split_borrowers(borrowers), decisions.OPERATING_THRESHOLDS["credit_forest"]
+    scored = with_score(split, train_models(split, ["forest"], forest)["forest"])
+    scored = materialize(scored.select("borrower_id", "defaulted", "is_test", "score"), "scores")
+    held_out = scored.where("is_test").withColumnRenamed("defaulted", "is_event")
+    figures = threshold_sweep(held_out, [threshold]).select("flagged_pct", "precision", "recall")
+    report(f"Review load and quality on held-out borrowers at {threshold}", figures)
+    return apply_threshold(scored, threshold)
+
+
 def train_portfolio_model(split: DataFrame, model_dir: str) -> PipelineModel:
     """Fit the boosted model and store it, cleaning included, for `score_portfolio`."""
     model = train_models(split, ["boosted"])["boosted"]

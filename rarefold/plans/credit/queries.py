@@ -142,5 +142,10 @@ def credit_portfolio_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("borrower_id", LABEL, "is_test", "score", "flagged")
 
 
+def credit_forest_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The portfolio as the fully grown forest scores it, flagged at that model's threshold."""
+    return models.forest_decisions(_borrowers(spark, data_dir))
+
+
 def _borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "borrowers")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefold.operators.rates import count_matching
-from rarefold.plans.fraud import features, ledger, models, network, report
+from rarefold.plans.fraud import features, ledger, models, network, raw_files, report
 from rarefold.runtime.scratch import scratch_folder
 from rarefold.sources.database import Database
 from rarefold.sources.tables import read_table
@@ -132,5 +132,23 @@ def fraud_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.report_figures(report.export_report(_payments(spark, data_dir), scored, out_dir))
 
 
+def fraud_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stakeholder report from the held-out scores of the two models trained in this run."""
+    out_dir = scratch_folder(spark, "model-report")
+    return report.report_figures(models.report_on_models(_payments(spark, data_dir), out_dir))
+
+
+def fraud_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that a load of the raw payment files sets aside, each with its place and reason."""
+    files = read_table(spark, data_dir, "payment_files")
+    return raw_files.load_raw_log(files, scratch_folder(spark, "raw-load"))
+
+
+def payment_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the raw files into one current payment table; gives what became of each file's lines."""
+    files = read_table(spark, data_dir, "payment_files")
+    return raw_files.merge_files(files, scratch_folder(spark, "ingest"))
+
+
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "wallet_txns")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarefold.functions.dates import cycle_position
-from rarefold.functions.numbers import as_double
+from rarefold.functions.numbers import as_double, money_sum_or_zero
 from rarefold.operators.rates import rate_by
 from rarefold.operators.shape import stack
 from rarefold.plans.scores.decisions import FRAUD_GRIDS, gains_with_baseline, money_sweep
@@ -30,6 +30,23 @@ def hourly_stats(txns: DataFrame) -> DataFrame:
     )
 
 
+def holdout_stats(scored: DataFrame) -> DataFrame:
+    """The rows, frauds and stolen money of the held-out cases, which all fraud models share."""
+    is_fraud = F.col("is_event") == 1
+    return scored.where(F.col("model_name") == next(iter(FRAUD_GRIDS))).agg(
+        F.count("*").alias("test_rows"),
+        F.count_if(is_fraud).alias("test_frauds"),
+        money_sum_or_zero(F.when(is_fraud, F.col("amount"))).alias("money_at_stake"),
+    )
+
+
+def require_fraud_scores(scored: DataFrame) -> DataFrame:
+    """Fail on scores that would leave the sweep and the gains of the report empty."""
+    if scored.where(F.col("model_name").isin(list(FRAUD_GRIDS))).isEmpty():
+        raise ValueError(f"The scores hold no case of the models {list(FRAUD_GRIDS)}")
+    return scored
+
+
 def export_report(txns: DataFrame, scored: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Replace the four report tables in `out_dir` as CSV, and return them as read back."""
     fraud_cases = scored.where(F.col("model_name").isin(list(FRAUD_GRIDS)))
@@ -54,6 +71,7 @@ def report_figures(tables: dict[str, DataFrame]) -> DataFrame:
         "hourly_stats": (F.lit("all"), F.col("hour_of_day")),
         "threshold_sweep": (model, hundredths),
         "gains_curve": (model, F.col("point_no")),
+        "holdout": (F.lit("all"), F.lit(0)),
     }
     return stack({name: _figures(table, *axes[name]) for name, table in tables.items()}, "report")
 

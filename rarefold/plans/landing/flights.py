@@ -48,9 +48,14 @@ def label_flights(flights: DataFrame, out_dir: str) -> DataFrame:
 
 def encode_flights(flights: DataFrame, out_dir: str) -> DataFrame:
     """Store the sparse `feature_matrix` and its `feature_columns`, and return the matrix rows."""
+    return write_parquet(matrix_rows(flights, out_dir), out_dir, "feature_matrix")
+
+
+def matrix_rows(flights: DataFrame, out_dir: str) -> DataFrame:
+    """The rows of the sparse feature matrix, whose `feature_columns` are stored."""
     matrix = sparse_matrix(flights, "flight_number", NUMERIC_FEATURES, CATEGORICAL_FEATURES)
     write_report(matrix.columns, out_dir, "feature_columns")
-    return write_parquet(matrix.rows, out_dir, "feature_matrix")
+    return matrix.rows
 
 
 def export_dense_matrix(flights: DataFrame, out_dir: str) -> DataFrame:

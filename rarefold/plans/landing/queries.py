@@ -92,6 +92,11 @@ def landing_logistic_fit(spark: SparkSession, data_dir: str, cost: float = 0.1)
     return scored.select("flight_number", "landed", "probability")
 
 
+def landing_predictor_strength(spark: SparkSession, data_dir: str, cost: float = 0.1) -> DataFrame:
+    """How well each feature explains landing alone, and how much the model loses without it."""
+    return models.predictor_strength(_labelled(spark, data_dir), cost)
+
+
 def landing_logistic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight as predicted by the logistic model that cross-validates best."""
     return _tuned(spark, data_dir, "logistic", "cost")

@@ -8,14 +8,16 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from rarefold.learning import boosting, passes, trees
-from rarefold.learning.boosting import BoostedModel, BoostedTrees
+from rarefold.functions.vectors import SparseRows
+from rarefold.learning import passes, trees
 from rarefold.learning.examples import Examples
 from rarefold.learning.features import FeatureSpace
+from rarefold.learning.hinge import Design, fit_hinge
 from rarefold.learning.isolation import IsolationForest
-from rarefold.learning.kernels import Kernel, bases
-from rarefold.learning.linear import LogisticGrid, SupportVectorGrid
-from rarefold.learning.pipelines import fit_model, with_score
+from rarefold.learning.kernels import Kernel, Landmarks
+from rarefold.learning.linear import LogisticGrid
+from rarefold.learning.pipelines import ForestSize, RandomForest, fit_model
+from rarefold.learning.support_vectors import SupportVectorGrid
 from rarefold.learning.trees import TreeGrid
 from rarefold.learning.voting import NeighbourGrid
 from tests.support import frame
@@ -52,16 +54,34 @@ def test_sums_pass_through_several_levels_of_tasks(spark):
     rows = spark.range(1000, numPartitions=40)
     sums = passes.add_up(rows, 40, measure, finish=lambda key, total: total + key)
     assert {key: list(total) for key, total in sums.items()} == {0: [499500, 40], 7: [87]}
+    assert list(passes.add_up(rows, 40, measure)[0]) == [499500, 40]
 
 
 def test_feature_space_fills_encodes_and_scales_by_training_rows(spark):
     schema = "mass DOUBLE, flat INT, orbit STRING, none STRING"
     train = [(1.0, 5, "LEO"), (None, 5, "LEO"), (5.0, 5, "GTO"), (6.0, 5, None), (8.0, 5, "SSO")]
     table = frame(spark, schema, train)
-    space = FeatureSpace.fit(table, 5, ["mass", "flat"], ["orbit", "none"], max_levels=2)
-    dense = space.expand(np.array([row[0] for row in table.select(space.packed()).collect()]))
-    by_hand = np.array([[1, 0, 1], [5, 0, 1], [5, 1, 0], [6, 0, 0], [8, 0, 0]])
-    np.testing.assert_allclose(dense, np.insert(standardised(by_hand), 1, 0, axis=1), atol=1e-12)
+    space = FeatureSpace.fit(table, 5, ["mass", "flat"], ["orbit", "none"])
+    x = space.layout.unpack(np.array([row.vector for row in space.with_vector(table).collect()]))
+    by_hand = [[1, 0, 1, 0], [5, 0, 1, 0], [5, 1, 0, 0], [6, 0, 0, 0], [8, 0, 0, 1]]
+    dense = standardised(np.array(by_hand))
+    assert space.layout.levels == (3, 0)
+    np.testing.assert_allclose(x.all_gaps(x, 1), np.abs(dense[:, None] - dense).sum(axis=2))
+    kernels = [Kernel("poly"), Kernel("sigmoid")]
+    cubes, tangents = Landmarks(x, space.layout.centre).bases(kernels, x)
+    np.testing.assert_allclose(cubes, (dense @ dense.T) ** 3)
+    np.testing.assert_allclose(tangents, np.tanh(dense @ dense.T))
+
+
+def test_the_rarest_of_many_values_can_decide_the_label(spark):
+    serials = [f"common {n // 9}" for n in range(9 * 520)] + ["rare"] * 6
+    rows = [(n, int(serial == "rare"), n % FOLDS, 0.0, serial) for n, serial in enumerate(serials)]
+    split = frame(spark, "id BIGINT, y INT, fold INT, x DOUBLE, serial STRING", rows)
+    split = split.withColumn("is_test", F.lit(False))
+    grids = (LogisticGrid([1.0]), SupportVectorGrid(["linear"], [1.0]), NeighbourGrid([3]))
+    with Examples.prepared(split, "id", "y", ["x"], ["serial"], FOLDS) as examples:
+        assert examples.layout.width == 522
+        assert [grid.search(examples).cv_accuracy for grid in grids] == [1.0] * 3
 
 
 def test_logistic_search_equals_newtons_method(spark):
@@ -89,13 +109,14 @@ def test_logistic_search_equals_newtons_method(spark):
     assert (predictions(winner, examples) == newton(best)(x, y, x)).all()
 
 
-@pytest.mark.parametrize("name", ["linear", "rbf", "poly"])
+@pytest.mark.parametrize("name", ["rbf", "poly"])
 def test_landmark_features_reproduce_the_kernel(name):
     x = np.random.default_rng(2).normal(size=(30, 3))
     squared_distances = ((x[:, None] - x) ** 2).sum(axis=2)
-    exact = {"linear": x @ x.T, "rbf": np.exp(-squared_distances / 2), "poly": (x @ x.T / 2) ** 3}
+    exact = {"rbf": np.exp(-squared_distances / 2), "poly": (x @ x.T / 2) ** 3}
     kernel = Kernel(name, gamma=0.5)
-    features = next(bases([kernel], x, x)) @ kernel.whitening(x)
+    landmarks = Landmarks(SparseRows.unpack(x, categories=0), centre=0.0)
+    features = next(landmarks.bases([kernel], landmarks.rows)) @ landmarks.whitening(kernel)
     np.testing.assert_allclose(features @ features.T, exact[name], atol=1e-6)
 
 
@@ -111,10 +132,34 @@ def test_the_linear_kernel_agrees_with_mllib(spark):
     assert (predictions(winner, examples) == expected).mean() > 0.985
 
 
+@pytest.mark.parametrize("cost", [1e-3, 1.0, 1e3, 1e12])
+def test_no_step_away_from_a_hinge_fit_lowers_its_objective(cost):
+    random = np.random.default_rng(11)
+    dense = np.c_[random.normal(size=(200, 2)), np.ones(200)]
+    design = Design(dense, random.integers(3, size=200), np.full(200, 2.0), width=3)
+    labels = design.times(random.normal(size=6)) + 2 * random.normal(size=200) > 0
+
+    def objective(weights):
+        losses = np.maximum(1 - (2 * labels - 1) * design.times(weights), 0)
+        return cost * losses.sum() + weights[:-1] @ weights[:-1] / 2
+
+    fitted = fit_hinge(design, labels, cost, max_steps=60)
+    steps = random.normal(size=(3000, 6)) * 10.0 ** random.uniform(-4, 0, (3000, 1))
+    assert min(map(objective, fitted + steps)) > objective(fitted) * (1 - 2e-6)
+
+
+def test_a_fit_that_is_cut_short_raises_an_error(spark):
+    x = np.random.default_rng(12).normal(size=(60, 2))
+    with prepared(spark, x, x[:, 0] > 0) as examples:
+        for grid in (LogisticGrid(max_passes=2), SupportVectorGrid(["linear"], max_steps=2)):
+            with pytest.raises(Exception, match="did not converge"):
+                grid.search(examples)
+
+
 def test_only_a_curved_kernel_separates_a_disc_from_its_surroundings(spark):
     x = np.random.default_rng(3).normal(size=(400, 2))
     y = (x**2).sum(axis=1) < 1.4
-    grid = SupportVectorGrid(kernels=("linear", "rbf"), costs=[10], gammas=[0.5], max_passes=12)
+    grid = SupportVectorGrid(kernels=("linear", "rbf"), costs=[10], gammas=[0.5])
     with prepared(spark, x, y) as examples:
         winner = grid.search(examples)
     assert winner.params["kernel"] == "rbf" and winner.cv_accuracy > 0.95
@@ -140,7 +185,7 @@ def recursive_tree(criterion, max_depth, min_leaf, min_split):
 
 
 def test_tree_search_equals_growing_every_candidate_on_its_own(spark, monkeypatch):
-    monkeypatch.setattr(trees, "NODES_PER_PASS", 25)
+    monkeypatch.setattr(trees, "FEATURES_PER_PASS", 25)
     random = np.random.default_rng(4)
     x = random.integers(24, size=360).astype(float)
     y = (x // 4 % 2 == 1) ^ (random.random(360) < 0.15)
@@ -165,6 +210,22 @@ def test_random_cuts_also_learn_given_depth(spark):
     assert (winner.params["max_depth"], winner.cv_accuracy) == (7, 1.0)
 
 
+def test_a_tree_can_split_on_a_very_rare_flag(spark):
+    x = np.zeros((20_000, 1))
+    x[:3] = 1
+    grid = TreeGrid(["gini"], ["best"], max_depths=[2], min_leaves=[1], min_splits=[2])
+    with prepared(spark, x, x[:, 0]) as examples:
+        assert grid.search(examples).cv_accuracy == 1.0
+
+
+def test_each_node_tries_its_own_uniform_square_root_of_the_features():
+    features, luck = trees.draw_features(np.arange(20_000, dtype=np.uint64), width=117)
+    subsets = set(map(frozenset, features.tolist()))
+    assert len(subsets) == 20_000 and set(map(len, subsets)) == {10}
+    np.testing.assert_allclose(np.bincount(features.ravel()), 200_000 / 117, rtol=0.1)
+    assert 0 <= luck.min() and luck.max() < 1 and luck.mean() == pytest.approx(0.5, abs=0.01)
+
+
 def test_neighbour_search_equals_voting_by_all_distances(spark):
     random = np.random.default_rng(6)
     x = standardised(random.normal(size=(200, 3)))
@@ -186,50 +247,14 @@ def test_neighbour_search_equals_voting_by_all_distances(spark):
     assert (predictions(winner, examples) == voters[tuple(winner.params.values())](x, y, x)).all()
 
 
-def boost_one_by_one(x, y, count, depth, rate):
-    """Second-order boosting in which each tree is finished before the next one starts."""
-
-    def leaves(rows, gradient, curvature, level):
-        def worth(side):
-            return gradient[side].sum() ** 2 / (curvature[side].sum() + 1)
-
-        sides = [x[:, n] <= cut for n in range(x.shape[1]) for cut in np.unique(x[:, n])]
-        left = max(sides, key=lambda side: worth(rows & side) + worth(rows & ~side))
-        if level == depth:
-            return rows * -gradient[rows].sum() / (curvature[rows].sum() + 1)
-        return sum(leaves(rows & side, gradient, curvature, level + 1) for side in (left, ~left))
-
-    margin = np.zeros(len(x))
-    for _ in range(count):
-        p = 1 / (1 + np.exp(-margin))
-        margin += rate * leaves(np.full(len(x), True), p - y, p * (1 - p), 0)
-    return 1 / (1 + np.exp(-margin))
-
-
-@pytest.mark.parametrize(
-    ("count", "depth", "rate", "mean_error"), [(6, 1, 0.3, 1e-9), (48, 3, 0.05, 0.02)]
-)
-def test_overlapping_trees_follow_one_by_one_boosting(
-    spark, monkeypatch, tmp_path, count, depth, rate, mean_error
-):
-    monkeypatch.setattr(boosting, "TREES_PER_REWRITE", count // 2)
-    random = np.random.default_rng(7)
-    x = random.integers(6, size=(2000, 3)).astype(float)
-    y = 1.0 * (random.random(2000) < 0.15 + 0.5 * (x[:, 0] > 2) * (x[:, 1] < 4) + 0.05 * x[:, 2])
-    table = frame(spark, "id BIGINT, x ARRAY<DOUBLE>, label DOUBLE", zip(range(2000), x, y))
-    examples = table.withColumns({"features": array_to_vector("x"), "weight": F.lit(1.0)})
-
-    BoostedTrees(count, depth, rate, sampling=1.0, seed=0).fit(examples).save(str(tmp_path / "m"))
-    scores = with_score(examples, BoostedModel.load(str(tmp_path / "m"))).toPandas().score
-    assert np.abs(scores - boost_one_by_one(x, y, count, depth, rate)).mean() < mean_error
-
-
-def test_each_boosted_tree_samples_its_own_share_of_rows_and_features():
-    booster = BoostedTrees(2, 4, 0.1, sampling=0.8, seed=0)
-    hashes = np.random.default_rng(8).integers(-(2**63), 2**63, size=20_000)
-    first, second = (booster.sampled_rows(tree, hashes) for tree in (0, 1))
-    assert [first.mean(), (first & second).mean()] == pytest.approx([0.8, 0.64], abs=0.02)
-    assert booster.sampled_features(0, 5).sum() == 4
+def test_a_forest_keeps_to_its_size(spark):
+    noise = [F.pmod(F.hash("id", F.lit(n)), F.lit(50)).cast("double") for n in range(3)]
+    examples = spark.range(3000, numPartitions=2).withColumns(
+        {"features": array_to_vector(F.array(*noise[:2])), "label": noise[2] % 2, "weight": F.lit(1)}
+    )
+    sizes = (ForestSize(), ForestSize(depth=3), ForestSize(max_labelled_rows=300))
+    full, shallow, sampled = (RandomForest(2, 0, size).fit(examples).trees[0] for size in sizes)
+    assert full.depth > 15 and shallow.depth == 3 and sampled.numNodes < full.numNodes / 5
 
 
 def test_the_odd_point_is_easiest_to_isolate(spark):
