@@ -25,6 +25,8 @@ from rarefold.llm.counts import most_frequent
 from rarefold.llm.kneser_ney import ClassModels
 from rarefold.llm.tables import ids_and_texts
 from rarefold.llm.words import AT_PUNCTUATION, Batches, text_bytes, text_chunks, text_function
+from rarefold.operators.splits import sample_exactly
+from rarefold.runtime.scratch import materialize
 from rarefold.runtime.shipping import ship_package
 from rarefold.runtime.sizing import collect_bounded, spread
 
@@ -65,7 +67,7 @@ def fit_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     max_labelled_rows: int = 500_000,
-    max_ngrams: int = 2_000_000,
+    max_ngrams: int = 500_000,
     discount: float = 0.75,
 ) -> ToxicityModel:
     """Train on the whole texts of the documents that `labels` marks 0 or 1.
@@ -79,17 +81,8 @@ def fit_toxicity(
     spark = docs.sparkSession
     ship_package(spark)
     texts = ids_and_texts(docs, id_col, text_col)
-    sample = (
-        labels.select(column(id_col).cast("long"), column(label_col).cast("int"))
-        .toDF("doc_id", "label")
-        .where(F.col("label").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-        .join(texts, "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_labelled_rows)
-    )
-    known = spark.createDataFrame(sample.toArrow(), sample.schema)
+    given = labels.select(column(id_col).cast("long"), column(label_col).cast("int"))
+    known = _sampled_labels(given.toDF("doc_id", "label"), texts, max_labelled_rows)
     examples = spread(texts).join(F.broadcast(known), "doc_id").select("text", "label")
 
     words = _summed(examples, _word_tallies, "text BINARY")
@@ -129,6 +122,16 @@ def drop_toxic(
     return scored.where(model.probability(F.col("fits")) < threshold).select("row.*")
 
 
+def _sampled_labels(labels: DataFrame, texts: DataFrame, most: int) -> DataFrame:
+    """One label each for at most `most` of the `texts`."""
+    usable = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").max("label")
+    usable = usable.toDF("doc_id", "label").join(texts, "doc_id", "left_semi")
+    usable = materialize(usable, "labels")
+    if usable.count() <= most:
+        return usable
+    return materialize(sample_exactly(usable, "doc_id", most, seed=0).drop("draw_no"), "labels")
+
+
 def _summed(rows: DataFrame, tally: Callable[[Batches], Batches], key: str) -> DataFrame:
     tallies = rows.mapInArrow(tally, ", ".join([key, *(f"{name} BIGINT" for name in _TALLIES)]))
     return tallies.groupBy(tallies.columns[0]).agg(*(F.sum(name).alias(name) for name in _TALLIES))
