@@ -164,7 +164,7 @@ def _links(
     members: DataFrame, texts: DataFrame, similarity: Similarity, group_weight: int
 ) -> DataFrame:
     """Verified links, as `anchor` and `doc_id`, that connect whatever all links would."""
-    wanted = materialize(texts.join(members, "doc_id", "left_semi"), "texts")
+    wanted = materialize(texts.join(members, "doc_id", "left_semi").distinct(), "texts")
     crowded = members.groupBy("anchor").agg(_weight().alias("weight"))
     crowded = crowded.where(F.col("weight") > group_weight).select("anchor")
     settled = materialize(
