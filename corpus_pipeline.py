@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from rarefold.llm.count_tree import Similarity
 from rarefold.llm.decontamination import drop_contaminated
 from rarefold.llm.jaccard_join import drop_near_copies
-from rarefold.llm.queries import packing_plan
+from rarefold.llm.packing import Packing, pack
+from rarefold.llm.queries import SEQUENCE_TOKENS, training_pieces
 from rarefold.llm.secret_scan import redact_secrets
 from rarefold.llm.tables import read_corpus
 from rarefold.llm.toxicity import drop_toxic, fit_toxicity
@@ -49,8 +50,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence; a null text is its end token alone."""
-    return packing_plan(docs)
+    """The token ids of every piece of every document, with the piece's sequence and offset.
+
+    A null or empty text is its end token alone.
+    """
+    return pack(training_pieces(docs), Packing(SEQUENCE_TOKENS))
 
 
 STAGES = [

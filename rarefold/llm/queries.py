@@ -152,14 +152,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of at most 1,024 tokens."""
-    return packing_plan(read_corpus(spark, data_dir, "documents"))
+    pieces = training_pieces(read_corpus(spark, data_dir, "documents"))
+    return pack(_with_checksum(pieces), Packing(SEQUENCE_TOKENS))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Pack `docs` into training sequences, giving a checksum for the ids of each piece."""
-    encoding = Encoding(tokenizer_file("byte_bpe_50k.json"), END_ID)
-    pieces = _with_checksum(cut_pieces(docs, encoding, SEQUENCE_TOKENS))
-    return pack(pieces, Packing(SEQUENCE_TOKENS))
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of `docs`, in pieces that fit a training sequence."""
+    return cut_pieces(docs, Encoding(tokenizer_file("byte_bpe_50k.json"), END_ID), SEQUENCE_TOKENS)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
