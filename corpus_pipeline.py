@@ -7,7 +7,6 @@ the last return the columns that they were given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rarefold.llm.count_tree import Similarity
 from rarefold.llm.decontamination import drop_contaminated

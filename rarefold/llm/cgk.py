@@ -77,7 +77,8 @@ class ItemIndex:
         regions: list[list[int]] = []
         for group in self._groups:
             items, starts = group.collisions(words, known_before)
-            for item, start, text in np.column_stack([items, starts, words.text_of(starts)]).tolist():
+            collisions = np.column_stack([items, starts, words.text_of(starts)])
+            for item, start, text in collisions.tolist():
                 size = len(self._items[item])
                 low = max(start - size, int(words.offsets[text]))
                 high = min(start + 2 * size, int(words.offsets[text + 1]))
@@ -182,7 +183,8 @@ class _SizeGroup:
         # An edit spoils at most two pairs of neighbouring words. A window with fewer pairs from
         # any item than that leaves cannot be an occurrence, so it need not be embedded.
         known_to_end = np.pad(known_before, (0, self._width), "edge")[self._width - 1 : -2]
-        starts = np.flatnonzero(known_to_end - known_before[:-1] >= self._width - 1 - 2 * self._edits)
+        least_known = self._width - 1 - 2 * self._edits
+        starts = np.flatnonzero(known_to_end - known_before[:-1] >= least_known)
         tables = len(self._walks) * WALKS_AT_ONCE * TABLES_PER_WALK
         at_once = max(_CELLS // max(tables, self._width), 1)
         found = [np.empty(0, np.int64)]

@@ -14,9 +14,10 @@ thus left as it is. All of it is Spark expressions.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,17 +44,17 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
     def __post_init__(self) -> None:
-        controls = self._controls
-        if any(one in other for i, one in enumerate(controls) for other in controls[:i] + controls[i + 1 :]):
+        if any(one in other for one, other in permutations(self._controls, 2)):
             raise ValueError("No control string may be empty, repeated or part of another")
         if set(self._leads) & set("&#;0123456789"):
             raise ValueError("No control string may start with a character of an escape")
 
     def render(self, turns: Column, escaping: int) -> Column:
-        """A struct of the `text` of an array of turns, and the `loss_spans` of its trained content."""
+        """A struct of the `text` of an array of turns and the `loss_spans` of trained content."""
 
         def parts(turn: Column) -> Column:
-            named = F.concat(F.lit(self.other[0]), self._escape(turn["role"], escaping), F.lit(self.other[1]))
+            name = self._escape(turn["role"], escaping)
+            named = F.concat(F.lit(self.other[0]), name, F.lit(self.other[1]))
             opening, closing = (
                 _mapped(turn["role"], {role: ends[side] for role, ends in self.markers.items()})
                 for side in (0, 1)
@@ -169,7 +170,7 @@ def _reference(character: str) -> str:
     return f"&#{ord(character)};"
 
 
-def _any_of(literals) -> str:
+def _any_of(literals: Iterable[str]) -> str:
     return "|".join(map(re.escape, literals))
 
 

@@ -149,10 +149,13 @@ class Classes:
         return least[self.label]
 
 
-def _child_pairs(one: np.ndarray, other: np.ndarray, boxes: _Boxes) -> tuple[np.ndarray, np.ndarray]:
+def _child_pairs(
+    one: np.ndarray, other: np.ndarray, boxes: _Boxes
+) -> tuple[np.ndarray, np.ndarray]:
     """The children of these node pairs that have a block in common, each unordered pair once."""
     first, second = np.divmod(np.arange(FAN_OUT**2), FAN_OUT)
-    one, other = (one[:, None] * FAN_OUT + first).ravel(), (other[:, None] * FAN_OUT + second).ravel()
+    one = (one[:, None] * FAN_OUT + first).ravel()
+    other = (other[:, None] * FAN_OUT + second).ravel()
     exist = (one <= other) & (other < len(boxes.corner))
     one, other = one[exist], other[exist]
     touch = boxes.last_block[one] >= boxes.first_block[other]

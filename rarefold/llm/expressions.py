@@ -15,7 +15,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def places(count: Column) -> Column:
     """The array 0, 1, ..., `count` - 1, which is empty unless `count` is positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    none = F.array().cast("array<int>")
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(none)
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -72,9 +72,10 @@ def similarity_classes(
     of_set = sets.join(classes, "doc_id", "left").select(
         "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
     )
-    rows = balanced_join(profiles.select("doc_id", "size", "fingerprint"), of_set, "fingerprint", "left")
+    rows = profiles.select("doc_id", "size", "fingerprint")
+    rows = balanced_join(rows, of_set, "fingerprint", "left")
     component = F.when(can_link, F.col("component_id")).otherwise(F.col("doc_id"))
-    result = rows.select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"))
+    result = rows.select("doc_id", "size", component).toDF("doc_id", "n_shingles", "component_id")
     result = materialize(result, "classes")
     release(profiles)
     return result
@@ -98,7 +99,8 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     totals = repeats.groupBy("shingle").agg(F.sum("count").alias("count"))
     common = most_frequent(totals, F.col("count"), COMMON_SHINGLES)
     frequencies = tasks.Frequencies(*(values.to_numpy() for values in common.columns))
-    describe = partial(tasks.profiles, similarity, texts.sparkSession.sparkContext.broadcast(frequencies))
+    shared = texts.sparkSession.sparkContext.broadcast(frequencies)
+    describe = partial(tasks.profiles, similarity, shared)
     return materialize(texts.mapInArrow(describe, from_arrow_schema(tasks.PROFILE)), "profiles")
 
 
@@ -201,7 +203,8 @@ def _tiles(members: DataFrame, group_weight: int) -> DataFrame:
     draw, n_open, n_settled = F.hash("doc_id"), F.col("open"), F.col("settled")
     own = F.when(is_open, F.pmod(draw, n_open)).otherwise(n_open + F.pmod(draw, n_settled))
     others = places(F.when(is_open, n_open + n_settled).otherwise(n_open))
-    paired = members.join(chunks, "anchor").select("*", own.alias("own"), F.explode(others).alias("other"))
+    dealt = members.join(chunks, "anchor").withColumn("own", own)
+    paired = dealt.withColumn("other", F.explode(others))
     tile = F.xxhash64("anchor", F.least("own", "other"), F.greatest("own", "other"))
     return paired.select(tile.alias("tile"), "doc_id")
 

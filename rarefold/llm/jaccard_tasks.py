@@ -10,7 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
 
-from rarefold.llm.arrays import KeyTable, offsets_of, run_offsets
+from rarefold.llm.arrays import KeyTable, run_offsets
 from rarefold.llm.count_tree import Classes, CountTree, Similarity
 from rarefold.llm.words import Batches, chunk_slices, shingle_sets, text_chunks
 
@@ -30,7 +30,7 @@ _GROUP_BYTES = 4 << 20
 
 
 class Frequencies:
-    """Counts of common shingles; any other counts 0. They order shingles and never decide a link."""
+    """Counts of common shingles; any other counts 0. They set an order, and never decide a link."""
 
     def __init__(self, shingles: np.ndarray, counts: np.ndarray) -> None:
         self._table, self._counts = KeyTable(shingles.view(np.uint64)), counts.astype(np.float32)

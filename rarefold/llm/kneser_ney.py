@@ -25,7 +25,7 @@ LEAST_RATIO = 8.0
 
 @dataclass(frozen=True)
 class _Order:
-    """P(byte | context) = `discounted` of the n-gram + `backoff` of the context * P(lower order)."""
+    """P(byte | context) is the n-gram's `discounted` plus the context's `backoff` * P(lower)."""
 
     length: int
     grams: np.ndarray
@@ -50,7 +50,7 @@ class ClassModels:
     def _add_orders(
         self, length: int, grams: np.ndarray, own: np.ndarray, shared: np.ndarray, texts: np.ndarray
     ) -> np.ndarray:
-        """Estimate all orders up to `length`, and return its n-grams that tell the classes apart."""
+        """Estimate all orders up to `length`; return its n-grams that tell the classes apart."""
         distinctive = _is_distinctive(texts)
         if length > 1:
             # Lower orders count the different bytes that an n-gram continues.
@@ -58,7 +58,8 @@ class ClassModels:
             continuations = _sums(suffix, texts > 0), np.bincount(suffix)
             parts = self._add_orders(length - 1, shorter, *continuations, _sums(suffix, texts))
             # However rare, an n-gram that holds a distinctive one is distinctive too.
-            distinctive |= np.isin(grams >> 8, parts) | np.isin(grams & LOW_BYTES[length - 1], parts)
+            distinctive |= np.isin(grams >> 8, parts)
+            distinctive |= np.isin(grams & LOW_BYTES[length - 1], parts)
         used = np.where(distinctive[:, None], own, shared[:, None])
         self._orders.append(_estimate(length, grams, used, shared, self._discount))
         return grams[distinctive]

@@ -38,11 +38,11 @@ def scan_licenses(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Match `templates`, pairs of a label and markup, against every whole text. Nothing is shuffled.
+    """Match `templates`, pairs of a label and markup, against every whole text, without a shuffle.
 
     Gives `doc_id`, `n_words`, the distinct sorted `labels`, a `score` from 0 to 1 that grows with
     the longest literal wording found, and `matches`. Each of those has the `template` by its place
-    in the list, its `label`, its `start` and `end` in words from 0, and its literal `wording` count.
+    in the list, its `label`, its `start` and `end` in words from 0, and its literal `wording`.
     Where optional regions let one notice match in several extents, only the widest is listed.
 
     A null or empty text has no words, no matches and score 0. Every row gives one row, also with a

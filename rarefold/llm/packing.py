@@ -100,7 +100,7 @@ def pack(pieces: DataFrame, packing: Packing, length_col: str = "length") -> Dat
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into `sequence_id`, `ids`, and the `doc_ids` and `offsets` of its parts."""
+    """Join packed pieces into `sequence_id`, `ids`, and its parts' `doc_ids` and `offsets`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     gathered = packed.groupBy("sequence_id").agg(parts.alias("parts"))
     return gathered.select(

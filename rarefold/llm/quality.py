@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarefold.functions.columns import column, record
+from rarefold.functions.columns import columns, record
 from rarefold.llm.expressions import let, places
 from rarefold.operators.joins import balanced_join
 from rarefold.runtime.scratch import materialize
@@ -49,15 +49,15 @@ def judge_quality(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Per row: `doc_id`, `host`, the `text_measures`, `failed`, `host_rate`, `host_rejected`, `kept`.
+    """Per row: `doc_id`, `host`, `text_measures`, `failed`, `host_rate`, `host_rejected`, `kept`.
 
     A document is kept if it passes the rules and its host is not rejected. A null or empty text has
     no words and fails. Without a host, the rules alone decide and `host_rate` is null. Every row
     counts, also a repeated one, and a value exactly on a limit passes. No rows give no rows, and
     other columns are ignored.
     """
-    rows = docs.select(column(id_col), column(host), column(text_col)).toDF("doc_id", "host", "text")
-    measured = spread(rows).select("doc_id", "host", F.inline(F.array(text_measures(F.col("text")))))
+    rows = spread(docs.select(columns([id_col, host, text_col])).toDF("doc_id", "host", "text"))
+    measured = rows.select("doc_id", "host", F.inline(F.array(text_measures(F.col("text")))))
     measured = materialize(measured.withColumn("failed", rules.failed()), "measures")
     verdicts = host_verdicts(measured, rules.host_failure_rate)
     rejected = F.coalesce("host_rejected", F.lit(False))
@@ -70,7 +70,7 @@ def judge_quality(
 
 
 def host_verdicts(judged: DataFrame, host_failure_rate: float) -> DataFrame:
-    """From rows of `host` and `failed`: `host`, `n_docs`, `n_failed`, `host_rate`, `host_rejected`."""
+    """From rows with `failed`, per `host`: `n_docs`, `n_failed`, `host_rate`, `host_rejected`."""
     hosts = materialize(
         judged.where(F.col("host").isNotNull())
         .groupBy("host")
@@ -89,7 +89,8 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     vary by chance, the more the smaller the hosts, and that part of their variance is taken out.
     """
     rate = F.col("n_failed") / F.col("n_docs")
-    mean, variance, by_chance = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n_docs"))).first()
+    moments = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n_docs")))
+    mean, variance, by_chance = moments.first()
     lightest, heaviest = _PRIOR_WEIGHTS
     weight, mean = heaviest, mean or 0.0
     if 0 < mean < 1 and by_chance < 1:
@@ -122,7 +123,7 @@ def text_measures(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Hashes clear the many texts without a repeat; in the others, the windows themselves decide."""
+    """Hashes clear the many texts without a repeat; in the rest, the windows themselves decide."""
     starts = places(F.size(words) - (WINDOW_WORDS - 1))
 
     def covered(in_order: Column) -> Column:

@@ -215,7 +215,8 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
         return F.concat_ws(mask, F.transform(values, clear_before), tail)
 
     # Slices of an array of characters cost their own length; substrings would rescan the text.
-    in_order = F.sort_array(F.transform(spans, lambda s: record(start=s["value_start"], end=s["end"])))
+    extents = F.transform(spans, lambda span: record(start=span["value_start"], end=span["end"]))
+    in_order = F.sort_array(extents)
     parts = record(
         values=in_order, reach=running(in_order["end"], F.greatest), characters=F.split(text, "")
     )

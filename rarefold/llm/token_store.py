@@ -60,7 +60,7 @@ class TokenStore:
     folder: str
 
     def documents(self) -> DataFrame:
-        """`doc_id`, `start` in the stream, `n_tokens`, and `ids` as little-endian 32-bit integers."""
+        """`doc_id`, `start` in the stream, `n_tokens`, and `ids` as little-endian 32-bit words."""
         ship_package(self.spark)
         return (
             self._segments()

@@ -180,7 +180,8 @@ def _likelihoods(classes: Broadcast[ClassModels], texts: pa.Array) -> pa.Array:
     grams, lengths = _grams(distinct)
     grams, gram = np.unique(grams, return_inverse=True)
     means = [
-        segment_sums(segment_sums(logs[gram], offsets_of(lengths))[word], offsets) / np.diff(offsets)
+        segment_sums(segment_sums(logs[gram], offsets_of(lengths))[word], offsets)
+        / np.diff(offsets)
         for logs in classes.value.log_probabilities(grams).T
     ]
     return pa.StructArray.from_arrays(means, ["ordinary", "toxic"])

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarefold.functions.columns import column, record
+from rarefold.functions.columns import columns, record
 from rarefold.llm.urls import address_of, alias_references, host_of, path_of, resolve
 from rarefold.operators.graph import connected_components
 from rarefold.operators.joins import balanced_join
@@ -49,7 +49,7 @@ def judge_urls(
     HTML has no links, and cycles do no harm. Every row gives one row, any table may be empty, and
     other columns are ignored, as are rules with a null or an unknown verdict.
     """
-    rows = pages.select(column(id_col), column(url_col), column(html_col)).toDF("page_id", "url", "html")
+    rows = pages.select(columns([id_col, url_col, html_col])).toDF("page_id", "url", "html")
     url = F.col("url")
     targets = F.transform(alias_references(F.col("html")), lambda written: resolve(url, written))
     located = materialize(
@@ -73,7 +73,7 @@ def judge_urls(
 
 
 def _location(url: Column) -> list[Column]:
-    """What rules look at, also as the single key `place`, and the URL's vertex among the aliases."""
+    """What rules look at, also as the one key `place`, and the URL's vertex among the aliases."""
     host, path = host_of(url), path_of(url)
     named = {"host": host, "path": path, "place": F.concat(host, path), "address": address_of(url)}
     return [value.alias(name) for name, value in named.items()]
@@ -106,7 +106,8 @@ def _class_verdicts(ruled: DataFrame, links: DataFrame) -> DataFrame:
     classes = materialize(connected_components(edges, "one", "other"), "classes")
     classes = classes.select(F.col("vertex").alias("address"), "component")
     direct = ruled.groupBy("address").agg(F.bool_or(F.col("verdict") == ALLOW).alias("allows"))
-    of_class = classes.join(direct, "address").groupBy("component").agg(F.bool_or("allows").alias("allows"))
+    by_class = classes.join(direct, "address").groupBy("component")
+    of_class = by_class.agg(F.bool_or("allows").alias("allows"))
     spread_out = balanced_join(classes, of_class, "component").select("address", "allows")
     by_address = direct.union(spread_out).groupBy("address")
     return by_address.agg(_verdict(F.bool_or("allows")).alias("inherited"))

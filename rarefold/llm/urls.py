@@ -35,7 +35,8 @@ def address_of(url: Column) -> Column:
     parameters = F.split(_part(url, r"://[^?#]*+\??([^#]*)"), "&")
     query = F.concat_ws("&", F.filter(parameters, lambda own: (own != "") & ~own.rlike(_TRACKING)))
     host = F.nullif(F.regexp_replace(host_of(url), r"\Awww\.|:(80|443)\z", ""), F.lit(""))
-    return F.concat(host, F.coalesce(F.nullif(path_of(url), F.lit("")), F.lit("/")), F.lit("?"), query)
+    path = F.coalesce(F.nullif(path_of(url), F.lit("")), F.lit("/"))
+    return F.concat(host, path, F.lit("?"), query)
 
 
 def resolve(base: Column, reference: Column) -> Column:

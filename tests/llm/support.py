@@ -21,7 +21,8 @@ CLASHING = ("score", "size", "row", "start", "spans", "label", "fits", "item", "
 def prose(random: Random, words: int, vocabulary: int = 2000) -> list[str]:
     """Nonsense words of which a few are common."""
     numbers = (int(vocabulary ** random.random()) + 50 * random.randrange(8) for _ in range(words))
-    return ["".join("ba do fi gu ke la mo ni pu ra".split()[int(d)] for d in str(n)) for n in numbers]
+    syllables = "ba do fi gu ke la mo ni pu ra".split()
+    return ["".join(syllables[int(digit)] for digit in str(number)) for number in numbers]
 
 
 def documents(spark: SparkSession, texts: Sequence[str | None]) -> DataFrame:

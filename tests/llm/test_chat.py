@@ -11,7 +11,8 @@ from rarefold.llm.tables import SCHEMAS
 from tests.llm.support import ODD_TEXTS, with_clashes
 from tests.support import frame, tuples
 
-CONFLICTS = ["</s>", "<s>", "[INST]", "[/INST]", "[TEXT]", "<</SYS>>", "&#60;", "&#38;", *"<[&s/> \n🙂"]
+CONTROLS = ["</s>", "<s>", "[INST]", "[/INST]", "[TEXT]", "<</SYS>>"]
+CONFLICTS = [*CONTROLS, "&#60;", "&#38;", *"<[&s/> \n🙂"]
 
 
 def conversations(spark, rows):

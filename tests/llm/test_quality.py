@@ -23,7 +23,8 @@ def measures(text):
     repeated = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)}
     symbols = sum(map(text.count, "#*$%&|<>"))
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len({*lines}), len(repeated), failed
+    dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, dup_lines, len(repeated), failed
 
 
 def test_measures_equal_plain_counting(spark):

@@ -18,7 +18,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import frame, tuples
 
 FILES = ("byte_bpe_50k.json", "word_bpe_49k.json")
-AWKWARD = [*"   \n\t\r'sAΣé1.,\x1f\x85\xa0́ 　星🙂", "ll", "<|endoftext|>"]
+AWKWARD = [*"   \n\t\r'sAΣé1.,\x1f\x85\xa0\u0301\u2003\u3000星🙂", "ll", "<|endoftext|>"]
 TEXTS = [*ODD_TEXTS, *(" ".join(prose(Random(n), n * n % 400)) for n in range(60)), "same", "same"]
 
 
@@ -87,7 +87,8 @@ def test_best_fit_equals_trying_every_bin(sizes):
 def test_packed_sequences_hold_every_document_whole(spark, plain_ids):
     pieces = cut_pieces(documents(spark, TEXTS), Encoding(tokenizer_file(FILES[0]), 2), 128)
     packed = pack(with_clashes(pieces.withColumnRenamed("start", "before")), Packing(128))
-    content = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences(packed).collect()}
+    joined = sequences(packed).collect()
+    content = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in joined}
     recovered = [[] for _ in TEXTS]
     for row in packed.orderBy("doc_id", "piece").collect():
         assert row.before == len(recovered[row.doc_id]) and (row.length == 128 or row.piece == 0)

@@ -46,7 +46,8 @@ def test_rules_decide_first_and_aliases_inherit(spark):
         ("bad.test/", canonical("http://bad.test/"), None, "allow", "default"),
         (None, None, None, "allow", "default"),
     ]
-    judged = tuples(judge_urls(pages(spark, [case[:2] for case in cases]), rule_table(spark, RULES)))
+    table = pages(spark, [case[:2] for case in cases])
+    judged = tuples(judge_urls(table, rule_table(spark, RULES)))
     assert [row[3:] for row in judged] == [case[2:] for case in cases]
     assert [judged[n][1:3] for n in (0, -2, -1)] == [("sub.bad.test", "/x"), ("", ""), ("", "")]
 
