@@ -27,7 +27,7 @@ def as_money(value: str | Column) -> Column:
 
 
 def exact_decimal(text: Column, kind: DecimalType) -> Column:
-    """A written number as a decimal; null unless that holds it exactly, as 12.340 but not 12.345."""
+    """A written number as a decimal; null unless that holds it exactly: 12.340, but not 12.345."""
     written = r"\A\s*([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d+))?\s*\z"
     sign, whole, fraction, power = (F.regexp_extract(text, written, part) for part in (1, 2, 3, 4))
     # The number is its significant digits times a power of ten, however many zeros surround them.

@@ -56,7 +56,7 @@ def quantiles(
 
 
 def ranged_numbers(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """`long_numbers` with each value's `RANGE`. Only the table's rows are counted, not its cells."""
+    """`long_numbers` with each value's `RANGE`. Only the table's rows are counted, no cells."""
     return with_range_no(long_numbers(df, cols, by), ["value"], RANGE, df.count() * len(cols))
 
 

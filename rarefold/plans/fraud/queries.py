@@ -145,7 +145,7 @@ def fraud_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the raw files into one current payment table; gives what became of each file's lines."""
+    """Merge the raw files into one current payment table; gives the fate of each file's lines."""
     files = read_table(spark, data_dir, "payment_files")
     return raw_files.merge_files(files, scratch_folder(spark, "ingest"))
 

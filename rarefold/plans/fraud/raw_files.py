@@ -30,14 +30,15 @@ _QUARANTINED = ("file_id", "line_no", "raw_line", "reason", "bad_column")
 
 
 def load_raw_log(files: DataFrame, out_dir: str) -> DataFrame:
-    """Replace the table `payments` with the readable lines, and return the `quarantine` of the rest."""
+    """Replace the table `payments` with the readable lines; return the `quarantine` of the rest."""
     lines = materialize(_lines(files), "lines")
     outcome = F.coalesce("reason", F.lit("loaded")).alias("outcome")
     tallies = lines.select(F.explode(F.array(F.lit("read"), outcome)).alias("lines"))
     report("Lines of the raw files", tallies.groupBy("lines").count())
     is_readable = F.col("reason").isNull()
     write_parquet(lines.where(is_readable).select("entry.*"), out_dir, "payments")
-    quarantine = write_parquet(lines.where(~is_readable).select(*_QUARANTINED), out_dir, "quarantine")
+    rejected = lines.where(~is_readable).select(*_QUARANTINED)
+    quarantine = write_parquet(rejected, out_dir, "quarantine")
     release(lines)
     return quarantine
 
@@ -109,7 +110,8 @@ def _with_fates(lines: DataFrame, payments: RunLog) -> DataFrame:
     joined = ordered.join(stored, F.col("txn_id") == F.col("stored_id"), "left")
 
     before = F.coalesce("before", "stored")
-    fate = F.when(before.isNull(), "inserted").when(before == entry, "repeated").otherwise("corrected")
+    again = F.when(before == entry, "repeated").otherwise("corrected")
+    fate = F.when(before.isNull(), "inserted").otherwise(again)
     applied = joined.select(
         *("file_id", "delivered_at", "line_no", "last"),
         fate.alias("fate"),
@@ -127,7 +129,8 @@ def _apply(entries: DataFrame, state_dir: str, batch: int) -> None:
     """Carry one batch of the journal into the tables. Doing so again changes nothing."""
     spark, fate = entries.sparkSession, F.col("fate")
     quarantined = entries.where(fate.isin("rejected", "unkeyed")).select(*_QUARANTINED, fate)
-    stored_stage(spark, folders.child(state_dir, "quarantine"), f"{BATCH}={batch}", lambda: quarantined)
+    quarantine = folders.child(state_dir, "quarantine")
+    stored_stage(spark, quarantine, f"{BATCH}={batch}", lambda: quarantined)
     changed = entries.where(F.col("last").isNotNull()).select("last.*", F.lit(batch).alias(BATCH))
     _payments(spark, state_dir).append(changed, batch)
     accounts = entries.groupBy("file_id", "delivered_at").agg(

@@ -29,7 +29,7 @@ def parse_lines(files: DataFrame, content_col: str, schema: StructType) -> DataF
     lines = F.split(F.regexp_replace(content_col, "\\A\ufeff", ""), "\r?\n")
     line, texts = F.col("raw_line"), F.col("texts")
     carried = files.drop(content_col).columns
-    typed = {field.name: _typed(F.get(texts, no), field.dataType) for no, field in enumerate(schema)}
+    typed = {own.name: _typed(F.get(texts, no), own.dataType) for no, own in enumerate(schema)}
     parsed = (
         files.select(*carried, F.posexplode(lines).alias("place", "raw_line"))
         .where(~line.isin("", ",".join(schema.names)))

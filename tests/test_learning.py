@@ -250,7 +250,7 @@ def test_neighbour_search_equals_voting_by_all_distances(spark):
 def test_a_forest_keeps_to_its_size(spark):
     noise = [F.pmod(F.hash("id", F.lit(n)), F.lit(50)).cast("double") for n in range(3)]
     examples = spark.range(3000, numPartitions=2).withColumns(
-        {"features": array_to_vector(F.array(*noise[:2])), "label": noise[2] % 2, "weight": F.lit(1)}
+        dict(features=array_to_vector(F.array(*noise[:2])), label=noise[2] % 2, weight=F.lit(1))
     )
     sizes = (ForestSize(), ForestSize(depth=3), ForestSize(max_labelled_rows=300))
     full, shallow, sampled = (RandomForest(2, 0, size).fit(examples).trees[0] for size in sizes)

@@ -44,7 +44,8 @@ def test_losses_are_shares_of_the_segment_and_of_the_honest_volume(log):
 
 
 def test_the_study_counts_unlabelled_rows_and_the_report_does_not(log):
-    assert_rows(rates.rate_by_cycle(log, "step", "is_fraud"), (0, 2, 0, D(0)), (1, 3, 2, D("66.6667")))
+    by_hour = rates.rate_by_cycle(log, "step", "is_fraud")
+    assert_rows(by_hour, (0, 2, 0, D(0)), (1, 3, 2, D("66.6667")))
     assert_rows(report.hourly_stats(log), (0, 1, 0, 0.0), (1, 3, 2, 2 / 3))
     assert_rows(report.type_stats(log), ("PAYMENT", 1, 0, 0.0), ("TRANSFER", 3, 2, 2 / 3))
 
@@ -95,7 +96,8 @@ def test_bands_are_closed_above_and_a_null_raises_no_flag(values):
     marked = values.select((F.col("x") > 2).alias("big"), (F.col("y") == 1).alias("event"))
     assert_rows(
         frequencies.crosstab(marked, "big", "event"),
-        *((False, False, 3, 0.6), (False, True, 2, 0.4), (True, False, 0, 0.0), (True, True, 1, 1.0)),
+        *((False, False, 3, 0.6), (False, True, 2, 0.4)),
+        *((True, False, 0, 0.0), (True, True, 1, 1.0)),
     )
 
 

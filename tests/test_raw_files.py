@@ -45,7 +45,7 @@ def read_lines(spark):
         return None, None, entry
 
     def lines(content):
-        split = enumerate(re.split("\r?\n", (content or "").removeprefix("﻿")), start=1)
+        split = enumerate(re.split("\r?\n", (content or "").removeprefix("\ufeff")), start=1)
         return [(no, line, *read(line)) for no, line in split if line not in ("", ",".join(kinds))]
 
     return lines
@@ -66,7 +66,8 @@ def test_files_merge_once_and_in_order_despite_a_stop(
     spark, rough_dir, read_lines, tmp_path, monkeypatch
 ):
     flips = "\n".join(f'-1,1,"a,""b",{amount},,,,,,,1,0' for amount in ("5", "5.00", "7", "5e0"))
-    files = [*read_table(spark, rough_dir, "payment_files").collect(), (-1, datetime(2000, 1, 1), flips)]
+    files = read_table(spark, rough_dir, "payment_files").collect()
+    files.append((-1, datetime(2000, 1, 1), flips))
     files.sort(key=lambda file: (file[1], file[0]))
     table, expected = {}, []
     for file_id, delivered_at, content in files:
