@@ -25,6 +25,8 @@ def keep_money_sweep(cases: DataFrame, out_dir: str, every: str | None = None) -
     grid, per_model = all_thresholds(FRAUD_GRIDS), ["model_name"]
 
     def publish(tallies: DataFrame, batch: int) -> None:
+        # Spark stores its state only if the batch is computed, even one that is published already.
+        tallies.count()
         sweep = on_own_grid(sweep_tallies(tallies, grid, per_model), FRAUD_GRIDS)
         table = folders.child(out_dir, "money_sweep")
         publish_version(sweep.select(*MONEY_SWEEP_COLUMNS), table, batch)

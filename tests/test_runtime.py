@@ -9,6 +9,7 @@ import pytest
 from rarefold import cli
 from rarefold.runtime import scratch, sizing
 from rarefold.sources.outputs import write_csv
+from rarefold.sources.run_log import RunLog
 from rarefold.sources.tables import read_table
 
 
@@ -60,7 +61,8 @@ def test_commands_hand_tables_on_to_each_other(spark, tiny_dir, tmp_path, capsys
     cli.main(["load-payments", str(tmp_path / "log"), "loaded_log"])
     cli.main(["merge-delivery", "loaded_log", str(tmp_path / "state")])
     assert "fraud_amount" in capsys.readouterr().out
-    assert spark.read.parquet(str(tmp_path / "state" / "seen")).count() == txns.distinct().count()
+    seen = RunLog(spark, str(tmp_path / "state" / "seen"), "txn_id BIGINT, step INT", "step")
+    assert seen.read().count() == txns.distinct().count()
 
 
 @pytest.mark.usefixtures("spark")

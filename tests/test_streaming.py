@@ -1,6 +1,7 @@
 """Incremental jobs end at the batch answer whatever the order, the cuts, repeats and stops."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -99,13 +100,13 @@ def test_a_small_batch_leaves_a_long_history_untouched(spark, tmp_path):
     log = RunLog(spark, str(tmp_path), "id BIGINT", "id", lambda rows: rows.distinct())
     for batch in range(2 * FAN_IN):
         log.append(spark.range(batch * 5000, batch * 5000 + 5001), batch)
-    history = files()
-    assert len({Path(path).parent for path in log.read().inputFiles()}) == 2
+    before, history = files(), {Path(urlparse(uri).path) for uri in log.read().inputFiles()}
+    assert len({path.parent for path in history}) == 2
 
     for _ in range(2):
         log.append(spark.range(-1, 1), 2 * FAN_IN)
-    assert history.items() <= files().items()
-    assert sum(pq.read_metadata(path).num_rows for path in files().keys() - history) == 2
+    assert all(files()[path] == before[path] for path in history)
+    assert sum(pq.read_metadata(path).num_rows for path in files().keys() - before) == 2
     assert log.read().count() == 2 * FAN_IN * 5000 + 2
 
     lookup = RunLog(spark, str(tmp_path), "id BIGINT", "id").near(spark.range(77, 78))
