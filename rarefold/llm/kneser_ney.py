@@ -21,6 +21,8 @@ from rarefold.llm.arrays import LOW_BYTES
 # of 1 in 10,000) and it is so many times more common in one of them.
 LEAST_EVIDENCE = 15.1
 LEAST_RATIO = 8.0
+# Shorter n-grams are no expressions. All unfamiliar text backs off to them, so they stay shared.
+LEAST_LENGTH = 3
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ class ClassModels:
         self, length: int, grams: np.ndarray, own: np.ndarray, shared: np.ndarray, texts: np.ndarray
     ) -> np.ndarray:
         """Estimate all orders up to `length`; return its n-grams that tell the classes apart."""
-        distinctive = _is_distinctive(texts)
+        distinctive = _is_distinctive(texts) & (length >= LEAST_LENGTH)
         if length > 1:
             # Lower orders count the different bytes that an n-gram continues.
             shorter, suffix = np.unique(grams >> 8, return_inverse=True)

@@ -3,7 +3,7 @@
 Both are Kneser-Ney models (see `kneser_ney`) that spell out each word byte by byte, with A-Z
 lower-cased and punctuation taken for white space. That needs no word list, and it carries what was
 learned about an insult over to its unseen inflections; a context does not reach back beyond its
-word. The difference of the two log-likelihoods per word is mapped to a probability.
+word. The difference of the two log-likelihoods per byte is mapped to a probability.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ ORDER = 8
 _CHUNK_BYTES = 4 << 20
 _TALLIES = ("ordinary", "toxic", "ordinary_texts", "toxic_texts")
 # Calibration sees margins as a histogram: steps of 1% in their size, down to this scale.
-_MARGIN_SCALE = 5e-3
+_MARGIN_SCALE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class ToxicityModel:
     intercept: float = 0.0
 
     def likelihoods(self, text: Column) -> Column:
-        """A struct of the `ordinary` and the `toxic` log-likelihood per word."""
+        """A struct of the `ordinary` and the `toxic` log-likelihood per byte."""
         per_chunk = partial(_likelihoods, self.classes)
         returns = "ordinary DOUBLE, toxic DOUBLE"
         return text_function(self.spark, per_chunk, returns, _CHUNK_BYTES)(text)
@@ -97,7 +97,7 @@ def fit_toxicity(
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """`doc_id`, `score` from 0 to 1, and both log-likelihoods per word, for every row.
+    """`doc_id`, `score` from 0 to 1, and both log-likelihoods per byte, for every row.
 
     Only the whole text enters a score, so equal texts score alike. Null counts as empty, and an
     empty text is scored as one empty word. No rows give no rows, and other columns are ignored.
@@ -179,9 +179,9 @@ def _likelihoods(classes: Broadcast[ClassModels], texts: pa.Array) -> pa.Array:
     distinct, word, offsets = _words(texts)
     grams, lengths = _grams(distinct)
     grams, gram = np.unique(grams, return_inverse=True)
+    text_lengths = segment_sums(lengths[word], offsets)
     means = [
-        segment_sums(segment_sums(logs[gram], offsets_of(lengths))[word], offsets)
-        / np.diff(offsets)
+        segment_sums(segment_sums(logs[gram], offsets_of(lengths))[word], offsets) / text_lengths
         for logs in classes.value.log_probabilities(grams).T
     ]
     return pa.StructArray.from_arrays(means, ["ordinary", "toxic"])

@@ -56,13 +56,13 @@ def test_each_class_model_is_a_distribution(context):
 
 
 def test_unseen_forms_of_an_insult_are_caught_and_odd_texts_stay(spark):
-    """The insult, 'zorglub' with any ending, is made up."""
+    """The insult, 'morglub' with any ending, is made up of letters that harmless words use too."""
     random = Random(0)
 
     def text(ending):
-        return " ".join(prose(random, 80) + ([f"Zorglub{ending}!"] * 3 if ending else []))
+        return " ".join(prose(random, 80) + ([f"Morglub{ending}!"] * 3 if ending else []))
 
-    training = [text(random.choice("sxy") if number % 4 == 0 else "") for number in range(200)]
+    training = [text(random.choice("aek") if number % 4 == 0 else "") for number in range(200)]
     labels = [(number, int(number % 4 == 0)) for number in range(200)]
     labels = frame(spark, "doc_id BIGINT, toxic INT", [*labels, (0, 0), (201, None), (None, 1)])
     docs = documents(spark, [*training, text("ish"), text(""), *ODD_TEXTS])
