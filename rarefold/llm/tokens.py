@@ -1,7 +1,8 @@
 """Token ids of texts, from a tokenizer file that every executor can read.
 
-Byte-level BPE never merges across the space that follows a word. Texts are therefore cut there
-and each distinct piece is tokenized once per worker, which gives the same ids many times faster.
+Byte-level BPE never merges a word with the white space, full stop or comma that follows it. Texts
+are therefore cut there, and each distinct piece is tokenized once per worker, which gives the same
+ids many times faster.
 """
 
 from __future__ import annotations
@@ -17,9 +18,12 @@ from tokenizers import Tokenizer
 
 from rarefold.llm.words import text_bytes
 
-CACHE_BYTES = 160 << 20
+# The cache keeps the pieces that come first, among which are the common ones. It starts afresh
+# once it has missed several times its size, in case the texts have changed in kind.
+CACHE_BYTES = 112 << 20
+_STALE_BYTES = 8 * CACHE_BYTES
 _ENTRY_BYTES = 140
-_PROBE = "It's 12  words,\n\n or so: Über-long \t<b>ones</b> 'll do ."
+_PROBE = "It's 12  words,\n\n or so: Über-long \t<b>ones</b> 'll do.Or ."
 
 
 def tokenizer_file(name: str) -> str:
@@ -54,17 +58,18 @@ class _PieceEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        # Any other kind of tokenizer gets whole texts.
-        self._may_cut = "ByteLevel" in repr(self._tokenizer.pre_tokenizer)
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._may_cut &= self.encode(pa.array([_PROBE]))[0].tolist() == whole
+        self._missed_bytes = 0
+        # Some tokenizers join a line break to what precedes it, and other kinds need whole texts.
+        self._cut_before = b" .,\n" if "ByteLevel" in repr(self._tokenizer.pre_tokenizer) else b""
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([*added, _PROBE])
+        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        while self._cut_before and self.encode(pa.array([probe]))[0].tolist() != whole:
+            self._cut_before = self._cut_before[:-1]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_starts = text_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._may_cut:
-            is_cut[:-1] = _spaces_after_words(data)
+        is_cut = np.append(_word_ends(data, self._cut_before), False)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
@@ -72,30 +77,37 @@ class _PieceEncoder:
         pieces = pieces.dictionary_encode()
         distinct = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
         _, starts, ids = pa.array(distinct, pa.large_binary()).take(pieces.indices).buffers()
-        offsets = np.frombuffer(starts, np.int64, len(cuts))[np.searchsorted(cuts, text_starts)] // 4
+        first_pieces = np.searchsorted(cuts, text_starts)
+        offsets = np.frombuffer(starts, np.int64, len(cuts))[first_pieces] // 4
         return np.frombuffer(ids, np.uint32, offsets[-1]), offsets
 
     def _ids_of(self, pieces: list[str]) -> list[bytes]:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
+        if self._missed_bytes > _STALE_BYTES:
+            self._known, self._missed_bytes = {}, 0
         found = list(map(self._known.get, pieces))
         new = [place for place, ids in enumerate(found) if ids is None]
         encoded = self._tokenizer.encode_batch_fast(
             [pieces[place] for place in new], add_special_tokens=False
         )
         for place, encoding in zip(new, encoded, strict=True):
-            found[place] = self._known[pieces[place]] = array("I", encoding.ids).tobytes()
-            self._known_bytes += _ENTRY_BYTES + len(pieces[place]) + len(found[place])
+            found[place] = array("I", encoding.ids).tobytes()
+            self._missed_bytes += _ENTRY_BYTES + len(pieces[place]) + len(found[place])
+            if self._missed_bytes <= CACHE_BYTES:
+                self._known[pieces[place]] = found[place]
         return found
 
 
-def _spaces_after_words(data: bytes) -> np.ndarray:
-    """Mark the spaces whose preceding character is surely not white space."""
+def _word_ends(data: bytes, enders: bytes) -> np.ndarray:
+    """Mark the `enders` that surely end a word: blanks after a non-blank, marks after a letter."""
     padded = np.frombuffer(bytes(3) + data, np.uint8)
     own, last, second_last, third_last = padded[3:], padded[2:-1], padded[1:-2], padded[:-3]
     # Beyond ASCII, white space takes two bytes from 0xC2 or three from 0xE1 to 0xE3.
     maybe_blank = (last <= 0x20) | (second_last == 0xC2) | (third_last - np.uint8(0xE1) < 3)
-    return (own == 0x20) & ~maybe_blank
+    is_letter = (last | 0x20) - np.uint8(ord("a")) < 26
+    ends = np.zeros(len(data), bool)
+    for ender in enders:
+        ends |= (own == ender) & (is_letter if ender > 0x20 else ~maybe_blank)
+    return ends
 
 
 @lru_cache(maxsize=1)
