@@ -145,7 +145,7 @@ def format_chats(
     conversation. No rows give no rows, and other columns are ignored.
     """
     template = template or ChatTemplate()
-    number = F.coalesce(column(turn_col).cast("long"), F.lit(2**63 - 1))
+    number = _turn_number(turn_col)
     role, text = (F.coalesce(column(name), F.lit("")) for name in (role_col, text_col))
     rows = turns.select(
         column(conv_col).alias("conv_id"),
@@ -166,6 +166,23 @@ def format_chats(
     )
 
 
+def split_conversations(
+    turns: DataFrame,
+    conv_col: str = "conv_id",
+    turn_col: str = "turn",
+    segment_turns: int = SEGMENT_TURNS,
+) -> DataFrame:
+    """The `conv_id` of each conversation that `format_chats` gives several segments."""
+    segment = F.floor(_turn_number(turn_col) / segment_turns)
+    conversations = turns.groupBy(column(conv_col).alias("conv_id"))
+    marked = conversations.agg((F.min(segment) < F.max(segment)).alias("is_split"))
+    return marked.where("is_split").select("conv_id")
+
+
+def _turn_number(turn_col: str) -> Column:
+    return F.coalesce(column(turn_col).cast("long"), F.lit(2**63 - 1))
+
+
 def _reference(character: str) -> str:
     return f"&#{ord(character)};"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarefold.llm.chat import ChatTemplate, format_chats
+from rarefold.llm.chat import ChatTemplate, format_chats, split_conversations
 from rarefold.llm.count_tree import Similarity
 from rarefold.llm.decontamination import find_leaks
 from rarefold.llm.jaccard_join import similarity_classes
@@ -19,7 +19,9 @@ from rarefold.llm.token_store import write_tokens
 from rarefold.llm.tokens import Encoding, tokenizer_file
 from rarefold.llm.toxicity import fit_toxicity, score_toxicity
 from rarefold.llm.url_filters import ALLOW, BLOCK, judge_urls, rule_table
+from rarefold.operators.joins import join_groups
 from rarefold.runtime.scratch import scratch_folder
+from rarefold.runtime.sizing import settle
 
 END_ID = 2
 SEQUENCE_TOKENS = 1024
@@ -78,33 +80,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text read back from the output."""
-    template, text, read = ChatTemplate(), F.col("text"), F.col("read")
-
-    def masked(span: Column) -> Column:
-        return template.unescape(F.substring(text, span["start"] + 1, span["end"] - span["start"]))
-
-    def lines(turn: Column) -> Column:
-        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
-
-    segments = format_chats(turns, template).withColumn("read", template.parse(text))
-    segments = segments.select(
-        "conv_id",
-        F.size(read).alias("n_turns"),
-        F.length(text).alias("chars"),
-        F.struct(
-            "segment",
-            F.concat_ws("", F.transform(read, lines)).alias("turns"),
-            F.concat_ws("", F.transform("loss_spans", masked)).alias("loss"),
-        ).alias("part"),
+    split = settle(split_conversations(turns))
+    unsplit, in_segments = (
+        _read_back(format_chats(join_groups(turns, split, ["conv_id"], side)))
+        for side in ("left_anti", "left_semi")
     )
     # SHA-256 cannot be merged from parts, so only here do a conversation's segments meet.
-    whole = segments.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sum("chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list("part")).alias("parts"),
+    rejoined = in_segments.groupBy("conv_id").agg(
+        F.sum("n_turns"), F.sum("formatted_chars"), F.sort_array(F.flatten(F.collect_list("parts")))
     )
     loss = F.concat_ws("", "parts.loss")
-    return whole.select(
+    return unsplit.union(rejoined).select(
         "conv_id",
         "n_turns",
         F.sha2(F.concat_ws("", "parts.turns"), 256).alias("turns_sha256"),
@@ -171,6 +157,29 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _read_back(formatted: DataFrame) -> DataFrame:
+    """Per segment: its sizes, and as its one part the parsed turns and the text under the mask."""
+    template, text = ChatTemplate(), F.col("text")
+
+    def masked(span: Column) -> Column:
+        return template.unescape(F.substring(text, span["start"] + 1, span["end"] - span["start"]))
+
+    def lines(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    part = F.struct(
+        "segment",
+        F.concat_ws("", F.transform("read", lines)).alias("turns"),
+        F.concat_ws("", F.transform("loss_spans", masked)).alias("loss"),
+    )
+    return formatted.withColumn("read", template.parse(text)).select(
+        "conv_id",
+        F.size("read").alias("n_turns"),
+        F.length(text).alias("formatted_chars"),
+        F.array(part).alias("parts"),
+    )
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
