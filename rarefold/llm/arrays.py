@@ -55,6 +55,12 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(boundary)
 
 
+def sorted_places(keys: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place in the ascending, non-empty `keys` for each probe, and whether it is found there."""
+    place = np.minimum(np.searchsorted(keys, probes), len(keys) - 1)
+    return place, keys[place] == probes
+
+
 class KeyTable:
     """Finds 64-bit hashes among `keys`. A table of their low bits turns most misses away early."""
 

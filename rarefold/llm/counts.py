@@ -12,19 +12,22 @@ from rarefold.runtime.sizing import collect_bounded
 _BANDS_PER_DOUBLING = 4
 
 
-def most_frequent(counts: DataFrame, count: Column, limit: int) -> pa.Table:
+def frequent_rows(stored: DataFrame, count: Column, limit: int) -> DataFrame:
     """All rows if they are at most `limit`; else those above the lowest cut-off that leaves so few.
 
     `count` must be positive. The cut-off is read from a histogram, so nothing is sorted.
     """
-    stored = materialize(counts, "counts")
     band = F.floor(F.log2(count) * _BANDS_PER_DOUBLING)
     histogram = collect_bounded(stored.groupBy(band).count(), 64 * _BANDS_PER_DOUBLING, "bands")
-    kept = stored
     for number, rows in sorted(histogram, reverse=True):
         if (limit := limit - rows) < 0:
-            kept = stored.where(band > number)
-            break
-    table = kept.toArrow()
+            return stored.where(band > number)
+    return stored
+
+
+def most_frequent(counts: DataFrame, count: Column, limit: int) -> pa.Table:
+    """Compute `counts` once, and fetch its `frequent_rows`."""
+    stored = materialize(counts, "counts")
+    table = frequent_rows(stored, count, limit).toArrow()
     release(stored)
     return table

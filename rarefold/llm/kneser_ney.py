@@ -7,15 +7,19 @@ Two models trained apart would differ on every rare n-gram by chance, and that n
 the few words that matter. So a class uses its own count only for n-grams whose use clearly differs
 between the classes; for all others, at every order, both fall back on the counts that they share.
 Those also set the weight that a context passes down, so unfamiliar text favours neither class.
+
+From the third order up, a probability depends only on the n-grams whose contexts end in the same
+two bytes. So the models can be estimated in shards, which have just a small `Backbone` in common.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 
-from rarefold.llm.arrays import LOW_BYTES
+from rarefold.llm.arrays import LOW_BYTES, sorted_places
 
 # An n-gram tells the classes apart if its likelihood-ratio statistic reaches this value (a chance
 # of 1 in 10,000) and it is so many times more common in one of them.
@@ -29,58 +33,106 @@ LEAST_LENGTH = 3
 class _Order:
     """P(byte | context) is the n-gram's `discounted` plus the context's `backoff` * P(lower)."""
 
-    length: int
     grams: np.ndarray
     discounted: np.ndarray
     contexts: np.ndarray
     backoff: np.ndarray
 
 
+def outline(
+    grams: np.ndarray, texts: np.ndarray, all_texts: np.ndarray, order: int
+) -> dict[int, np.ndarray]:
+    """What a shard adds to the `Backbone`, by length. `all_texts` sums `texts` over all shards.
+
+    These are its expressions, the n-grams that tell the classes apart by their own counts, and at
+    length 2 each pair of bytes, once for every byte that it continues.
+    """
+    found = {}
+    for length in range(order, LEAST_LENGTH - 1, -1):
+        found[length] = grams[_is_distinctive(texts, _shares(all_texts))]
+        grams, suffix = np.unique(grams >> 8, return_inverse=True)
+        texts = _sums(suffix, texts)
+    return found | {2: grams[suffix]}
+
+
+class Backbone:
+    """What all shards share: the class sizes, the `expressions` and the two lowest orders.
+
+    Those are estimated from the byte `pairs` and the number of bytes that each one continues.
+    """
+
+    def __init__(
+        self,
+        expressions: Mapping[int, np.ndarray],
+        pairs: np.ndarray,
+        continued: np.ndarray,
+        class_sizes: np.ndarray,
+        discount: float,
+    ) -> None:
+        self.order, self.discount, self.shares = max(expressions), discount, _shares(class_sizes)
+        self._expressions = {size: np.sort(own) for size, own in expressions.items() if len(own)}
+        lowest = {1: np.unique(pairs >> 8, return_counts=True), 2: (pairs, continued)}
+        self.lowest_orders = {
+            length: _estimate(length, grams, np.column_stack([shared, shared]), shared, discount)
+            for length, (grams, shared) in lowest.items()
+            if len(grams)
+        }
+
+    def start_with_expression(self, grams: np.ndarray, length: int) -> np.ndarray:
+        """Which of these n-grams of one `length` are an expression or begin with one."""
+        found = np.zeros(len(grams), bool)
+        for size, expressions in self._expressions.items():
+            if size <= length:
+                found |= sorted_places(expressions, grams & LOW_BYTES[size])[1]
+        return found
+
+
 class ClassModels:
-    """The two models, from how often and in how many texts of each class the `grams` occur."""
+    """A shard of both models, from how often and in how many texts of each class its `grams` occur.
+
+    It may be empty, and it answers only for n-grams that belong to it.
+    """
 
     def __init__(
-        self, grams: np.ndarray, counts: np.ndarray, texts: np.ndarray, order: int, discount: float
+        self, grams: np.ndarray, counts: np.ndarray, texts: np.ndarray, backbone: Backbone
     ) -> None:
-        self.order, self._discount = order, discount
-        self._orders: list[_Order] = []
-        if not len(grams):
-            return
-        # The highest order counts occurrences, scaled as if either class were the whole corpus.
-        self._add_orders(order, grams, counts / _shares(counts), counts.sum(axis=1), texts)
+        self._backbone, self._orders = backbone, dict(backbone.lowest_orders)
+        if len(grams):
+            # The highest order counts occurrences, scaled as if either class were the whole corpus.
+            scaled = counts / backbone.shares
+            self._add_orders(backbone.order, grams, scaled, counts.sum(axis=1), texts)
 
     def _add_orders(
         self, length: int, grams: np.ndarray, own: np.ndarray, shared: np.ndarray, texts: np.ndarray
     ) -> np.ndarray:
-        """Estimate all orders up to `length`; return its n-grams that tell the classes apart."""
-        distinctive = _is_distinctive(texts) & (length >= LEAST_LENGTH)
-        if length > 1:
+        """Estimate all orders up to `length`; say which of its n-grams tell the classes apart."""
+        # However rare, an n-gram that holds an expression is distinctive too.
+        distinctive = self._backbone.start_with_expression(grams, length)
+        if length > LEAST_LENGTH:
             # Lower orders count the different bytes that an n-gram continues.
             shorter, suffix = np.unique(grams >> 8, return_inverse=True)
             continuations = _sums(suffix, texts > 0), np.bincount(suffix)
-            parts = self._add_orders(length - 1, shorter, *continuations, _sums(suffix, texts))
-            # However rare, an n-gram that holds a distinctive one is distinctive too.
-            distinctive |= np.isin(grams >> 8, parts)
-            distinctive |= np.isin(grams & LOW_BYTES[length - 1], parts)
+            below = self._add_orders(length - 1, shorter, *continuations, _sums(suffix, texts))
+            distinctive |= below[suffix]
         used = np.where(distinctive[:, None], own, shared[:, None])
-        self._orders.append(_estimate(length, grams, used, shared, self._discount))
-        return grams[distinctive]
+        self._orders[length] = _estimate(length, grams, used, shared, self._backbone.discount)
+        return distinctive
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """Per class, the log probability of the last byte of each n-gram after the ones before."""
+        return np.log(self._probabilities(grams, self._backbone.order))
+
+    def _probabilities(self, grams: np.ndarray, length: int) -> np.ndarray:
+        if length == 0:
+            return np.full((len(grams), 2), 1 / 256)
         # Each order is looked up once per distinct suffix, and there are ever fewer of those.
-        suffixes, parents = [grams], []
-        for _ in range(self.order):
-            shorter, parent = np.unique(suffixes[-1] >> 8, return_inverse=True)
-            suffixes.append(shorter)
-            parents.append(parent)
-        probability = np.full((1 if self._orders else len(grams), 2), 1 / 256)
-        for level in self._orders:
-            own, parent = suffixes[self.order - level.length], parents[self.order - level.length]
-            weight = _lookup(level.contexts, level.backoff, own & LOW_BYTES[level.length - 1], 1.0)
-            seen = _lookup(level.grams, level.discounted, own, 0.0)
-            probability = seen + weight * probability[parent]
-        return np.log(probability)
+        distinct, place = np.unique(grams, return_inverse=True)
+        probability = self._probabilities(distinct >> 8, length - 1)
+        if level := self._orders.get(length):
+            weight = _lookup(level.contexts, level.backoff, distinct & LOW_BYTES[length - 1], 1.0)
+            seen = _lookup(level.grams, level.discounted, distinct, 0.0)
+            probability = seen + weight * probability
+        return probability[place]
 
 
 def _estimate(
@@ -93,18 +145,17 @@ def _estimate(
     backoff = np.where(totals > 0, shared_backoff[:, None], 1.0)
     discounted = kept * ((1 - backoff) / np.where(totals > 0, totals, 1.0))[context]
     in_order = np.argsort(grams)
-    return _Order(length, grams[in_order], discounted[in_order], contexts, backoff)
+    return _Order(grams[in_order], discounted[in_order], contexts, backoff)
 
 
-def _is_distinctive(texts: np.ndarray) -> np.ndarray:
-    lift = texts / (texts.sum(axis=1, keepdims=True) * _shares(texts))
+def _is_distinctive(texts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    lift = texts / (texts.sum(axis=1, keepdims=True) * shares)
     evidence = 2 * (texts * np.log(np.where(texts > 0, lift, 1.0))).sum(axis=1)
     return (evidence >= LEAST_EVIDENCE) & (lift.max(axis=1) >= LEAST_RATIO * lift.min(axis=1))
 
 
-def _shares(counts: np.ndarray) -> np.ndarray:
-    totals = counts.sum(axis=0) + 1.0
-    return totals / totals.sum()
+def _shares(totals: np.ndarray) -> np.ndarray:
+    return (totals + 1) / (totals + 1).sum()
 
 
 def _sums(group: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -112,5 +163,5 @@ def _sums(group: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _lookup(keys: np.ndarray, values: np.ndarray, probes: np.ndarray, absent: float) -> np.ndarray:
-    place = np.minimum(np.searchsorted(keys, probes), len(keys) - 1)
-    return np.where((keys[place] == probes)[:, None], values[place], absent)
+    place, is_key = sorted_places(keys, probes)
+    return np.where(is_key[:, None], values[place], absent)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefold.functions.columns import column
@@ -32,7 +32,7 @@ def ids_and_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def without_ids(docs: DataFrame, rejected: DataFrame, id_col: str) -> DataFrame:
+def without_ids(docs: DataFrame, rejected: DataFrame, id_col: str | Column) -> DataFrame:
     """The rows whose id is no `doc_id` of `rejected`. Null is an id like any other.
 
     The ids are broadcast if they measure small; only otherwise are the documents shuffled.

@@ -4,6 +4,10 @@ Both are Kneser-Ney models (see `kneser_ney`) that spell out each word byte by b
 lower-cased and punctuation taken for white space. That needs no word list, and it carries what was
 learned about an insult over to its unseen inflections; a context does not reach back beyond its
 word. The difference of the two log-likelihoods per byte is mapped to a probability.
+
+The models keep every n-gram, in a table (see `sharded_models`). The probabilities of the most
+common ones are broadcast, which settles nearly all of a text where it is read. Only its other
+n-grams are shuffled to the table, and no text is.
 """
 
 from __future__ import annotations
@@ -16,47 +20,86 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarefold.functions.columns import column
-from rarefold.llm.arrays import eight_bytes_at, offsets_of, ragged_range, segment_sums
-from rarefold.llm.counts import most_frequent
-from rarefold.llm.kneser_ney import ClassModels
-from rarefold.llm.tables import ids_and_texts
+from rarefold.functions.columns import column, record
+from rarefold.llm.arrays import (
+    eight_bytes_at,
+    offsets_of,
+    ragged_range,
+    segment_sums,
+    sorted_places,
+)
+from rarefold.llm.counts import frequent_rows
+from rarefold.llm.sharded_models import (
+    CLASSES,
+    IN_TEXTS,
+    LOG_UNIT,
+    ORDER,
+    ShardedModels,
+    estimate_models,
+)
+from rarefold.llm.tables import ids_and_texts, without_ids
 from rarefold.llm.words import AT_PUNCTUATION, Batches, text_bytes, text_chunks, text_function
 from rarefold.operators.splits import sample_exactly
-from rarefold.runtime.scratch import materialize
+from rarefold.runtime.scratch import materialize, release
 from rarefold.runtime.shipping import ship_package
 from rarefold.runtime.sizing import collect_bounded, spread
 
-# The longest n-gram that fits one 64-bit integer.
-ORDER = 8
 # Each distinct word of a chunk is spelled out once, so large chunks save work.
 _CHUNK_BYTES = 4 << 20
-_TALLIES = ("ordinary", "toxic", "ordinary_texts", "toxic_texts")
+_TALLIES = (*CLASSES, *IN_TEXTS)
+_PARTIAL = "bytes BIGINT, ordinary BIGINT, toxic BIGINT, rare ARRAY<BIGINT>"
 # Calibration sees margins as a histogram: steps of 1% in their size, down to this scale.
 _MARGIN_SCALE = 1e-3
 
 
+@dataclass(frozen=True)
+class CommonGrams:
+    """Some `grams` in ascending order, with their exact `logs` per class in `LOG_UNIT`."""
+
+    grams: np.ndarray
+    logs: np.ndarray
+
+    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The logs of each n-gram, and whether it is rare, in which case they are left at 0."""
+        if not len(self.grams):
+            return np.zeros((len(grams), 2), np.int64), np.ones(len(grams), bool)
+        place, is_common = sorted_places(self.grams, grams)
+        return self.logs[place] * is_common[:, None], ~is_common
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The class models, and the line that turns their margin into the log-odds of toxicity."""
 
-    spark: SparkSession
-    classes: Broadcast[ClassModels]
+    classes: ShardedModels
+    common: Broadcast[CommonGrams]
     slope: float = 0.0
     intercept: float = 0.0
 
-    def likelihoods(self, text: Column) -> Column:
-        """A struct of the `ordinary` and the `toxic` log-likelihood per byte."""
-        per_chunk = partial(_likelihoods, self.classes)
-        returns = "ordinary DOUBLE, toxic DOUBLE"
-        return text_function(self.spark, per_chunk, returns, _CHUNK_BYTES)(text)
-
-    def probability(self, likelihoods: Column) -> Column:
-        """The chance that a text with these `likelihoods` is toxic."""
-        log_odds = self.slope * (likelihoods["toxic"] - likelihoods["ordinary"]) + self.intercept
+    def likelihoods(self, rows: DataFrame, key: Column, text: Column) -> DataFrame:
+        """Per row, stored: its `key`, and the `ordinary` and `toxic` log-likelihood per byte."""
+        per_chunk = partial(_common_part, self.common)
+        common_part = text_function(rows.sparkSession, per_chunk, _PARTIAL, _CHUNK_BYTES)
+        parts = rows.select(key.alias("key"), common_part(text).alias("part"))
+        # Storing the rows fixes their numbers, whatever task is repeated later.
+        parts = materialize(parts.withColumn("asker", F.monotonically_increasing_id()), "parts")
+        rare = parts.select("asker", F.explode("part.rare").alias("gram"))
+        whole = parts.join(self.classes.log_likelihoods(rare), "asker", "left")
+
+        def per_byte(name: str) -> Column:
+            total = F.col("part")[name] + F.coalesce(name, F.lit(0))
+            return (total * LOG_UNIT / F.col("part.bytes")).alias(name)
+
+        fits = materialize(whole.select("key", *map(per_byte, CLASSES)), "likelihoods")
+        release(parts)
+        return fits
+
+    def probability(self) -> Column:
+        """The chance that the text behind a row of `likelihoods` is toxic."""
+        log_odds = self.slope * (F.col("toxic") - F.col("ordinary")) + self.intercept
         return 1 / (1 + F.exp(-log_odds))
 
 
@@ -67,15 +110,16 @@ def fit_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     max_labelled_rows: int = 500_000,
-    max_ngrams: int = 500_000,
     discount: float = 0.75,
+    broadcast_ngrams: int = 1 << 20,
+    shard_ngrams: int = 1 << 17,
 ) -> ToxicityModel:
     """Train on the whole texts of the documents that `labels` marks 0 or 1.
 
     Beyond `max_labelled_rows`, a sample of that size is drawn by id hash; this bound lets the
-    labels be broadcast, so no text is shuffled. The model keeps the `max_ngrams` most common
-    n-grams and backs off for the rest. Null labels and ids are ignored, and an id with both
-    labels counts as toxic. Without examples of both classes every text gets the same score,
+    labels be broadcast, so no text is shuffled. `broadcast_ngrams` and `shard_ngrams` only set how
+    the work is divided; they never change a score. Null labels and ids are ignored, and an id with
+    both labels counts as toxic. Without examples of both classes every text gets the same score,
     which is below one half unless there are only toxic ones.
     """
     spark = docs.sparkSession
@@ -86,12 +130,9 @@ def fit_toxicity(
     examples = spread(texts).join(F.broadcast(known), "doc_id").select("text", "label")
 
     words = _summed(examples, _word_tallies, "text BINARY")
-    totals = _summed(words, _gram_tallies, "gram BIGINT")
-    table = most_frequent(totals, F.col("ordinary_texts") + F.col("toxic_texts"), max_ngrams)
-    grams, *counts = (values.to_numpy() for values in table.sort_by("gram").columns)
-    occurrences, in_texts = np.column_stack(counts[:2]), np.column_stack(counts[2:])
-    classes = ClassModels(grams.view(np.uint64), occurrences, in_texts, ORDER, discount)
-    return _calibrated(ToxicityModel(spark, spark.sparkContext.broadcast(classes)), examples)
+    classes = estimate_models(_summed(words, _gram_tallies, "gram BIGINT"), discount, shard_ngrams)
+    common = spark.sparkContext.broadcast(_common_grams(classes, broadcast_ngrams))
+    return _calibrated(ToxicityModel(classes, common), examples)
 
 
 def score_toxicity(
@@ -103,23 +144,31 @@ def score_toxicity(
     empty text is scored as one empty word. No rows give no rows, and other columns are ignored.
     """
     texts = spread(ids_and_texts(docs, id_col, text_col))
-    fits = F.col("fits")
-    return texts.select("doc_id", model.likelihoods(F.col("text")).alias("fits")).select(
-        "doc_id",
-        model.probability(fits).alias("score"),
-        fits["toxic"].alias("toxic_log_likelihood"),
-        fits["ordinary"].alias("ordinary_log_likelihood"),
+    return model.likelihoods(texts, F.col("doc_id"), F.col("text")).select(
+        F.col("key").alias("doc_id"),
+        model.probability().alias("score"),
+        F.col("toxic").alias("toxic_log_likelihood"),
+        F.col("ordinary").alias("ordinary_log_likelihood"),
     )
 
 
 def drop_toxic(
-    docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.5
+    docs: DataFrame,
+    model: ToxicityModel,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    threshold: float = 0.5,
 ) -> DataFrame:
-    """The rows that score below `threshold`, with all their columns and without a shuffle."""
-    scored = spread(docs).select(
-        F.struct("*").alias("row"), model.likelihoods(column(text_col)).alias("fits")
-    )
-    return scored.where(model.probability(F.col("fits")) < threshold).select("row.*")
+    """The rows that score below `threshold`, with all their columns.
+
+    A row is judged by its own text, also if its id is null or shared with a toxic one.
+    """
+    key = record(id=column(id_col), text_hash=F.xxhash64(column(text_col)))
+    fits = model.likelihoods(spread(docs), key, column(text_col))
+    toxic = fits.where(model.probability() >= threshold).select(F.col("key").alias("doc_id"))
+    kept = without_ids(docs, toxic, key)
+    release(fits)
+    return kept
 
 
 def _sampled_labels(labels: DataFrame, texts: DataFrame, most: int) -> DataFrame:
@@ -175,23 +224,37 @@ def _gram_tallies(batches: Batches) -> Batches:
         yield pa.record_batch([grams.view(np.int64), *tallies], ["gram", *_TALLIES])
 
 
-def _likelihoods(classes: Broadcast[ClassModels], texts: pa.Array) -> pa.Array:
+def _common_grams(classes: ShardedModels, most: int) -> CommonGrams:
+    frequent = frequent_rows(classes.counts, F.col("ordinary") + F.col("toxic"), most)
+    answers = classes.log_likelihoods(frequent.select(F.col("gram").alias("asker"), "gram"))
+    grams, *logs = (values.to_numpy() for values in answers.toArrow().columns)
+    in_order = np.argsort(grams.view(np.uint64))
+    return CommonGrams(grams.view(np.uint64)[in_order], np.column_stack(logs)[in_order])
+
+
+def _common_part(common: Broadcast[CommonGrams], texts: pa.Array) -> pa.Array:
+    """Per text: its bytes, the summed logs of its common n-grams, and a list of all the others."""
     distinct, word, offsets = _words(texts)
     grams, lengths = _grams(distinct)
-    grams, gram = np.unique(grams, return_inverse=True)
-    text_lengths = segment_sums(lengths[word], offsets)
-    means = [
-        segment_sums(segment_sums(logs[gram], offsets_of(lengths))[word], offsets) / text_lengths
-        for logs in classes.value.log_probabilities(grams).T
-    ]
-    return pa.StructArray.from_arrays(means, ["ordinary", "toxic"])
+    different, gram = np.unique(grams, return_inverse=True)
+    logs, is_rare = (values[gram] for values in common.value.look_up(different))
+    word_starts = offsets_of(lengths)
+    of_words = [lengths, *(segment_sums(own, word_starts) for own in logs.T)]
+    sums = [segment_sums(values[word], offsets) for values in of_words]
+
+    rare_before = offsets_of(is_rare)[word_starts]
+    n_rare = np.diff(rare_before)[word]
+    rare = grams[is_rare][ragged_range(rare_before[word], n_rare)].view(np.int64)
+    lists = pa.ListArray.from_arrays(pa.array(offsets_of(n_rare)[offsets], pa.int32()), rare)
+    return pa.StructArray.from_arrays([*sums, lists], ["bytes", *CLASSES, "rare"])
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    fits = examples.select("label", model.likelihoods(F.col("text")).alias("fits"))
-    margin = (F.col("fits.toxic") - F.col("fits.ordinary")) / _MARGIN_SCALE
-    steps = fits.groupBy(F.round(F.asinh(margin), 2), "label").count()
+    fits = model.likelihoods(examples, F.col("label"), F.col("text"))
+    margin = (F.col("toxic") - F.col("ordinary")) / _MARGIN_SCALE
+    steps = fits.groupBy(F.round(F.asinh(margin), 2), "key").count()
     histogram = np.array(sorted(collect_bounded(steps, 10_000, "margin steps"))).reshape(-1, 3)
+    release(fits)
     slope, intercept = _logistic_line(np.sinh(histogram[:, 0]), histogram[:, 1], histogram[:, 2])
     return replace(model, slope=slope / _MARGIN_SCALE, intercept=intercept)
 

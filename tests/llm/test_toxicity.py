@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from rarefold.llm.kneser_ney import ClassModels
+from rarefold.llm.kneser_ney import Backbone, ClassModels, outline
 from rarefold.llm.queries import toxicity_scores
 from rarefold.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, documents, prose
@@ -25,7 +25,15 @@ def trigrams(text):
 def models(ordinary, toxic):
     grams = sorted(ordinary + toxic)
     counts = np.array([[ordinary[gram], toxic[gram]] for gram in grams])
-    return ClassModels(packed(grams), counts, counts, order=3, discount=0.75)
+    expressions = outline(packed(grams), counts, counts.sum(axis=0), order=3)
+    pairs, continued = np.unique(expressions.pop(2), return_counts=True)
+    backbone = Backbone(expressions, pairs, continued, counts.sum(axis=0), discount=0.75)
+    return ClassModels(packed(grams), counts, counts, backbone)
+
+
+def spelled(text):
+    padded = [b" " * 7 + word + b" " for word in text.encode().split() or [b""]]
+    return [word[start : start + 8] for word in padded for start in range(len(word) - 7)]
 
 
 def textbook(counts, gram):
@@ -73,6 +81,35 @@ def test_unseen_forms_of_an_insult_are_caught_and_odd_texts_stay(spark):
     assert tuples(drop_toxic(docs, model)) == tuples(docs.where("doc_id % 4 > 0 OR doc_id > 200"))
 
 
+def test_every_ngram_counts_however_few_are_broadcast(spark):
+    random = Random(1)
+    texts = [" ".join(prose(random, 12)) for _ in range(6)] + ["zq 星", ""]
+    docs, labels = documents(spark, texts), [(0, 0), (1, 1), (2, 0), (3, 1)]
+    labels = frame(spark, "doc_id BIGINT, toxic INT", labels)
+    model = fit_toxicity(docs, labels, broadcast_ngrams=20, shard_ngrams=8)
+    counts = Counter(spelled(" ".join(texts[:4])))
+    assert model.classes.counts.count() == len(counts) > 20 >= len(model.common.value.grams)
+    expected = [np.log([textbook(counts, gram) for gram in spelled(text)]).mean() for text in texts]
+    scored = score_toxicity(docs, model).toPandas().sort_values("doc_id")
+    np.testing.assert_allclose(scored.ordinary_log_likelihood, expected, atol=1e-7)
+
+
+def test_scores_do_not_depend_on_the_division_of_work(spark):
+    """The insult 'morglub' is made up."""
+    random = Random(2)
+    texts = [" ".join(prose(random, 30) + ["morglub"] * (number % 2)) for number in range(60)]
+    docs = documents(spark, [*texts, *ODD_TEXTS])
+    labels = frame(spark, "doc_id BIGINT, toxic INT", [(n, n % 2) for n in range(50)])
+    whole = fit_toxicity(docs, labels)
+    divided = fit_toxicity(docs, labels, broadcast_ngrams=0, shard_ngrams=100)
+    assert whole.classes.shards == 1 < divided.classes.shards
+    assert tuples(score_toxicity(docs, whole)) == tuples(score_toxicity(docs, divided))
+
+    clean = [(7, texts[0]), (7, texts[0]), (None, texts[2]), (8, None)]
+    mixed = frame(spark, "doc_id BIGINT, text STRING", [*clean, (7, texts[1]), (None, texts[3])])
+    assert Counter(map(tuple, drop_toxic(mixed, whole).collect())) == Counter(clean)
+
+
 def test_held_out_documents_are_told_apart(spark, data_dir):
     scored = toxicity_scores(spark, data_dir).toPandas()
     held_out = scored[scored.held_out].merge(pd.read_parquet(f"{data_dir}/labels.parquet"))
