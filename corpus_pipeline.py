@@ -30,7 +30,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked by 80% of their five-word shingles.
 
-    Texts without words link with nothing, so they all stay.
+    A repeated row stays once. Texts without words link with nothing, so they all stay.
     """
     return drop_near_copies(docs, Similarity(shingle_words=5, percent=80))
 

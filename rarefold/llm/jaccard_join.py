@@ -26,7 +26,7 @@ from rarefold.llm import jaccard_tasks as tasks
 from rarefold.llm.count_tree import Similarity
 from rarefold.llm.counts import most_frequent
 from rarefold.llm.expressions import places
-from rarefold.llm.tables import ids_and_texts, without_ids
+from rarefold.llm.tables import ids_and_texts, without_ids, without_repeats
 from rarefold.operators.graph import connected_components
 from rarefold.operators.joins import balanced_join
 from rarefold.runtime.scratch import materialize, release
@@ -87,9 +87,18 @@ def drop_near_copies(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep the document with the least id of each similarity class, with all its columns."""
+    """Keep the document with the least id of each similarity class, with all its columns.
+
+    Of rows that repeat both that id and its text, any one stays. Rows that link with nothing for
+    want of words or of an id all stay.
+    """
     classes = similarity_classes(docs, similarity, id_col, text_col)
-    return without_ids(docs, classes.where(F.col("doc_id") != F.col("component_id")), id_col)
+    is_least = F.col("doc_id") == F.col("component_id")
+    kept = without_ids(docs, classes.where(~is_least), id_col)
+    copies = classes.where(is_least & (F.col("n_shingles") > 0)).groupBy("doc_id").count()
+    kept = without_repeats(kept, copies.where(F.col("count") > 1), id_col, text_col)
+    release(classes)
+    return kept
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:

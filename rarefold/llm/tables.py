@@ -40,3 +40,17 @@ def without_ids(docs: DataFrame, rejected: DataFrame, id_col: str | Column) -> D
     rows = docs.select(column(id_col).alias("own_id"), F.struct("*").alias("row"))
     ids = settle(materialize(rejected.select("doc_id").distinct(), "rejected"))
     return rows.join(ids, F.col("own_id").eqNullSafe(F.col("doc_id")), "left_anti").select("row.*")
+
+
+def without_repeats(docs: DataFrame, repeated: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per text under each `doc_id` of `repeated`, and all rows under other ids.
+
+    Only the former are grouped by their text, and without any the documents are not touched.
+    """
+    ids = settle(repeated.select("doc_id"))
+    if ids.isEmpty():
+        return docs
+    rows = docs.select(column(id_col), column(text_col), F.struct("*"))
+    rows = rows.toDF("doc_id", "text", "row")
+    single = rows.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return rows.join(ids, "doc_id", "left_anti").union(single).select("row.*")

@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from rarefold.llm.count_tree import CountTree, Similarity
-from rarefold.llm.jaccard_join import GROUP_WEIGHT, similarity_classes
-from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import tuples
+from rarefold.llm.jaccard_join import GROUP_WEIGHT, drop_near_copies, similarity_classes
+from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
+from tests.support import frame, tuples
 
 
 def shingles(text, width):
@@ -77,3 +77,10 @@ def test_a_full_coordinate_does_not_hide_an_overlap():
     points = np.stack([similarity.point(tokens, 10)] * 2)
     tree = CountTree(points, np.array([1000, 1000]), np.zeros(2), similarity)
     assert list(tree.surviving_pairs(np.not_equal)) == [(0, 1)]
+
+
+def test_a_repeated_row_stays_once(spark):
+    once = [(1, "a b c"), (1, "other words"), (3, "d e f"), (4, ""), (4, ""), (None, "a b c")]
+    docs = frame(spark, "doc_id BIGINT, text STRING", [*once, (1, "a b c"), (2, "a b c")])
+    expected = frame(spark, "doc_id BIGINT, text STRING", once)
+    assert tuples(drop_near_copies(with_clashes(docs))) == tuples(with_clashes(expected))
