@@ -42,12 +42,21 @@ def overview(df: DataFrame) -> DataFrame:
     )
 
 
-def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def describe(
+    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), total: str | None = None
+) -> DataFrame:
     """Per `column_name` and group with values: `n`, `mean`, sample `std`, extremes, quartiles.
 
     The values are read three times: to cut ranges, to sum up each range, and to fetch the few
-    ranges that hold a quartile. The moments are pooled from those of the ranges.
+    ranges that hold a quartile. The moments are pooled from those of the ranges. `total` adds a
+    group of that name to the last of `by`, a text column; it is pooled from the other groups.
     """
+
+    def with_total(rows: DataFrame) -> DataFrame:
+        if total is None:
+            return rows
+        return rows.withColumn(by[-1], F.explode(F.array(column(by[-1]), F.lit(total))))
+
     values, keys = ranged_numbers(df, cols, by), ["column_name", *by]
     ranges = settle(
         values.groupBy(*columns(keys), RANGE).agg(
@@ -63,7 +72,8 @@ def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> Data
     squares = F.sum(rows * (F.col("variance") + (F.col("centre") - F.col("mean")) ** 2))
     squares = F.when(F.min("low") < F.max("high"), squares).otherwise(0.0)
     moments = (
-        ranges.withColumn("mean", mean)
+        with_total(ranges)
+        .withColumn("mean", mean)
         .groupBy(*columns(keys), "mean")
         .agg(
             F.sqrt(ratio(squares, F.sum(rows) - 1)).alias("std"),
@@ -71,7 +81,9 @@ def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> Data
             F.max("high").alias("maximum"),
         )
     )
-    quartiles = quantiles(values, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, keys, ranges)
+    counted = with_total(ranges).groupBy(*columns(keys), RANGE).agg(F.sum(rows).alias(ROWS))
+    shares = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    quartiles = quantiles(with_total(values), "value", shares, keys, counted)
     return join_groups(quartiles, moments, keys).select(
         *columns(keys), "n", "mean", "std", "minimum", "p25", "p50", "p75", "maximum"
     )
@@ -122,35 +134,41 @@ def correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def _pattern_sums(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Per pattern of gaps and known column `a`: its own figures and its covariance with each."""
+    """Per pattern of gaps and known column `a`: its own figures and half of its covariances.
+
+    The columns form a ring, and each is paired with itself and the half that follows it.
+    """
     names = [f"c{place}" for place in range(len(cols))]
     gaps = F.concat(*(F.when(F.col(name).isNull(), "-").otherwise("+") for name in names))
     own = record(mean=F.avg("v"), variance=F.covar_pop("v", "v"), low=F.min("v"), high=F.max("v"))
+    steps = range(1, len(cols) // 2 + 1)
+    partners = [F.col("v"), *(F.col("row")[(F.col("a") + step) % len(cols)] for step in steps)]
     return (
         df.select(*map(as_double, cols))
         .toDF(*names)
-        .withColumn("pattern", gaps)
-        .select("*", F.posexplode(F.array(*names)).alias("a", "v"))
+        .select(gaps.alias("pattern"), F.array(*names).alias("row"))
+        .select("*", F.posexplode("row").alias("a", "v"))
         .dropna(subset="v")
         .groupBy("pattern", "a")
         .agg(
             F.count("*").alias("n"),
             own.alias("own"),
-            F.array(*(F.covar_pop("v", name) for name in names)).alias("covariances"),
+            F.array(*(F.covar_pop("v", other) for other in partners)).alias("covariances"),
         )
     )
 
 
 def _pattern_cells(sums: DataFrame) -> DataFrame:
     """Per pattern and cell: both columns' figures, and how far their means lie from the cell's."""
+    covariance = F.get("covariances", F.pmod(F.col("b") - F.col("a"), F.length("pattern")))
     cells = (
-        sums.select("*", F.posexplode("covariances").alias("b", "covariance"))
-        .dropna(subset="covariance")
+        sums.select("*", F.posexplode(F.split("pattern", "")).alias("b", "known"))
+        .where(F.col("known") == "+")
         .groupBy("pattern", "n", _unordered_cell())
         .agg(
             F.min_by("own", "a").alias("x"),
             F.max_by("own", "a").alias("y"),
-            F.min_by("covariance", "a").alias("covariance"),
+            F.max(covariance).alias("covariance"),
         )
     )
     n, same_cell = F.col("n"), Window.partitionBy("cell")

@@ -42,9 +42,8 @@ def numeric_summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread, extremes and exact quartiles of each measure, overall and per class."""
 
     def summarize(table: DataFrame, measures: list[str], label: str) -> DataFrame:
-        segments = F.array_compact(F.array(F.lit("all"), F.col(label).cast("string")))
-        segmented = table.withColumn("segment", F.explode(segments))
-        figures = profile.describe(segmented, measures, ["segment"])
+        segmented = table.withColumn("segment", F.col(label).cast("string"))
+        figures = profile.describe(segmented, measures, ["segment"], total="all")
         every_key = [record(column_name=m, segment=s) for m in measures for s in ("all", "0", "1")]
         layout = spark.range(1, numPartitions=1).select(F.inline(F.array(*every_key)))
         return layout.join(figures, ["column_name", "segment"], "left").fillna(0, "n")

@@ -50,6 +50,14 @@ def test_describe_equals_pandas(awkward):
     assert figures == {n: pytest.approx(list(expected[n])) for n in ("Mass (kg)", "No.", "flat")}
 
 
+def test_the_total_is_pooled_from_all_groups_and_the_unlabelled_rows(spark):
+    df = frame(spark, "part STRING, x INT", [("a", 1), ("a", 3), ("b", 3), (None, 9), ("b", None)])
+    found = profile.describe(df, ["x"], ["part"], total="all")
+    figures = {part: rest for _, part, *rest in found.collect()}
+    assert figures["all"] == pytest.approx([4, 4, math.sqrt(12), 1, 2.5, 3, 4.5, 9])
+    assert figures["a"] == pytest.approx([2, 2, math.sqrt(2), 1, 1.5, 2, 2.5, 3])
+
+
 def test_histogram_equals_numpy(awkward):
     found = histogram(awkward, awkward.columns, 4)
     by_column = dict(list(found.toPandas().sort_values("bin_no").groupby("column_name")))
