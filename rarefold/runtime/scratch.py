@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import lru_cache
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rarefold.runtime import folders
-from rarefold.runtime.session import is_single_machine
+from rarefold.runtime.session import is_single_machine, task_slots
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -19,7 +20,8 @@ _own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`, which MLlib then uses as well.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a temporary folder. On a
+    cluster, a `file:` path is accepted once it has proved to be a mount that the executors share.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -28,6 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = "file://" + tempfile.mkdtemp(prefix="rarefold-")
     root = folders.qualified(spark, root)
+    if root.startswith("file:") and not is_single_machine(spark):
+        _check_shared(spark, root)
     if not (context.getCheckpointDir() or "").startswith(root):
         context.setCheckpointDir(root)
     return root
@@ -35,11 +39,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new shared folder that lives as long as the application."""
-    folder = folders.child(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
-    file_system, path = folders.resolve(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+    return _new_folder(spark, checkpoint_root(spark), purpose)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -61,3 +61,24 @@ def release(table: DataFrame) -> None:
     if path := _own_tables.pop(table, None):
         file_system, hadoop_path = folders.resolve(table.sparkSession, path)
         file_system.delete(hadoop_path, True)
+
+
+def _new_folder(spark: SparkSession, root: str, purpose: str) -> str:
+    folder = folders.child(root, f"{purpose}-{uuid.uuid4().hex}")
+    file_system, path = folders.resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+@lru_cache(maxsize=1)
+def _check_shared(spark: SparkSession, root: str) -> None:
+    """Write a file per task slot. Spark reports success even if they land on unshared disks."""
+    slots, path = task_slots(spark), folders.child(_new_folder(spark, root, "probe"), "rows")
+    spark.range(slots, numPartitions=slots).write.parquet(path)
+    arrived = sum(name.startswith("part-") for name in folders.entries(spark, path))
+    if arrived < slots:
+        raise RuntimeError(
+            f"Only {arrived} of {slots} files written to {root} can be seen from here; "
+            f"set {CHECKPOINT_SETTING} to a folder that all executors share"
+        )

@@ -43,13 +43,23 @@ def fits_broadcast(df: DataFrame) -> bool:
 def spread(scan: DataFrame) -> DataFrame:
     """Share out a scan that would leave half of the cluster idle, ahead of costly row work.
 
-    A large input already has enough splits and is returned as it is.
+    Its splits are estimated from its files, so no part of the plan is run for it. A large input
+    already has enough and is returned as it is, and so is one that reads no files.
     """
-    slots = task_slots(scan.sparkSession)
-    return scan.repartition(slots) if scan.rdd.getNumPartitions() <= slots / 2 else scan
+    slots, settings = task_slots(scan.sparkSession), scan.sparkSession._jconf
+    least_split = min(settings.filesOpenCostInBytes(), settings.filesMaxPartitionBytes())
+    few_files = slots / 2 - _input_bytes(scan) // max(least_split, 1)
+    # The size is asked first, so that the files of a large input are never listed.
+    is_narrow = few_files >= 1 and 0 < len(scan.inputFiles()) <= few_files
+    return scan.repartition(slots) if is_narrow else scan
 
 
 def partitions_for(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:
     """A partition count for iterative work: fill the slots, but keep task sizes in a range."""
     worthwhile = min(task_slots(spark), math.ceil(rows / least_rows))
     return max(2, worthwhile, math.ceil(rows / most_rows))
+
+
+def _input_bytes(df: DataFrame) -> int:
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))

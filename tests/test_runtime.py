@@ -8,9 +8,11 @@ import pytest
 
 from rarefold import cli
 from rarefold.runtime import scratch, sizing
+from rarefold.runtime.session import task_slots
 from rarefold.sources.outputs import write_csv
 from rarefold.sources.run_log import RunLog
 from rarefold.sources.tables import read_table
+from tests.support import settings
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_released(spark):
@@ -33,6 +35,15 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_path_on_a_cluster_must_prove_to_be_shared(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "is_single_machine", lambda _: False)
+    with monkeypatch.context() as unshared:
+        unshared.setattr(scratch.folders, "entries", lambda *_: ["_SUCCESS"])
+        with pytest.raises(RuntimeError, match="Only 0 of"):
+            scratch.checkpoint_root(spark)
+    assert scratch.checkpoint_root(spark).endswith(spark.conf.get("spark.checkpoint.dir"))
+
+
 def test_a_bounded_collect_fails_instead_of_truncating(spark):
     assert len(sizing.collect_bounded(spark.range(3), 3, "ids")) == 3
     with pytest.raises(ValueError, match="at most 2 ids"):
@@ -44,6 +55,20 @@ def test_a_well_split_input_is_not_shuffled_to_spread_it(spark):
     assert sizing.spread(many_splits) is many_splits
 
 
+def test_only_a_scan_of_few_splits_is_spread_and_nothing_runs_to_tell(spark):
+    slots = task_slots(spark)
+    one_file, many_files = (
+        scratch.materialize(spark.range(1000 * slots, numPartitions=files), "numbers")
+        for files in (1, slots)
+    )
+    assert sizing.spread(one_file).rdd.getNumPartitions() == slots
+    assert sizing.spread(many_files) is many_files
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        assert sizing.spread(one_file) is one_file
+    fails_if_run = one_file.where("raise_error('was run') IS NULL").distinct()
+    assert sizing.spread(fails_if_run).columns == ["id"]
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     cli.main(["queries"])
     assert "fraud_rings: Accounts grouped" in capsys.readouterr().out
