@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from rarefold.functions.columns import columns, record
 from rarefold.llm.urls import address_of, alias_references, host_of, path_of, resolve
 from rarefold.operators.graph import connected_components
 from rarefold.operators.joins import balanced_join
-from rarefold.runtime.scratch import materialize
+from rarefold.runtime.scratch import materialize, release
 from rarefold.runtime.sizing import spread
 
 ALLOW, BLOCK = "allow", "block"
@@ -25,9 +24,8 @@ ALLOW, BLOCK = "allow", "block"
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
     """A short list of (`verdict`, `rule`) as a table. A long one can be read like any other."""
-    rows = [{"verdict": verdict, "rule": rule} for verdict, rule in rules]
-    schema = pa.schema({"verdict": pa.string(), "rule": pa.string()})
-    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+    rows = F.array(*(record(verdict=verdict, rule=rule) for verdict, rule in rules))
+    return spark.range(1).select(F.inline(rows.cast("array<struct<verdict:string,rule:string>>")))
 
 
 def judge_urls(
@@ -60,7 +58,9 @@ def judge_urls(
         links = links.union(redirects.select("url", "target"))
 
     linked = links.select(F.explode(F.array("url", "target")).alias("url")).select(*_location(url))
-    ruled = materialize(_ruled(located.select(linked.columns).union(linked), rules), "ruled")
+    scopes = materialize(_scopes(rules), "scopes")
+    ruled = materialize(_ruled(located.select(linked.columns).union(linked), scopes), "ruled")
+    release(scopes)
     own = ruled.groupBy("place").agg(F.first("rule").alias("rule"), F.first("verdict").alias("own"))
     judged = balanced_join(located.drop("url", "targets"), own, "place", "left")
     judged = balanced_join(judged, _class_verdicts(ruled, links), "address", "left")
@@ -79,23 +79,41 @@ def _location(url: Column) -> list[Column]:
     return [value.alias(name) for name, value in named.items()]
 
 
-def _ruled(locations: DataFrame, rules: DataFrame) -> DataFrame:
-    """`place`, `address`, `rule` and `verdict` of the distinct locations that a rule fits."""
+def _scopes(rules: DataFrame) -> DataFrame:
+    """The `best` rule of each `scope`, which is a `domain` followed by the start of a path."""
     as_url = F.concat(F.lit("://"), "rule")
-    rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (host_of(as_url) != "")).select(
-        "rule", "verdict", host_of(as_url).alias("domain"), path_of(as_url).alias("rule_path")
+    domain = host_of(as_url)
+    precedence = record(
+        length=F.length("rule"), allows=F.col("verdict") == ALLOW, rule=F.col("rule")
+    )
+    return (
+        rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (domain != ""))
+        .groupBy(domain.alias("domain"), F.concat(domain, path_of(as_url)).alias("scope"))
+        .agg(F.max(precedence).alias("best"))
     )
-    depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+
+
+def _ruled(locations: DataFrame, scopes: DataFrame) -> DataFrame:
+    """`place`, `address`, `rule` and `verdict` of the distinct locations that a rule fits.
+
+    A location never meets all rules of its host. It is cut at each length that their scopes have,
+    and looks those prefixes up, so its work is bounded by its own length.
+    """
+    depth = scopes.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, depth + 1)))
     candidates = locations.distinct().withColumn("domain", F.explode(F.array_distinct(domains)))
-    precedence = record(
-        length=F.length("rule"), allows=F.col("verdict") == ALLOW, rule=F.col("rule")
+    cuts = scopes.groupBy("domain").agg(F.collect_set(F.length("scope")).alias("cuts"))
+    whole = F.concat("domain", "path")
+    prefixes = (
+        balanced_join(candidates, cuts, "domain")
+        .withColumn("cut", F.explode("cuts"))
+        .where(F.col("cut") <= F.length(whole))
+        .select("place", "address", F.left(whole, "cut").alias("scope"))
     )
     return (
-        balanced_join(candidates, rules, "domain")
-        .where(F.col("path").startswith(F.col("rule_path")))
+        balanced_join(prefixes, scopes, "scope")
         .groupBy("place", "address")
-        .agg(F.max(precedence).alias("best"))
+        .agg(F.max("best").alias("best"))
         .select("place", "address", "best.rule", _verdict(F.col("best.allows")).alias("verdict"))
     )
 

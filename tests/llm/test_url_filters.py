@@ -3,6 +3,7 @@
 from random import Random
 from urllib.parse import urljoin
 
+import pytest
 from pyspark.sql import functions as F
 
 from rarefold.llm.queries import url_verdicts
@@ -70,6 +71,30 @@ def test_verdicts_spread_as_far_as_a_plain_search_reaches(spark):
     assert [row[4] == "block" for row in judged] == blocked
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_longest_of_many_rules_on_one_host_wins(spark):
+    random = Random(1)
+
+    def place(longest):
+        path = "".join(random.choices("abcé/", k=random.randrange(2, longest)))
+        return f"{random.choice(['hot.test', 'a.hot.test'])}/{path}"
+
+    rules = [(random.choice(["allow", "block"]), place(7)) for _ in range(600)]
+    places = [place(9) for _ in range(3000)]
+
+    def best(own):
+        fitting = [
+            (len(rule), verdict == "allow", rule, verdict)
+            for verdict, rule in rules
+            if own.startswith((rule, f"a.{rule}"))
+        ]
+        return max(fitting)[2:] if fitting else (None, "allow")
+
+    table = pages(spark, [(f"http://{own}", None) for own in places])
+    judged = judge_urls(table, frame(spark, "verdict STRING, rule STRING", rules))
+    assert [row[3:5] for row in tuples(judged)] == [best(own) for own in places]
+
+
 def test_references_resolve_as_in_the_standard_library(spark):
     bases = ["http://a.test/b/c/d?q", "https://a.test", "http://a.test/b/"]
     references = ["g", "./g/", "../g?x", "../../../g", "..", "/g", "//b.test/g", "?y", "ftp://c/"]
