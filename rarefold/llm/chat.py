@@ -19,11 +19,13 @@ from dataclasses import dataclass, field
 from functools import reduce
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarefold.functions.columns import column, record
 from rarefold.llm.expressions import let, running_sum
+from rarefold.operators.joins import join_groups
+from rarefold.runtime.scratch import materialize, release
 
 NO_ESCAPES, CONTROL_STRINGS, ALL_LEADS = ESCAPINGS = range(3)
 SEGMENT_TURNS = 256
@@ -136,20 +138,20 @@ def format_chats(
 ) -> DataFrame:
     """Render conversations: `conv_id`, `segment`, `text`, `loss_spans` and the `escaping` it took.
 
-    A segment holds `segment_turns` turn numbers, so most conversations are one row and a huge one
-    is spread over tasks. Its segments, joined in order, are its text. A loss span is the `start`
-    and exclusive `end`, in code points of the segment, of one text of the trained role.
+    A conversation of up to `segment_turns` rows is one row, with segment 0. A longer one is spread
+    over tasks in segments of that many turns, counted from 1, however its turns are numbered.
+    Joined in order, they are its text. A loss span is the `start` and exclusive `end`, in code
+    points of the segment, of one text of the trained role.
 
     A null role or text is empty. Rows without a turn number come last, and ties are ordered by
     role and text; repeated rows are repeated turns. Rows without a conversation id form one
     conversation. No rows give no rows, and other columns are ignored.
     """
     template = template or ChatTemplate()
-    number = _turn_number(turn_col)
+    number = F.coalesce(column(turn_col).cast("long"), F.lit(2**63 - 1))
     role, text = (F.coalesce(column(name), F.lit("")) for name in (role_col, text_col))
     rows = turns.select(
         column(conv_col).alias("conv_id"),
-        F.floor(number / segment_turns).alias("segment"),
         record(number=number, turn=record(role=role, text=text)).alias("entry"),
     )
     source = F.col("source")
@@ -160,27 +162,38 @@ def format_chats(
     attempts = [let(template.render(source, escaping), if_faithful) for escaping in ESCAPINGS]
     faithful = F.coalesce(*attempts, F.raise_error("The template cannot render a conversation"))
     return (
-        rows.groupBy("conv_id", "segment")
+        _segmented(rows, segment_turns)
+        .groupBy("conv_id", "segment")
         .agg(F.sort_array(F.collect_list("entry"))["turn"].alias("source"))
         .select("conv_id", "segment", F.inline(F.array(faithful)))
     )
 
 
-def split_conversations(
-    turns: DataFrame,
-    conv_col: str = "conv_id",
-    turn_col: str = "turn",
-    segment_turns: int = SEGMENT_TURNS,
-) -> DataFrame:
-    """The `conv_id` of each conversation that `format_chats` gives several segments."""
-    segment = F.floor(_turn_number(turn_col) / segment_turns)
-    conversations = turns.groupBy(column(conv_col).alias("conv_id"))
-    marked = conversations.agg((F.min(segment) < F.max(segment)).alias("is_split"))
-    return marked.where("is_split").select("conv_id")
+def _segmented(rows: DataFrame, segment_turns: int) -> DataFrame:
+    """Add the `segment` of each `entry`. Only the rows of long conversations are ranked for it."""
+    sizes = rows.groupBy("conv_id").count()
+    long = materialize(sizes.where(F.col("count") > segment_turns).select("conv_id"), "long")
+    whole, cut = (join_groups(rows, long, ["conv_id"], side) for side in ("left_anti", "left_semi"))
+    numbered = _ranked(cut).select("conv_id", "entry", 1 + F.floor(F.col("rank") / segment_turns))
+    return whole.withColumn("segment", F.lit(0)).union(numbered)
+
 
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Add the `rank` of each `entry` within its conversation, from 0, by a distributed sort."""
+    # Each row gets a number of its own, which lets the sort part even copies of one row.
+    parted = materialize(rows.withColumn("place", F.monotonically_increasing_id()), "turns")
+    positions = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    in_order = parted.orderBy("conv_id", "entry", "place").withColumns(positions)
+    in_order = materialize(in_order, "ordered-turns")
+    release(parted)
 
-def _turn_number(turn_col: str) -> Column:
-    return F.coalesce(column(turn_col).cast("long"), F.lit(2**63 - 1))
+    runs = in_order.groupBy("conv_id", "part").agg(
+        F.count("*").alias("rows"), F.max("place").alias("last")
+    )
+    rows_so_far = F.sum("rows").over(Window.partitionBy("conv_id").orderBy("part"))
+    shifts = runs.select("conv_id", "part", (rows_so_far - 1 - F.col("last")).alias("shift"))
+    shifted = join_groups(in_order, shifts, ["conv_id", "part"])
+    return shifted.select("conv_id", "entry", (F.col("place") + F.col("shift")).alias("rank"))
 
 
 def _reference(character: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarefold.llm.chat import ChatTemplate, format_chats, split_conversations
+from rarefold.llm.chat import ChatTemplate, format_chats
 from rarefold.llm.count_tree import Similarity
 from rarefold.llm.decontamination import find_leaks
 from rarefold.llm.jaccard_join import similarity_classes
@@ -19,9 +19,7 @@ from rarefold.llm.token_store import write_tokens
 from rarefold.llm.tokens import Encoding, tokenizer_file
 from rarefold.llm.toxicity import fit_toxicity, score_toxicity
 from rarefold.llm.url_filters import ALLOW, BLOCK, judge_urls, rule_table
-from rarefold.operators.joins import join_groups
 from rarefold.runtime.scratch import scratch_folder
-from rarefold.runtime.sizing import settle
 
 END_ID = 2
 SEQUENCE_TOKENS = 1024
@@ -80,11 +78,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text read back from the output."""
-    split = settle(split_conversations(turns))
-    unsplit, in_segments = (
-        _read_back(format_chats(join_groups(turns, split, ["conv_id"], side)))
-        for side in ("left_anti", "left_semi")
-    )
+    formatted, is_whole = format_chats(turns), F.col("segment") == 0
+    unsplit, in_segments = (_read_back(formatted.where(side)) for side in (is_whole, ~is_whole))
     # SHA-256 cannot be merged from parts, so only here do a conversation's segments meet.
     rejoined = in_segments.groupBy("conv_id").agg(
         F.sum("n_turns"), F.sum("formatted_chars"), F.sort_array(F.flatten(F.collect_list("parts")))

@@ -9,7 +9,7 @@ from rarefold.llm.chat import ChatTemplate, format_chats
 from rarefold.llm.queries import chat_digests
 from rarefold.llm.tables import SCHEMAS
 from tests.llm.support import ODD_TEXTS, with_clashes
-from tests.support import frame, tuples
+from tests.support import frame, settings, tuples
 
 CONTROLS = ["</s>", "<s>", "[INST]", "[/INST]", "[TEXT]", "<</SYS>>"]
 CONFLICTS = [*CONTROLS, "&#60;", "&#38;", *"<[&s/> \n🙂"]
@@ -58,6 +58,22 @@ def test_ties_repeats_and_missing_ids_under_another_template(spark):
     assert format_chats(conversations(spark, [])).collect() == []
 
 
+def test_segments_are_bounded_however_the_turns_are_numbered(spark):
+    copies = [(None, 0, "user", "same")] * 95
+    unnumbered = [(1, None, "user", f"{number:02}") for number in range(31)]
+    far_apart = [(2, number * 10**9, "user", str(number)) for number in range(10)]
+    expected = []
+    for rows, first_segment in ((copies, 1), (unnumbered, 1), (far_apart, 0)):
+        for segment, start in enumerate(range(0, len(rows), 10), first_segment):
+            text = "".join(f"[INST]{text}[/INST]" for *_, text in rows[start : start + 10])
+            expected.append((rows[0][0], segment, text))
+    rows = [*copies, *unnumbered, *far_apart]
+    Random(1).shuffle(rows)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        formatted = format_chats(conversations(spark, rows), segment_turns=10)
+        assert tuples(formatted.select("conv_id", "segment", "text")) == expected
+
+
 def test_an_ambiguous_template_is_refused():
     with pytest.raises(ValueError, match="part of another"):
         ChatTemplate({"user": ("<a>", "<a>end")})
