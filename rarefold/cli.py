@@ -5,13 +5,8 @@ An input is the name of a catalog table, or a Parquet, .csv or .json path with a
 
 from __future__ import annotations
 
-import argparse
-import inspect
 import json
-import logging
-from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
-from typing import get_args, get_type_hints
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,20 +20,21 @@ from rarefold.plans.landing import flights, study
 from rarefold.plans.landing import models as landing_models
 from rarefold.plans.launches import scraping, service
 from rarefold.plans.missions import dashboard, log
-from rarefold.runtime.session import build_session
+from rarefold.runtime.commands import CommandLine
 from rarefold.sources.database import Database
 from rarefold.sources.outputs import write_parquet
 from rarefold.sources.tables import read_input, read_table, stream_table
 from rarefold.streaming import alerts, launches, payments, sweeps
 
-COMMANDS: dict[str, Callable[..., DataFrame | None]] = {}
-SHOWN_ROWS = 50
+_LINE = CommandLine("rarefold", __doc__)
+command, main = _LINE.command, _LINE.run
 
 
-def command(job: Callable[..., DataFrame | None]) -> Callable[..., DataFrame | None]:
-    """Offer a function as a command. Its parameters with a default become options."""
-    COMMANDS[job.__name__.replace("_", "-")] = job
-    return job
+@command
+def queries() -> None:
+    """List the named queries and what each answers."""
+    for name, function in library_queries().items():
+        print(f"{name}: {function.__doc__.splitlines()[0]}")
 
 
 @command
@@ -285,41 +281,3 @@ def stream_launches(
     """Keep one current row per launch."""
     arriving = stream_table(spark, data_dir, "launch_responses")
     launches.keep_launches(arriving, out_dir, every).awaitTermination()
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands, derived from their signatures."""
-    parser = argparse.ArgumentParser(prog="rarefold", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    commands.add_parser("queries", help="List the named queries and what each answers.")
-    for name, job in COMMANDS.items():
-        own = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        hints = get_type_hints(job)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            kind = next(iter(get_args(hints[parameter.name])), hints[parameter.name])
-            if kind is ForestSize:
-                for field in fields(ForestSize):
-                    option = "--forest-" + field.name.replace("_", "-")
-                    own.add_argument(option, type=int, default=field.default)
-            elif parameter.default is parameter.empty:
-                own.add_argument(parameter.name, type=kind)
-            else:
-                option = "--" + parameter.name.replace("_", "-")
-                own.add_argument(option, type=kind, default=parameter.default)
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and show the start of its result, if it has one."""
-    arguments = vars(build_parser().parse_args(argv))
-    if arguments["command"] == "queries":
-        for name, function in library_queries().items():
-            print(f"{name}: {function.__doc__.splitlines()[0]}")
-        return
-    if sizes := [arguments.pop(name) for name in list(arguments) if name.startswith("forest_")]:
-        arguments["forest"] = ForestSize(*sizes)
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("rarefold").setLevel(logging.INFO)
-    result = COMMANDS[arguments.pop("command")](build_session(), **arguments)
-    if result is not None:
-        result.show(SHOWN_ROWS, truncate=False)
