@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefold.functions.columns import column, record
@@ -43,10 +43,13 @@ from rarefold.llm.sharded_models import (
 from rarefold.llm.tables import ids_and_texts, without_ids
 from rarefold.llm.words import AT_PUNCTUATION, Batches, text_bytes, text_chunks, text_function
 from rarefold.operators.splits import sample_exactly
+from rarefold.runtime import folders
 from rarefold.runtime.scratch import materialize, release
 from rarefold.runtime.shipping import ship_package
 from rarefold.runtime.sizing import collect_bounded, spread
 
+BROADCAST_NGRAMS = 1 << 20
+SHARD_NGRAMS = 1 << 17
 # Each distinct word of a chunk is spelled out once, so large chunks save work.
 _CHUNK_BYTES = 4 << 20
 _TALLIES = (*CLASSES, *IN_TEXTS)
@@ -111,8 +114,8 @@ def fit_toxicity(
     label_col: str = "toxic",
     max_labelled_rows: int = 500_000,
     discount: float = 0.75,
-    broadcast_ngrams: int = 1 << 20,
-    shard_ngrams: int = 1 << 17,
+    broadcast_ngrams: int = BROADCAST_NGRAMS,
+    shard_ngrams: int = SHARD_NGRAMS,
 ) -> ToxicityModel:
     """Train on the whole texts of the documents that `labels` marks 0 or 1.
 
@@ -122,17 +125,38 @@ def fit_toxicity(
     both labels counts as toxic. Without examples of both classes every text gets the same score,
     which is below one half unless there are only toxic ones.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     texts = ids_and_texts(docs, id_col, text_col)
     given = labels.select(column(id_col).cast("long"), column(label_col).cast("int"))
     known = _sampled_labels(given.toDF("doc_id", "label"), texts, max_labelled_rows)
     examples = spread(texts).join(F.broadcast(known), "doc_id").select("text", "label")
 
     words = _summed(examples, _word_tallies, "text BINARY")
-    classes = estimate_models(_summed(words, _gram_tallies, "gram BIGINT"), discount, shard_ngrams)
-    common = spark.sparkContext.broadcast(_common_grams(classes, broadcast_ngrams))
-    return _calibrated(ToxicityModel(classes, common), examples)
+    counts = _summed(words, _gram_tallies, "gram BIGINT")
+    return _calibrated(_from_counts(counts, discount, broadcast_ngrams, shard_ngrams), examples)
+
+
+def save_toxicity(model: ToxicityModel, folder: str) -> None:
+    """Store a model beyond the life of the application. An existing one is never replaced."""
+    counts, discount = model.classes.counts, model.classes.backbone.value.discount
+    counts.write.parquet(folders.child(folder, "ngrams"))
+    settings = record(discount=discount, slope=model.slope, intercept=model.intercept)
+    one_row = counts.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(settings)))
+    one_row.write.parquet(folders.child(folder, "settings"))
+
+
+def load_toxicity(
+    spark: SparkSession,
+    folder: str,
+    broadcast_ngrams: int = BROADCAST_NGRAMS,
+    shard_ngrams: int = SHARD_NGRAMS,
+) -> ToxicityModel:
+    """The model that `save_toxicity` stored. It gives exactly the same scores."""
+    ship_package(spark)
+    settings = spark.read.parquet(folders.child(folder, "settings")).first()
+    counts = spark.read.parquet(folders.child(folder, "ngrams"))
+    model = _from_counts(counts, settings.discount, broadcast_ngrams, shard_ngrams)
+    return replace(model, slope=settings.slope, intercept=settings.intercept)
 
 
 def score_toxicity(
@@ -224,6 +248,15 @@ def _gram_tallies(batches: Batches) -> Batches:
         yield pa.record_batch([grams.view(np.int64), *tallies], ["gram", *_TALLIES])
 
 
+def _from_counts(
+    counts: DataFrame, discount: float, broadcast_ngrams: int, shard_ngrams: int
+) -> ToxicityModel:
+    """The class models of these n-gram counts, not yet calibrated."""
+    classes = estimate_models(counts, discount, shard_ngrams)
+    common = _common_grams(classes, broadcast_ngrams)
+    return ToxicityModel(classes, counts.sparkSession.sparkContext.broadcast(common))
+
+
 def _common_grams(classes: ShardedModels, most: int) -> CommonGrams:
     frequent = frequent_rows(classes.counts, F.col("ordinary") + F.col("toxic"), most)
     answers = classes.log_likelihoods(frequent.select(F.col("gram").alias("asker"), "gram"))

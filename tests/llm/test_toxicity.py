@@ -9,7 +9,13 @@ import pytest
 
 from rarefold.llm.kneser_ney import Backbone, ClassModels, outline
 from rarefold.llm.queries import toxicity_scores
-from rarefold.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from rarefold.llm.toxicity import (
+    drop_toxic,
+    fit_toxicity,
+    load_toxicity,
+    save_toxicity,
+    score_toxicity,
+)
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import frame, roc_auc, tuples
 
@@ -94,7 +100,7 @@ def test_every_ngram_counts_however_few_are_broadcast(spark):
     np.testing.assert_allclose(scored.ordinary_log_likelihood, expected, atol=1e-7)
 
 
-def test_scores_do_not_depend_on_the_division_of_work(spark):
+def test_scores_depend_neither_on_the_division_of_work_nor_on_storing(spark, tmp_path):
     """The insult 'morglub' is made up."""
     random = Random(2)
     texts = [" ".join(prose(random, 30) + ["morglub"] * (number % 2)) for number in range(60)]
@@ -103,7 +109,10 @@ def test_scores_do_not_depend_on_the_division_of_work(spark):
     whole = fit_toxicity(docs, labels)
     divided = fit_toxicity(docs, labels, broadcast_ngrams=0, shard_ngrams=100)
     assert whole.classes.shards == 1 < divided.classes.shards
-    assert tuples(score_toxicity(docs, whole)) == tuples(score_toxicity(docs, divided))
+    scores = tuples(score_toxicity(docs, whole))
+    assert scores == tuples(score_toxicity(docs, divided))
+    save_toxicity(divided, str(tmp_path))
+    assert scores == tuples(score_toxicity(docs, load_toxicity(spark, str(tmp_path))))
 
     clean = [(7, texts[0]), (7, texts[0]), (None, texts[2]), (8, None)]
     mixed = frame(spark, "doc_id BIGINT, text STRING", [*clean, (7, texts[1]), (None, texts[3])])
