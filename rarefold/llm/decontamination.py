@@ -1,8 +1,9 @@
 """Finding benchmark items inside training documents, also where some words were changed.
 
-The benchmark is indexed (see `cgk`) in blocks of bounded size, and each block is broadcast and
-held against every whole text in one scan. No text is shuffled. Words are runs of letters, digits
-and non-ASCII characters with A-Z lower-cased, so case, punctuation and spacing cost no edits.
+The benchmark is indexed (see `cgk`) in blocks of bounded size. One block at a time is broadcast and
+held against every whole text in one scan, so memory does not grow with the benchmark. No text is
+shuffled. Words are runs of letters, digits and non-ASCII characters with A-Z lower-cased, so case,
+punctuation and spacing cost no edits.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from rarefold.llm.cgk import ItemIndex, Tolerance
 from rarefold.llm.tables import ids_and_texts, without_ids
 from rarefold.llm.words import AT_PUNCTUATION, split_words, text_chunks
+from rarefold.runtime.scratch import materialize
 from rarefold.runtime.shipping import ship_package
 from rarefold.runtime.sizing import spread
 
@@ -64,7 +66,10 @@ def find_leaks(
         item_ids = own["item_id"].combine_chunks().take(np.array(long, np.int64))
         index = ItemIndex([words[place] for place in long], tolerance)
         shared = spark.sparkContext.broadcast((item_ids, index))
-        return texts.mapInArrow(partial(_leaks, shared), ", ".join(f"{c} BIGINT" for c in _LEAKS))
+        leaks = texts.mapInArrow(partial(_leaks, shared), ", ".join(f"{c} BIGINT" for c in _LEAKS))
+        stored = materialize(leaks, "leaks")
+        shared.destroy()
+        return stored
 
     return reduce(DataFrame.union, map(leaks_of, range(blocks)))
 
