@@ -14,15 +14,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from rarefold.llm.words import text_bytes
 
 # The cache keeps the pieces that come first, among which are the common ones. It starts afresh
-# once it has missed several times its size, in case the texts have changed in kind.
-CACHE_BYTES = 112 << 20
+# once it has missed several times its size, in case the texts have changed in kind. It is two Arrow
+# arrays, as Python objects would take four times the room in a worker that outlives its task.
+CACHE_BYTES = 28 << 20
 _STALE_BYTES = 8 * CACHE_BYTES
-_ENTRY_BYTES = 140
+_ENTRY_BYTES = 16
 _PROBE = "It's 12  words,\n\n or so: Über-long \t<b>ones</b> 'll do.Or ."
 
 
@@ -57,8 +59,7 @@ class _PieceEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._missed_bytes = 0
+        self._forget()
         # Some tokenizers join a line break to what precedes it, and other kinds need whole texts.
         self._cut_before = b" .,\n" if "ByteLevel" in repr(self._tokenizer.pre_tokenizer) else b""
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
@@ -75,26 +76,35 @@ class _PieceEncoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
         pieces = pieces.dictionary_encode()
-        distinct = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        _, starts, ids = pa.array(distinct, pa.large_binary()).take(pieces.indices).buffers()
+        _, starts, ids = self._ids_of(pieces.dictionary).take(pieces.indices).buffers()
         first_pieces = np.searchsorted(cuts, text_starts)
         offsets = np.frombuffer(starts, np.int64, len(cuts))[first_pieces] // 4
         return np.frombuffer(ids, np.uint32, offsets[-1]), offsets
 
-    def _ids_of(self, pieces: list[str]) -> list[bytes]:
+    def _forget(self) -> None:
+        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._missed_bytes = 0
+
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
         if self._missed_bytes > _STALE_BYTES:
-            self._known, self._missed_bytes = {}, 0
-        found = list(map(self._known.get, pieces))
-        new = [place for place, ids in enumerate(found) if ids is None]
+            self._forget()
+        # Looking the cache up among the distinct pieces makes the smaller hash table.
+        asked = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        places, known = np.full(len(pieces), -1), np.flatnonzero(asked >= 0)
+        places[asked[known]] = known
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(self._ids) + np.arange(len(new))
         encoded = self._tokenizer.encode_batch_fast(
-            [pieces[place] for place in new], add_special_tokens=False
+            new.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False
         )
-        for place, encoding in zip(new, encoded, strict=True):
-            found[place] = array("I", encoding.ids).tobytes()
-            self._missed_bytes += _ENTRY_BYTES + len(pieces[place]) + len(found[place])
-            if self._missed_bytes <= CACHE_BYTES:
-                self._known[pieces[place]] = found[place]
-        return found
+        new_ids = pa.array([array("I", each.ids).tobytes() for each in encoded], pa.large_binary())
+        ids = pa.concat_arrays([self._ids, new_ids])
+        sizes = _ENTRY_BYTES + sum(pc.binary_length(part).to_numpy() for part in (new, new_ids))
+        if fitting := np.count_nonzero(self._missed_bytes + sizes.cumsum() <= CACHE_BYTES):
+            self._pieces = pa.concat_arrays([self._pieces, new[:fitting]])
+            self._ids = pa.concat_arrays([self._ids, new_ids[:fitting]])
+        self._missed_bytes += sizes.sum()
+        return ids.take(places)
 
 
 def _word_ends(data: bytes, enders: bytes) -> np.ndarray:

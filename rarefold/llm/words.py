@@ -26,6 +26,7 @@ from rarefold.llm.arrays import (
     run_offsets,
     segment_sums,
 )
+from rarefold.runtime.memory import return_free_memory
 from rarefold.runtime.shipping import ship_package
 
 CHUNK_BYTES = 1 << 20
@@ -70,6 +71,7 @@ def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Batches:
     for batch in batches:
         for rows in chunk_slices(batch["text"], chunk_bytes):
             yield batch[rows]
+    return_free_memory()
 
 
 def text_function(
@@ -83,7 +85,9 @@ def text_function(
 
     def over_chunks(texts: pa.Array) -> pa.Array:
         chunks = (texts[rows] for rows in chunk_slices(texts, chunk_bytes))
-        return pa.concat_arrays([per_chunk(chunk) for chunk in chunks])
+        results = pa.concat_arrays([per_chunk(chunk) for chunk in chunks])
+        return_free_memory()
+        return results
 
     return F.arrow_udf(over_chunks, returns)
 
