@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from rarefold.operators.shape import normalize_names
 NULL_TOKENS = ("", "NA")
 
 _RAGGED_LINE = "_ragged_line"
+_GIVEN = "_given_"
 
 
 def read_csv(
@@ -59,19 +62,27 @@ def scan_csv(
     if absent := [name for name in declared.names if name not in text.columns]:
         raise ValueError(f"The header of {path} lacks the columns {absent}")
 
+    # A parser names its text many times, so the null tokens go in a step of their own.
+    tokens = list(null_tokens)
+    cleaned = text.withColumns(
+        {_GIVEN + name: F.when(~column(name).isin(tokens), column(name)) for name in declared.names}
+    )
+
     def given(field: StructField) -> Column:
-        return F.when(~column(field.name).isin(list(null_tokens)), column(field.name))
+        return column(_GIVEN + field.name)
 
     def parsed(field: StructField) -> Column:
         if isinstance(field.dataType, DecimalType):
             return exact_decimal(given(field), field.dataType)
         return given(field).try_cast(field.dataType)
 
-    reason = F.when(F.col(_RAGGED_LINE).isNotNull(), "wrong number of fields")
+    faults = {"wrong number of fields": F.col(_RAGGED_LINE).isNotNull()}
     for field in declared:
         if not isinstance(field.dataType, StringType):
-            unreadable = given(field).isNotNull() & parsed(field).isNull()
-            reason = reason.when(unreadable, f"unreadable {field.name}")
+            faults[f"unreadable {field.name}"] = given(field).isNotNull() & parsed(field).isNull()
+    reason = F.coalesce(*(F.when(found, name) for name, found in faults.items()))
+    # Spark shares a parsed value with these tests, but not with the branches of `reason` alone.
+    unsound = reduce(or_, faults.values())
     # Quoting the whole line also stops column pruning, under which Spark does not count fields.
     fields = F.array(*columns(text.columns[:-1]))
     line = F.coalesce(_RAGGED_LINE, F.array_join(fields, ",", ""))
@@ -80,7 +91,7 @@ def scan_csv(
         (as_double(parsed(f)) if isinstance(f.dataType, DoubleType) else parsed(f)).alias(f.name)
         for f in declared
     )
-    return text.select(*values, F.when(reason.isNotNull(), problem).alias("problem"))
+    return cleaned.select(*values, F.when(unsound, problem).alias("problem"))
 
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:

@@ -5,7 +5,9 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from rarefold.functions.numbers import MONEY, exact_decimal
 from rarefold.plans.credit.cleaning import load_borrowers
 from rarefold.plans.fraud.ledger import load_payment_log
 from rarefold.plans.launches.service import launch_objects, newest_copies
@@ -72,6 +74,35 @@ def test_an_amount_that_would_be_rounded_is_reported(spark, tmp_path):
     ]
 
 
+def test_an_amount_is_parsed_once_for_its_value_and_its_check(spark, tmp_path, capsys):
+    def pattern_matches(df):
+        df.explain("codegen")
+        return capsys.readouterr().out.count(".matcher(")
+
+    folder = csv_folder(tmp_path, "id,name,amount\n1,x,2.50\n")
+    one_parser = spark.read.csv(folder, header=True).select(exact_decimal(F.col("amount"), MONEY))
+    assert pattern_matches(scan_csv(spark, folder, LEDGER)) == pattern_matches(one_parser) > 0
+
+
+def test_a_line_is_reported_as_written_with_its_first_fault(spark, tmp_path):
+    bad = ["one,NA,ten", "one,NA,ten", "one,x,ten,extra", "NA,,ten"]
+    folder = csv_folder(tmp_path, "\n".join(["id,name,amount", *bad, ",,", "", "NA,NA,NA"]))
+    load = load_table(scan_csv(spark, folder, LEDGER), "faulty")
+    assert tuples(load.table) == [(None, None, None)] * 2
+    assert tuples(load.rejects.select("line", "reason")) == [
+        ("NA,,ten", "unreadable amount"),
+        *[("one,NA,ten", "unreadable id")] * 2,
+        ("one,x,ten,extra", "wrong number of fields"),
+    ]
+    assert load.rejects.where(F.col("file").endswith("0.csv")).count() == len(bad)
+
+
+def test_a_number_can_be_a_null_token(spark, tmp_path):
+    folder = csv_folder(tmp_path, "id,name,amount\n-1,-1,-1\n2,NA,3\n")
+    table = read_csv(spark, folder, LEDGER, null_tokens=["-1"])
+    assert tuples(table) == [(None, None, None), (2, "NA", Decimal(3))]
+
+
 def test_a_file_with_only_its_header_loads_an_empty_table(spark, tmp_path):
     load = load_table(scan_csv(spark, csv_folder(tmp_path, "id,name,amount\n"), LEDGER), "nothing")
     assert (load.rows, load.table.count(), load.rejects.count()) == (0, 0, 0)
