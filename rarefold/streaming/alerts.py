Compute a batch's mules and alerts only once

Symptom: stream_mule_alerts derived the fraud recipients anew for each use, and from the second batch on it repeated the join to the sends to look up earlier alerts.
Evidence: One batch of 2 million payments took 21 stages, 6 passes over the cached batch, 11 exchanges and 96 MB of shuffle. Half of that shuffle fed a join whose small side had no known size.
Fix: The mules table is updated first and the join reads it, so Spark broadcasts it while it is under the session's threshold; a larger one keeps the salted join. Later batches store their new mules and their matches once, and deal out a busy account's earlier sends before merging them.
Effect: at 1 GB of input CPU 266 -> 284 s, shuffle 0.95 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 3.53 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1132 -> 968 s, shuffle 5.72 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 30.63 -> 21.17 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 330 -> 271 s, shuffle 0.95 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 3.52 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +26,7 @@ def keep_mule_alerts(payments: DataFrame, out_dir: str, every: str | None = None
     `mules` has one row per account and `sends` all payments, both sorted by account. A batch looks
     up its own senders among the mules. Where it exposes a new mule, or shows that one started
     earlier, it looks up that account's sends. `alert_changes` holds what each batch raised or
-    corrected, for whoever has to be told.
+    corrected, for whoever has to be told. `staging` holds the last batch's intermediate results.
     """
 
     def raise_alerts(rows: DataFrame, batch: int) -> None:
@@ -42,16 +44,27 @@ def keep_mule_alerts(payments: DataFrame, out_dir: str, every: str | None = None
         frauds = rows.where(F.col("is_fraud") == 1).select("name_dest", "step").dropna()
         receipts = _earliest(frauds.toDF("mule_account", "first_fraud_step"))
 
+        def staged(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+            """Compute once what both a lookup and a join use. The first batch has no lookups."""
+            staging = folders.child(out_dir, "staging")
+            return stored_stage(spark, staging, name, compute, batch) if batch else compute()
+
+        def matches() -> DataFrame:
+            # `mules` holds this batch's frauds by now, and in the first batch nothing else.
+            known = mules.near(sends) if batch else mules.read()
+            # A busy account's stored sends lie together, and are dealt out before they are merged.
+            late = _sent_by(sent.near(exposed), exposed).hint("rebalance", "txn_id")
+            return _earliest(_sent_by(sends, known).unionByName(late))
+
         def changes() -> DataFrame:
-            exposed = _news(receipts, mules.near(receipts), "mule_account")
-            known = _earliest(mules.near(sends).unionByName(receipts))
-            raised = _sent_by(sends, known).unionByName(_sent_by(sent.near(exposed), exposed))
-            return _news(_earliest(raised), alerts.near(raised), "txn_id")
+            raised = staged("raised", matches)
+            return _news(raised, alerts.near(raised), "txn_id")
 
-        # The changes are stored first, so a replay does not derive them from half-updated tables.
+        # Changes are stored before their table takes them, so that a replay still sees them as new.
+        exposed = staged("exposed", lambda: _news(receipts, mules.near(receipts), "mule_account"))
+        mules.append(exposed, batch)
         log = folders.child(out_dir, "alert_changes")
         alerts.append(stored_stage(spark, log, f"{BATCH}={batch}", changes), batch)
-        mules.append(receipts, batch)
         sent.append(sends, batch)
 
     needed = payments.select("txn_id", "step", "name_orig", "name_dest", "amount", "is_fraud")

@@ -1,5 +1,6 @@
 """Incremental jobs end at the batch answer whatever the order, the cuts, repeats and stops."""
 
+from decimal import Decimal
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -7,16 +8,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rarefold.plans.fraud import deliveries
 from rarefold.plans.fraud.features import transaction_features
 from rarefold.plans.fraud.models import ReviewModel
 from rarefold.sources.incremental import publish_version, read_version, upsert
+from rarefold.sources.outputs import stored_stage
 from rarefold.sources.run_log import FAN_IN, RunLog
 from rarefold.sources.tables import read_table, stream_table
 from rarefold.streaming import alerts, launches, payments, queries, sweeps
+from rarefold.streaming.batches import start_batches
 from tests.support import assert_matches_sql, frame, roc_auc, tuples
 
 
@@ -89,6 +94,62 @@ def test_streamed_scores_equal_the_fresh_models_batch_scores(spark, rough_dir, t
         start(stream_table(spark, rough_dir, "wallet_txns"), out_dir)
 
 
+def alert_on(spark, tmp_path, rows=None):
+    """Deliver payments that are made up for the test, and let the alert stream catch up."""
+    names = ("txn_id", "step", "name_orig", "name_dest", "is_fraud", "amount")
+    if rows is not None:
+        delivery = frame(spark, "wallet_txns", [dict(zip(names, row)) for row in rows])
+        delivery.coalesce(1).write.parquet(str(tmp_path / "wallet_txns.parquet"), mode="append")
+    arriving = stream_table(spark, str(tmp_path), "wallet_txns")
+    alerts.keep_mule_alerts(arriving, str(tmp_path / "out")).awaitTermination()
+
+
+def test_alerts_pass_over_a_batch_only_a_few_times(spark, tmp_path, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: seen.add(1) is None, "boolean").asNondeterministic()
+
+    def start_counted(stream, handle, *options):
+        return start_batches(stream, lambda rows, n: handle(rows.where(counted()), n), *options)
+
+    monkeypatch.setattr(alerts, "start_batches", start_counted)
+    # Each batch finds its mules, joins its sends, and samples and sorts them for storing.
+    # A later one also lists the recipients and the senders that it has to look up.
+    for first_id, most_passes in ((0, 4), (20, 6)):
+        rows = [(n, n, f"C{n % 7}", f"C{n // 5}", n % 2) for n in range(first_id, first_id + 20)]
+        seen.value = 0
+        alert_on(spark, tmp_path, rows)
+        assert len(rows) <= seen.value <= most_passes * len(rows)
+
+
+def test_odd_payments_and_late_frauds_survive_a_stop_in_every_batch(spark, tmp_path, monkeypatch):
+    def stop_before_the_changes(spark, out_dir, name, *how):
+        if out_dir.endswith("alert_changes"):
+            raise InterruptedError
+        return stored_stage(spark, out_dir, name, *how)
+
+    ten = Decimal(10)
+    sends = [(1, 9, "A", "X", 0, ten), *[(2, 4, "A", "X", None, None)] * 2, (3, 9, None, "B", 0)]
+    frauds = [(4, 7, "a", "A", 1), (5, 1, "B", None, 1), (6, 1, "B", "a", None)]
+    deliveries_and_changes = [
+        ([*sends, *frauds], [(1, "A", 9, ten, 7)]),
+        ([(7, 4, "X", "A", 1), sends[0]], [(1, "A", 9, ten, 4), (2, "A", 4, None, 4)]),
+        ([], []),
+        ([(8, 6, "A", "A", 1), (9, 3, "A", "X", 0), *frauds], [(8, "A", 6, None, 4)]),
+    ]
+    for batch, (rows, changes) in enumerate(deliveries_and_changes):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(alerts, "stored_stage", stop_before_the_changes)
+            alert_on(spark, tmp_path, rows)
+        alert_on(spark, tmp_path)
+        told = spark.read.parquet(str(tmp_path / "out" / "alert_changes" / f"batch={batch}"))
+        assert tuples(told.to(StructType.fromDDL(alerts.ALERTS_SCHEMA))) == changes
+    assert tuples(alerts.read_mule_alerts(spark, str(tmp_path / "out"))) == [
+        (1, "A", 9, ten, 4),
+        (2, "A", 4, None, 4),
+        (8, "A", 6, None, 4),
+    ]
+
+
 def test_a_result_table_can_be_read_before_anything_arrived(spark, tmp_path):
     assert alerts.read_mule_alerts(spark, str(tmp_path)).collect() == []
 
